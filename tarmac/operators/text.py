@@ -63,10 +63,14 @@ def corpus_tokens(lines: DataFrame) -> DataFrame:
     ).withColumn("pos", (F.col("pos") + 1).cast("int"))
 
 
-def _words(lines: DataFrame, *keep: str) -> DataFrame:
+def word_occurrences(lines: DataFrame, *keep: str) -> DataFrame:
+    """One ``word`` row per occurrence, with the ``keep`` columns of its line."""
     return lines.select(*keep, F.explode(word_array(_line())).alias("word"))
 
 
+_words = word_occurrences
+
+
 def line_counts(lines: DataFrame) -> DataFrame:
     """Occurrences of each whole line trimmed of characters up to U+0020; case-sensitive."""
     trimmed = lines.select(trim_control(F.col("line")).alias("line"))
