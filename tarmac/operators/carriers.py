@@ -109,14 +109,22 @@ def carrier_directory_merge(directory: DataFrame) -> DataFrame:
 
 
 def merge_directory_file(current: DataFrame, update: DataFrame) -> DataFrame:
-    """Merge the parsed rows of a later directory file into a merged carrier table.
+    """Merge parsed directory rows of one or more files into a merged carrier table.
 
-    ``current`` has the columns of :func:`carrier_directory_merge`; codes of
-    ``update`` take its name, other codes keep theirs.
+    ``current`` has the columns of :func:`carrier_directory_merge`.  For each
+    code the row of the latest-loaded file wins, so applying a file again,
+    or an older file after a newer one, changes nothing.
     """
-    newer = carrier_directory_merge(update)
-    kept = current.join(newer.select("code"), "code", "left_anti")
-    return kept.unionByName(newer)
+    both = current.unionByName(carrier_directory_merge(update))
+    pick = both.groupBy("code").agg(
+        F.max_by(F.struct("name", "source_file", "loaded_at"),
+                 F.struct("loaded_at", "source_file", "name")).alias("_pick"))
+    return pick.select(
+        "code",
+        F.col("_pick.name").alias("name"),
+        F.col("_pick.source_file").alias("source_file"),
+        F.col("_pick.loaded_at").alias("loaded_at"),
+    )
 
 
 def delayed_flights_by_carrier(typed: DataFrame, directory: DataFrame,

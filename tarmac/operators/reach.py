@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.operators.joins import bounded_broadcast
+from tarmac.session import checkpoint_root
 
 
 def flight_edges(typed: DataFrame) -> DataFrame:
@@ -24,6 +25,7 @@ def flight_edges(typed: DataFrame) -> DataFrame:
 
 def airport_reachability(typed: DataFrame, max_legs: int | None = None) -> DataFrame:
     """Pairs (origin, dest), dest != origin, reachable by operated flights, with fewest ``legs``."""
+    checkpoint_root(typed.sparkSession)
     edges = flight_edges(typed).checkpoint()
     step = bounded_broadcast(edges.select(F.col("origin").alias("_via"), F.col("dest").alias("_to")))
     frontier = edges.filter(F.col("origin") != F.col("dest")).withColumn("legs", F.lit(1))

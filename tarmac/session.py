@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import tempfile
+import uuid
+
 from pyspark.sql import SparkSession
 
 DEFAULT_CONF = {
@@ -27,13 +30,21 @@ def build_session(app_name: str = "tarmac", master: str | None = None,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    Iterative jobs cut their lineage there and streaming jobs keep their
-    progress there, so it must be visible to every executor.  It is never
-    invented here: a job that needs it fails when it is not configured.
+    Iterative jobs cut their lineage there and stored tables and streams
+    keep their state there, so it must be visible to every executor.  Only
+    a single-machine (``local``) session without the setting gets a fresh
+    temporary folder of its own, since its disk is shared by all of its
+    executors; a cluster session without it is an error.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
-    return root.rstrip("/")
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if root:
+        return root.rstrip("/")
+    if spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tarmac-"))
+        return spark.sparkContext.getCheckpointDir().rstrip("/")
+    raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+
+
+def work_folder(spark: SparkSession, name: str) -> str:
+    """A new, unique folder path under the checkpoint root for one run of a job."""
+    return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
