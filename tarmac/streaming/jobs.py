@@ -193,3 +193,30 @@ def start_token_counts(spark: SparkSession, landing: str, changes_out: str,
 def read_counts(spark: SparkSession, changes_out: str, key: str) -> DataFrame:
     """The current ``key, n`` table of a running count job."""
     return read_current(spark, changes_out, [key]).select(key, F.col("n").cast("bigint"))
+
+
+# Landing-time windows with a watermark ---------------------------------------------
+
+def start_landing_window_punctuality(spark: SparkSession, landing: str, changes_out: str,
+                                     checkpoint: str, window: str = "7 days",
+                                     delay: str = "2 days", late_at: int = 5) -> StreamingQuery:
+    """Punctuality counts per tumbling window of landing time (``loaded_at``).
+
+    The watermark trails the latest landing time seen by ``delay``; a file
+    processed after its landing time fell behind the watermark is dropped,
+    and windows behind it are final and leave the state store.
+    """
+    lines = landed_lines(spark, landing).withWatermark("loaded_at", delay)
+    typed = typed_wide(split_records(lines, 24, keep=("src_file", "byte_offset", "loaded_at")))
+    flagged = with_punctuality_flags(typed, late_at)
+    counts = punctuality_counts(flagged, [F.window("loaded_at", window).alias("landing_window")])
+    return start_running_aggregate(counts, changes_out, checkpoint)
+
+
+def read_landing_window_punctuality(spark: SparkSession, changes_out: str) -> DataFrame:
+    """The current per-window report: window bounds, flights and the six rates."""
+    cur = read_current(spark, changes_out, ["landing_window"])
+    rates = rates_from_counts(cur, ["landing_window"])
+    return rates.select(F.col("landing_window.start").alias("window_start"),
+                        F.col("landing_window.end").alias("window_end"),
+                        *[c for c in rates.columns if c != "landing_window"])
