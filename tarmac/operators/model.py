@@ -37,7 +37,7 @@ def model_rows(records: DataFrame, late_at: int = 5, test_share: int = 5) -> Dat
     )
 
 
-def late_arrival_model(records: DataFrame, late_at: int = 5, reg: float = 0.01,
+def late_arrival_model(records: DataFrame, late_at: int = 5, reg: float = 0.05,
                        iterations: int = 50) -> DataFrame:
     """Fit on the training rows and score the held-out rows.
 
