@@ -3,7 +3,9 @@
 The label is an arrival delay of 5 minutes or more, over flights that were
 neither cancelled nor diverted and whose arrival delay is a real integer.
 Rows are split into training and held-out sets by a hash of their key, so
-the split is stable across runs and partitionings.
+the split is stable across runs and partitionings.  Fitting is Spark ML's
+distributed logistic regression; only the category vocabularies (carriers,
+airports, day codes) reach the driver.
 """
 
 from __future__ import annotations
@@ -37,12 +39,21 @@ def model_rows(records: DataFrame, late_at: int = 5, test_share: int = 5) -> Dat
     )
 
 
-def late_arrival_model(records: DataFrame, late_at: int = 5, reg: float = 0.05,
+def _log_loss(scored: DataFrame) -> float:
+    p = F.least(F.greatest(F.col("_p")[1], F.lit(1e-9)), F.lit(1 - 1e-9))
+    loss = -(F.col("label") * F.log(p) + (1 - F.col("label")) * F.log(1 - p))
+    return scored.withColumn("_p", vector_to_array("probability")).agg(F.avg(loss)).first()[0]
+
+
+def late_arrival_model(records: DataFrame, late_at: int = 5,
+                       regs: tuple[float, ...] = (0.01, 0.1, 1.0),
                        iterations: int = 50) -> DataFrame:
     """Fit on the training rows and score the held-out rows.
 
-    Returns ``src_file, byte_offset, carrier, origin, dest, label,
-    prob_late, predicted`` for every held-out flight.
+    The regularisation strength is chosen among ``regs`` by log-loss on a
+    hashed validation slice of the training rows, then the model is refit
+    on all training rows.  Returns ``src_file, byte_offset, carrier,
+    origin, dest, label, prob_late, predicted`` for every held-out flight.
     """
     rows = model_rows(records, late_at)
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep")
@@ -52,21 +63,28 @@ def late_arrival_model(records: DataFrame, late_at: int = 5, reg: float = 0.05,
     assembler = VectorAssembler(inputCols=[f"{c}_vec" for c in CATEGORIES] + list(NUMBERS),
                                 outputCol="features")
     train = rows.filter(~F.col("held_out"))
-    staged = train
     fitted = []
+    staged = train
     for stage in indexers + [encoder]:
-        model = stage.fit(staged)
-        staged = model.transform(staged)
-        fitted.append(model)
-    staged = assembler.transform(staged)
-    lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg,
-                            maxIter=iterations, standardization=True)
-    classifier = lr.fit(staged)
+        fitted_stage = stage.fit(staged)
+        staged = fitted_stage.transform(staged)
+        fitted.append(fitted_stage)
+    staged = assembler.transform(staged).cache()
+
+    def classifier(reg: float) -> LogisticRegression:
+        return LogisticRegression(featuresCol="features", labelCol="label", regParam=reg,
+                                  maxIter=iterations, standardization=True)
+
+    slice_ = F.pmod(F.xxhash64(F.lit("validation"), "src_file", "byte_offset"), F.lit(5)) == 0
+    fit_rows, check_rows = staged.filter(~slice_), staged.filter(slice_)
+    best = min(regs, key=lambda reg: _log_loss(classifier(reg).fit(fit_rows).transform(check_rows)))
+    final = classifier(best).fit(staged)
+    staged.unpersist()
 
     test = rows.filter(F.col("held_out"))
-    for model in fitted:
-        test = model.transform(test)
-    scored = classifier.transform(assembler.transform(test))
+    for fitted_stage in fitted:
+        test = fitted_stage.transform(test)
+    scored = final.transform(assembler.transform(test))
     scored = scored.withColumn("_p", vector_to_array("probability"))
     return scored.select(
         "src_file", "byte_offset", "carrier", "origin", "dest",

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from tarmac.plans.flight_sql import TYPED_FLIGHTS_SQL, YEAR_MONTH_PUNCTUALITY_SQL, records_cte
+from tarmac.plans import flight_sql
+from tarmac.plans.flight_sql import records_cte
 
-PARTITIONED_FLIGHT_TABLE_SQL = TYPED_FLIGHTS_SQL
+PARTITIONED_FLIGHT_TABLE_SQL = flight_sql.TYPED_FLIGHTS_SQL
 
-INCREMENTAL_MONTHLY_REPORT_REFRESH_SQL = YEAR_MONTH_PUNCTUALITY_SQL
+INCREMENTAL_MONTHLY_REPORT_REFRESH_SQL = flight_sql.YEAR_MONTH_PUNCTUALITY_SQL
 
 FLIGHT_TABLE_UPSERT_SQL = records_cte(24) + """, r AS (
   SELECT *,
