@@ -20,19 +20,29 @@ def is_int_text(c: Column | str) -> Column:
     return F.coalesce(c.rlike(INT_PATTERN) & c.try_cast("int").isNotNull(), F.lit(False))
 
 
+def strict_int_sql(name: str) -> str:
+    """SQL text of :func:`strict_int` for the column ``name``."""
+    return f"CASE WHEN `{name}` RLIKE r'{INT_PATTERN}' THEN try_cast(`{name}` AS INT) END"
+
+
 def strict_int(c: Column | str) -> Column:
     """The 32-bit integer the text spells, or null ('NA', '', ' 5', '5.0', '2147483648')."""
-    c = _col(c)
+    if isinstance(c, str):
+        return F.expr(strict_int_sql(c))
     return F.when(c.rlike(INT_PATTERN), c.try_cast("int"))
 
 
 def int_or(c: Column | str, default: int = 0) -> Column:
     """The integer the text spells, or ``default`` for anything else."""
+    if isinstance(c, str):
+        return F.expr(f"CAST(coalesce({strict_int_sql(c)}, {int(default)}) AS INT)")
     return F.coalesce(strict_int(c), F.lit(default).cast("int"))
 
 
 def flag(c: Column | str, default: bool = False) -> Column:
     """True only for an integer equal to 1; false for other integers; ``default`` otherwise."""
+    if isinstance(c, str):
+        return F.expr(f"coalesce(({strict_int_sql(c)}) = 1, {str(bool(default)).lower()})")
     v = strict_int(c)
     return F.when(v.isNull(), F.lit(default)).otherwise(v == 1)
 

@@ -64,20 +64,43 @@ def malformed_lines(lines: DataFrame, min_fields: int = 24) -> DataFrame:
     )
 
 
+def is_record(text: F.Column, min_fields: int = 24) -> F.Column:
+    """True for a line (CR already removed) that :func:`line_kinds` calls a record.
+
+    Two anchored regular expressions decide it without splitting or copying
+    the line: not a header, and a non-comma character somewhere after the
+    ``min_fields - 1``-th comma, which is the same as having at least
+    ``min_fields`` fields once trailing empty fields are dropped.  A blank
+    line has at most one field, so only ``min_fields`` below 2 needs the
+    blank test.
+    """
+    enough = text.rlike(r"^(?:[^,]*+,){%d}+,*+[^,]" % max(min_fields - 1, 0))
+    test = ~text.rlike(HEADER_PATTERN) & enough
+    if min_fields < 2:
+        test = test & (trim_control(text) != "")
+    return test
+
+
 def split_records(lines: DataFrame, min_fields: int = 24,
                   keep: tuple[str, ...] = ("src_file", "byte_offset")) -> DataFrame:
     """Records split into the 29 named string fields, verbatim, 'NA' included.
 
     A position beyond the line's field count is null; fields past 29 are
-    ignored.  ``keep`` names the line-table columns carried along.
+    ignored.  ``keep`` names the line-table columns carried along.  Each
+    line is split once; the field count only needs a second look when the
+    line ends in a comma.
     """
-    kinds = line_kinds(lines, min_fields).filter(F.col("kind") == RECORD)
-    parts = kinds.select(*keep, "fields", F.split(F.col("text"), ",", -1).alias("_parts"))
-    cols = [
-        F.when(F.lit(i) < F.col("fields"), F.get(F.col("_parts"), i)).alias(name)
-        for i, name in enumerate(FLIGHT_COLUMNS)
-    ]
-    return parts.select(*keep, *cols)
+    text = lines.select(*keep, strip_cr(F.col("line")).alias("_text"))
+    records = text.filter(is_record(F.col("_text"), min_fields))
+    parts = records.selectExpr(*keep, "_text", "split(_text, ',', -1) AS _parts")
+    counted = parts.selectExpr(
+        *keep, "_parts",
+        "CASE WHEN endswith(_text, ',') "
+        "THEN size(split(trim(TRAILING ',' FROM _text), ',', -1)) "
+        "ELSE size(_parts) END AS _fields")
+    return counted.selectExpr(*keep, *[
+        f"CASE WHEN {i} < _fields THEN get(_parts, {i}) END AS {name}"
+        for i, name in enumerate(FLIGHT_COLUMNS)])
 
 
 def flight_fields(lines: DataFrame, min_fields: int = 24) -> DataFrame:
