@@ -122,8 +122,8 @@ def incremental_monthly_report_refresh(spark: SparkSession, root: str,
                                        batches: int = 4) -> DataFrame:
     """Apply the flight files of ``root`` in ``batches`` landing-order batches, then read the report.
 
-    Files are ranked by (loaded_at, src_file) and cut into equal runs; each
-    run is one refresh.  The stored report then equals the year-month
+    Files are cut into runs by landing time (see :func:`landing_batches`);
+    each run is one refresh.  The stored report then equals the year-month
     punctuality of all files, whatever the cut.
     """
     table_root = table_root or work_folder(spark, "year-month-report")
@@ -134,13 +134,19 @@ def incremental_monthly_report_refresh(spark: SparkSession, root: str,
 
 
 def landing_batches(lines: DataFrame, batches: int) -> list[DataFrame]:
-    """Split a line table into ``batches`` runs of whole files in landing order."""
-    from pyspark.sql import Window
+    """Split a line table into up to ``batches`` runs of whole files in landing order.
 
-    files = lines.groupBy("src_file").agg(F.min("loaded_at").alias("_at"))
-    ranked = files.withColumn("_run", F.ntile(batches).over(Window.orderBy("_at", "src_file")))
-    tagged = lines.join(F.broadcast(ranked.select("src_file", "_run")), "src_file")
-    return [tagged.filter(F.col("_run") == i).drop("_run") for i in range(1, batches + 1)]
+    Every line of a file carries the file's landing time, so the runs are
+    cut at approximate quantiles of the lines' landing times: only the
+    ``batches - 1`` cut points reach the driver, a file is never split, and
+    the runs hold about equal numbers of lines.  Equal cut points merge runs.
+    """
+    at = F.unix_micros("loaded_at")
+    probs = [i / batches for i in range(1, batches)]
+    cuts = lines.agg(F.percentile_approx(at, probs, 10_000)).first()[0] if probs else []
+    cuts = sorted(set(c for c in (cuts or []) if c is not None))
+    run = sum(((at > F.lit(c)).cast("int") for c in cuts), F.lit(0))
+    return [lines.filter(run == i) for i in range(len(cuts) + 1)]
 
 
 # Year-month report refreshed from new files --------------------------------
