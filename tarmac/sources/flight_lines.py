@@ -93,11 +93,14 @@ def split_records(lines: DataFrame, min_fields: int = 24,
     text = lines.select(*keep, strip_cr(F.col("line")).alias("_text"))
     records = text.filter(is_record(F.col("_text"), min_fields))
     parts = records.selectExpr(*keep, "_text", "split(_text, ',', -1) AS _parts")
+    # The split and the field count come out of a one-row generator: a later
+    # filter on a field (a valid month, a delay threshold) then stays above
+    # it instead of being pushed down with its own copy of the split.
     counted = parts.selectExpr(
-        *keep, "_parts",
-        "CASE WHEN endswith(_text, ',') "
+        *keep,
+        "inline(array(struct(_parts, CASE WHEN endswith(_text, ',') "
         "THEN size(split(trim(TRAILING ',' FROM _text), ',', -1)) "
-        "ELSE size(_parts) END AS _fields")
+        "ELSE size(_parts) END AS _fields)))")
     return counted.selectExpr(*keep, *[
         f"CASE WHEN {i} < _fields THEN get(_parts, {i}) END AS {name}"
         for i, name in enumerate(FLIGHT_COLUMNS)])
