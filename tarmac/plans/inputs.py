@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tarmac.operators.flights import typed_wide
 from tarmac.sources.carrier_lines import carrier_directory
 from tarmac.sources.flight_lines import split_records
-from tarmac.sources.tables import read_line_table, table_path
+from tarmac.sources.tables import read_line_table, spread_narrow_scan, table_path
 
 FLIGHT_LINES = "flight_lines"
 CARRIER_LINES = "carrier_lines"
@@ -20,7 +20,8 @@ PROJECTION_FIELDS = 19
 
 
 def lines(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return read_line_table(spark, table_path(root, name))
+    """The line table ``name`` of a data folder, spread over all cores if it is narrow."""
+    return spread_narrow_scan(read_line_table(spark, table_path(root, name)))
 
 
 def flight_lines(spark: SparkSession, root: str) -> DataFrame:
