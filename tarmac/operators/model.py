@@ -56,8 +56,9 @@ def late_arrival_model(records: DataFrame, late_at: int = 5,
     origin, dest, label, prob_late, predicted`` for every held-out flight.
     """
     rows = model_rows(records, late_at)
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep")
-                for c in CATEGORIES]
+    # One indexer learns the four vocabularies in a single pass over the rows.
+    indexers = [StringIndexer(inputCols=list(CATEGORIES), outputCols=[f"{c}_ix" for c in CATEGORIES],
+                              handleInvalid="keep")]
     encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in CATEGORIES],
                             outputCols=[f"{c}_vec" for c in CATEGORIES], handleInvalid="keep")
     assembler = VectorAssembler(inputCols=[f"{c}_vec" for c in CATEGORIES] + list(NUMBERS),
