@@ -99,6 +99,22 @@ def approx_arrival_delay_quantiles(records: DataFrame, accuracy: int = QUANTILE_
         F.col("_q")[2].alias("p99"))
 
 
+def approx_route_delay_quantiles(records: DataFrame,
+                                 accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
+    """Per origin and destination pair: flights with a real arrival delay, p50 and p90.
+
+    A long delay tail on a route shows in p90 even when its mean looks
+    ordinary.  The quantile summaries combine map-side, so a hub's many
+    routes and busy pairs cost one summary per task before the shuffle.
+    """
+    delay = strict_int("arr_delay")
+    usable = ~flag("cancelled") & ~flag("diverted") & delay.isNotNull()
+    rows = records.filter(usable).select("origin", "dest", delay.alias("d"))
+    q = F.percentile_approx("d", [0.5, 0.9], accuracy)
+    return rows.groupBy("origin", "dest").agg(F.count(F.lit(1)).alias("n"), q.alias("_q")).select(
+        "origin", "dest", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"))
+
+
 def approx_elapsed_quantiles_by_carrier(typed: DataFrame,
                                         accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """Per carrier with a usable flight: count, median and 90th percentile of actual duration."""

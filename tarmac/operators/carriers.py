@@ -10,7 +10,7 @@ measured size allows, so the skewed flight side is never shuffled for it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.operators.flights import flight_summaries, with_punctuality_flags
@@ -43,6 +43,25 @@ def with_carrier_names(df: DataFrame, names: DataFrame, unknown: str = UNKNOWN,
     return out.drop("_code", "_name", "_hit")
 
 
+def carrier_name_history(directory: DataFrame) -> DataFrame:
+    """Per code and directory file, in landing order: the file's name for the code and the one before.
+
+    Columns ``code, src_file, loaded_at, name, previous_name, renamed``.
+    Within one file a repeated code takes its greatest name, as the join
+    does; ``previous_name`` is the name from the code's previous file and
+    ``renamed`` tells whether it changed.  Reports spanning several years
+    can then label a carrier by the name of the period.  The window sees
+    one row per file of one code.
+    """
+    per_file = directory.groupBy("code", "src_file").agg(
+        F.min("loaded_at").alias("loaded_at"), F.max("name").alias("name"))
+    order = Window.partitionBy("code").orderBy("loaded_at", "src_file")
+    previous = F.lag("name").over(order)
+    return per_file.select(
+        "code", "src_file", "loaded_at", "name", previous.alias("previous_name"),
+        F.coalesce(previous != F.col("name"), F.lit(False)).alias("renamed"))
+
+
 def flights_with_carrier_names(typed: DataFrame, directory: DataFrame,
                                unknown: str = UNKNOWN) -> DataFrame:
     """Each flight summary with its carrier's name; no flight is dropped or repeated."""

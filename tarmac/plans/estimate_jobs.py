@@ -29,6 +29,11 @@ def approx_elapsed_quantiles_by_carrier(spark: SparkSession, root: str) -> DataF
     return approx.approx_elapsed_quantiles_by_carrier(inputs.typed(spark, root, PROJECTION_FIELDS))
 
 
+def approx_route_delay_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Median and 90th percentile of arrival delay per origin and destination pair."""
+    return approx.approx_route_delay_quantiles(inputs.records(spark, root, REPORT_FIELDS))
+
+
 def approx_distinct_tails_by_carrier(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct tail numbers per carrier."""
     return approx.approx_distinct_tails_by_carrier(inputs.records(spark, root, REPORT_FIELDS))

@@ -165,6 +165,11 @@ def carrier_name_conflicts(spark: SparkSession, root: str) -> DataFrame:
     return carriers.carrier_name_conflicts(inputs.directory(spark, root))
 
 
+def carrier_name_history(spark: SparkSession, root: str) -> DataFrame:
+    """Each code's name in each directory file, in landing order, with the name before it."""
+    return carriers.carrier_name_history(inputs.directory(spark, root))
+
+
 def carrier_directory_merge(spark: SparkSession, root: str) -> DataFrame:
     """The directory after applying its files in landing order."""
     return carriers.carrier_directory_merge(inputs.directory(spark, root))

@@ -247,6 +247,15 @@ ranked AS (SELECT *, row_number() OVER (PARTITION BY code ORDER BY loaded_at DES
                                         src_file DESC) AS rn FROM per_file)
 SELECT code, name, src_file AS source_file, loaded_at FROM ranked WHERE rn = 1"""
 
+CARRIER_NAME_HISTORY_SQL = "WITH x AS (SELECT 1)" + _names_cte() + """,
+per_file AS (SELECT code, src_file, min(loaded_at) AS loaded_at, max(name) AS name FROM dir
+             GROUP BY code, src_file),
+hist AS (SELECT *, lag(name) OVER (PARTITION BY code ORDER BY loaded_at, src_file) AS previous_name
+         FROM per_file)
+SELECT code, src_file, loaded_at, name, previous_name,
+       COALESCE(previous_name <> name, false) AS renamed
+FROM hist"""
+
 DELAYED_FLIGHTS_BY_CARRIER_SQL = records_cte(24).rstrip() + _names_cte() + """SELECT carrier,
        COALESCE(any_value(names.name), 'inconnue') AS carrier_name, count(*) AS flights,
        count_if(arr_delay_n > 0) AS delayed,

@@ -190,3 +190,20 @@ def test_model_is_no_worse_than_the_base_rate(spark, sf001):
     model_loss = sum(loss(r.prob_late, r.label) for r in rows) / len(rows)
     base_loss = sum(loss(base, r.label) for r in rows) / len(rows)
     assert model_loss <= base_loss + 0.02
+
+
+def test_route_delay_quantiles_rank_bound(spark, sf001):
+    from tarmac.functions import flag, strict_int
+
+    recs = inputs.records(spark, sf001)
+    usable = recs.filter(~flag("cancelled") & ~flag("diverted") & strict_int("arr_delay").isNotNull())
+    delays = collections.defaultdict(list)
+    for r in usable.select("origin", "dest", strict_int("arr_delay").alias("d")).collect():
+        delays[(r.origin, r.dest)].append(r.d)
+    rows = estimate_jobs.approx_route_delay_quantiles(spark, sf001).collect()
+    assert {(r.origin, r.dest) for r in rows} == set(delays)
+    for r in rows:
+        values = delays[(r.origin, r.dest)]
+        assert r.n == len(values)
+        assert _rank_ok(values, r.p50, 0.5)
+        assert _rank_ok(values, r.p90, 0.9)
