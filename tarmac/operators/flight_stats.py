@@ -63,3 +63,24 @@ def tail_number_usage(records: DataFrame) -> DataFrame:
         F.min(strict_int("year")).alias("first_year"),
         F.max(strict_int("year")).alias("last_year"),
     )
+
+
+def hub_connection_counts(typed: DataFrame) -> DataFrame:
+    """Per airport and calendar day: departures, arrivals and their sum (movements).
+
+    A flight departs from its origin unless cancelled and arrives at its
+    destination unless cancelled or diverted; rows without a full date are
+    left out, and an airport-day appears only with at least one movement.  Each flight becomes two rows (one per airport) and the counts
+    combine map-side, so the busiest hub's days cost one row per task before
+    the shuffle.
+    """
+    dated = typed.filter(F.col("year").isNotNull() & F.col("month").isNotNull()
+                         & F.col("day").isNotNull() & ~F.col("cancelled"))
+    ends = dated.selectExpr(
+        "year", "month", "day",
+        "stack(2, origin, true, NOT diverted, dest, false, NOT diverted) AS (airport, departs, arrives)"
+    ).filter(F.col("departs") | F.col("arrives"))
+    counts = ends.groupBy("airport", "year", "month", "day").agg(
+        F.count_if(F.col("departs")).alias("departures"),
+        F.count_if(~F.col("departs") & F.col("arrives")).alias("arrivals"))
+    return counts.withColumn("movements", F.col("departures") + F.col("arrivals"))

@@ -45,6 +45,11 @@ def daily_flight_status_counts(spark: SparkSession, root: str) -> DataFrame:
     return flight_stats.daily_flight_status_counts(inputs.typed(spark, root))
 
 
+def hub_connection_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Departures, arrivals and movements per airport and calendar day."""
+    return flight_stats.hub_connection_counts(inputs.typed(spark, root))
+
+
 def cancellation_code_counts(spark: SparkSession, root: str) -> DataFrame:
     """Cancelled flights per carrier and code."""
     return flight_stats.cancellation_code_counts(inputs.typed(spark, root))

@@ -87,6 +87,19 @@ DAILY_FLIGHT_STATUS_COUNTS_SQL = records_cte(24) + f"""SELECT year_n AS year, mo
        count_if({_STATUS} = 1) AS cancelled, count_if({_STATUS} = 2) AS diverted
 FROM tw GROUP BY year_n, month_n, day_n"""
 
+HUB_CONNECTION_COUNTS_SQL = records_cte(24) + """, ends AS (
+  SELECT origin AS airport, year_n, month_n, day_n, 1 AS dep, 0 AS arr FROM tw
+  WHERE year_n IS NOT NULL AND month_n IS NOT NULL AND day_n IS NOT NULL AND NOT cancelled_b
+  UNION ALL
+  SELECT dest, year_n, month_n, day_n, 0, 1 FROM tw
+  WHERE year_n IS NOT NULL AND month_n IS NOT NULL AND day_n IS NOT NULL AND NOT cancelled_b
+    AND NOT diverted_b
+)
+SELECT airport, year_n AS year, month_n AS month, day_n AS day,
+       CAST(sum(dep) AS BIGINT) AS departures, CAST(sum(arr) AS BIGINT) AS arrivals,
+       CAST(sum(dep) + sum(arr) AS BIGINT) AS movements
+FROM ends GROUP BY airport, year_n, month_n, day_n"""
+
 CANCELLATION_CODE_COUNTS_SQL = records_cte(24) + """SELECT carrier, cancellation_code,
        count(*) AS flights
 FROM tw WHERE cancelled_b GROUP BY carrier, cancellation_code"""

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tarmac.functions import strip_cr, trim_control
 from tarmac.operators import text
+from tarmac.operators.audit import flight_file_audit
 from tarmac.operators.carriers import carrier_names, with_carrier_names
 from tarmac.operators.flights import (
     SELECT_COLUMNS,
@@ -138,6 +139,22 @@ def read_monthly_punctuality(spark: SparkSession, changes_out: str) -> DataFrame
     return rates_from_counts(read_current(spark, changes_out, ["month"]), ["month"])
 
 
+def start_flight_file_audit(spark: SparkSession, landing: str, changes_out: str,
+                            checkpoint: str, min_fields: int = 24) -> StreamingQuery:
+    """Running per-file line accounting (lines, headers, blank, short, records) as files land.
+
+    No watermark: an audit must count a file however late it lands.  The
+    state holds one small row per file.
+    """
+    audit = flight_file_audit(landed_lines(spark, landing), min_fields)
+    return start_running_aggregate(audit, changes_out, checkpoint)
+
+
+def read_flight_file_audit(spark: SparkSession, changes_out: str) -> DataFrame:
+    """The current audit table of a running audit job."""
+    return read_current(spark, changes_out, ["src_file"])
+
+
 def start_carrier_durations(spark: SparkSession, landing: str, changes_out: str,
                             checkpoint: str) -> StreamingQuery:
     """Running usable-flight counts and duration sums per carrier."""
