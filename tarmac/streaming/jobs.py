@@ -22,6 +22,7 @@ from tarmac.operators.flights import (
 )
 from tarmac.operators.punctuality import punctuality_counts, rates_from_counts
 from tarmac.sources.flight_lines import malformed_lines, split_records
+from tarmac.sources import snapshots
 from tarmac.sources.sinks import delimited_line
 from tarmac.sources.tables import LINE_SCHEMA
 
@@ -104,9 +105,17 @@ def read_carrier_join(spark: SparkSession, out: str) -> DataFrame:
 
 # Running aggregates ----------------------------------------------------------------
 
+# Change logs are partitioned by micro-batch id.  A re-run batch replaces its
+# own partition, and compaction folds the log into a versioned snapshot under
+# this folder name, which Spark's file listing skips when reading the log.
+COMPACTED = "_compacted"
+
+
 def _change_log(out: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(out)
+        (batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_id").parquet(out))
     return write
 
 
@@ -118,12 +127,46 @@ def start_running_aggregate(aggregated: DataFrame, changes_out: str,
             .option("checkpointLocation", checkpoint).start())
 
 
-def read_current(spark: SparkSession, changes_out: str, keys: Sequence[str]) -> DataFrame:
-    """The current table of a change log: for each key, its row from the latest batch."""
-    log = spark.read.parquet(changes_out)
+def _latest_rows(log: DataFrame, keys: Sequence[str]) -> DataFrame:
     values = [c for c in log.columns if c not in keys and c != "batch_id"]
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values, "batch_id"), "batch_id").alias("_v"))
+    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values + ["batch_id"]])
+
+
+def _log_since_snapshot(spark: SparkSession, changes_out: str) -> DataFrame:
+    log = spark.read.parquet(changes_out)
+    log = log.withColumn("batch_id", F.col("batch_id").cast("bigint"))
+    snap = snapshots.latest(spark, f"{changes_out.rstrip('/')}/{COMPACTED}")
+    if snap is None:
+        return log
+    covered, path = snap
+    table = snapshots.read_part(spark, path, "table")
+    return table.unionByName(log.filter(F.col("batch_id") > covered).select(*table.columns))
+
+
+def read_current(spark: SparkSession, changes_out: str, keys: Sequence[str]) -> DataFrame:
+    """The current table of a change log: for each key, its row from the latest batch.
+
+    After a compaction only the batches newer than the snapshot are read;
+    the older log partitions are pruned at the scan.
+    """
+    return _latest_rows(_log_since_snapshot(spark, changes_out), keys).drop("batch_id")
+
+
+def compact_change_log(spark: SparkSession, changes_out: str, keys: Sequence[str]) -> int | None:
+    """Fold a change log into a snapshot of each key's latest row; return the last batch covered.
+
+    Safe while the stream runs: the snapshot covers batches up to the
+    newest one seen when it starts, and readers add the batches after it.
+    """
+    log = _log_since_snapshot(spark, changes_out)
+    covered = log.agg(F.max("batch_id")).first()[0]
+    if covered is None:
+        return None
+    current = _latest_rows(log.filter(F.col("batch_id") <= covered), keys)
+    snapshots.write_version(spark, f"{changes_out.rstrip('/')}/{COMPACTED}", int(covered),
+                            {"table": current})
+    return int(covered)
 
 
 def start_monthly_punctuality(spark: SparkSession, landing: str, changes_out: str,
