@@ -73,3 +73,23 @@ def test_a_wide_scan_is_not_reshuffled(spark):
     assert spread_narrow_scan(wide) is wide
     narrow = wide.coalesce(1)
     assert spread_narrow_scan(narrow).rdd.getNumPartitions() == cores
+
+
+def test_broadcast_only_within_measured_limits(spark):
+    from tarmac.operators.joins import bounded_broadcast
+
+    small = spark.createDataFrame([("AA", "Alpha"), ("BB", "Beta")], "code string, name string")
+    big = spark.createDataFrame([(f"C{i}", f"Carrier {i}") for i in range(20)],
+                                "code string, name string")
+    flights_df = spark.createDataFrame([("AA",), ("CC",)], "carrier string")
+
+    def plan(lookup):
+        return _plan(flights_df.join(lookup, flights_df["carrier"] == lookup["code"], "left"))
+
+    assert "BroadcastHashJoin" in plan(bounded_broadcast(small))
+    for capped in (bounded_broadcast(big, max_rows=5), bounded_broadcast(small, max_bytes=10)):
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        try:
+            assert "BroadcastHashJoin" not in plan(capped)
+        finally:
+            spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
