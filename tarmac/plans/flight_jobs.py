@@ -10,7 +10,6 @@ from tarmac.plans.inputs import PROJECTION_FIELDS, REPORT_FIELDS
 from tarmac.sources import flight_lines as fl
 from tarmac.sources import sinks
 from tarmac.sources.carrier_lines import carrier_directory as parse_directory
-from tarmac.sources.tables import read_line_table
 
 
 # Parsing ------------------------------------------------------------------
@@ -192,26 +191,26 @@ def worst_carriers_by_late_arrivals(spark: SparkSession, root: str, k: int = 10,
 
 def select_flights_job(spark: SparkSession, flight_path: str, out: str) -> None:
     """Write the ten-column projection of a flight line table as comma-separated lines."""
-    recs = fl.split_records(read_line_table(spark, flight_path), PROJECTION_FIELDS)
+    recs = fl.split_records(inputs.lines_at(spark, flight_path), PROJECTION_FIELDS)
     sinks.write_records(flights.select_flights(recs), out)
 
 
 def delayed_flights_job(spark: SparkSession, flight_path: str, out: str, min_delay: int = 0) -> None:
     """Write the projection of flights arriving more than ``min_delay`` minutes late."""
-    recs = fl.split_records(read_line_table(spark, flight_path), PROJECTION_FIELDS)
+    recs = fl.split_records(inputs.lines_at(spark, flight_path), PROJECTION_FIELDS)
     sinks.write_records(flights.delayed_flights(recs, min_delay), out)
 
 
 def quarantine_job(spark: SparkSession, flight_path: str, out: str,
                    min_fields: int = REPORT_FIELDS) -> None:
     """Write the blank and short lines of a flight line table as their own Parquet table."""
-    bad = fl.malformed_lines(read_line_table(spark, flight_path), min_fields)
+    bad = fl.malformed_lines(inputs.lines_at(spark, flight_path), min_fields)
     bad.write.mode("errorifexists").parquet(out)
 
 
 def monthly_report_job(spark: SparkSession, flight_path: str, out: str, ranges: int = 2) -> None:
     """Write the formatted monthly report, one folder per month range, lines in month order."""
-    typed = flights.typed_wide(fl.split_records(read_line_table(spark, flight_path), REPORT_FIELDS))
+    typed = flights.typed_wide(fl.split_records(inputs.lines_at(spark, flight_path), REPORT_FIELDS))
     report = reports.punctuality_report(punctuality.monthly_punctuality(typed), ranges)
     sinks.write_ranges(report, out, "month_range", "month")
 
@@ -219,7 +218,7 @@ def monthly_report_job(spark: SparkSession, flight_path: str, out: str, ranges:
 def carrier_durations_job(spark: SparkSession, flight_path: str, out: str, files: int = 2) -> None:
     """Write the carrier duration report in ``files`` files, each sorted by carrier."""
     typed = flights.typed_wide(
-        fl.split_records(read_line_table(spark, flight_path), PROJECTION_FIELDS))
+        fl.split_records(inputs.lines_at(spark, flight_path), PROJECTION_FIELDS))
     report = reports.durations_report(durations.carrier_durations(typed))
     ordered = sinks.sorted_shards(report, "carrier", files)
     ordered.select("line").write.mode("errorifexists").text(out)
@@ -227,7 +226,7 @@ def carrier_durations_job(spark: SparkSession, flight_path: str, out: str, files
 
 def carrier_join_job(spark: SparkSession, flight_path: str, carrier_path: str, out: str) -> None:
     """Write each flight with its carrier name, the name in double quotes."""
-    typed = flights.typed_wide(fl.split_records(read_line_table(spark, flight_path), REPORT_FIELDS))
-    directory = parse_directory(read_line_table(spark, carrier_path))
+    typed = flights.typed_wide(fl.split_records(inputs.lines_at(spark, flight_path), REPORT_FIELDS))
+    directory = parse_directory(inputs.lines_at(spark, carrier_path))
     joined = carriers.flights_with_carrier_names(typed, directory)
     sinks.write_records(joined, out, quoted=("carrier_name",))

@@ -24,6 +24,11 @@ def lines(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spread_narrow_scan(read_line_table(spark, table_path(root, name)))
 
 
+def lines_at(spark: SparkSession, path: str) -> DataFrame:
+    """A line table stored at ``path``, spread over all cores if it is narrow."""
+    return spread_narrow_scan(read_line_table(spark, path))
+
+
 def flight_lines(spark: SparkSession, root: str) -> DataFrame:
     return lines(spark, root, FLIGHT_LINES)
 

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tarmac.operators import text
 from tarmac.plans import inputs
 from tarmac.sources import sinks
-from tarmac.sources.tables import read_line_table
 
 
 def corpus_words(spark: SparkSession, root: str) -> DataFrame:
@@ -76,30 +75,30 @@ def text_count_totals(spark: SparkSession, root: str) -> DataFrame:
 
 def line_counts_job(spark: SparkSession, text_path: str, out: str) -> None:
     """Write ``line<TAB>n`` in one file ordered by the line's UTF-8 bytes."""
-    sinks.write_counts(text.line_counts(read_line_table(spark, text_path)), out, "line", shards=1)
+    sinks.write_counts(text.line_counts(inputs.lines_at(spark, text_path)), out, "line", shards=1)
 
 
 def word_counts_job(spark: SparkSession, text_path: str, out: str, shards: int = 3) -> None:
     """Write ``word<TAB>n`` in ``shards`` files, each sorted by word."""
-    sinks.write_counts(text.word_counts(read_line_table(spark, text_path)), out, "word",
+    sinks.write_counts(text.word_counts(inputs.lines_at(spark, text_path)), out, "word",
                        shards=shards)
 
 
 def word_length_counts_job(spark: SparkSession, text_path: str, out: str, shards: int = 3) -> None:
     """Write ``length<TAB>n`` in ``shards`` files, each sorted by length."""
-    sinks.write_counts(text.word_length_counts(read_line_table(spark, text_path)), out, "length",
+    sinks.write_counts(text.word_length_counts(inputs.lines_at(spark, text_path)), out, "length",
                        shards=shards)
 
 
 def initial_counts_job(spark: SparkSession, text_path: str, out: str, shards: int = 3) -> None:
     """Write ``initial<TAB>n`` in ``shards`` files, each sorted by initial."""
-    sinks.write_counts(text.initial_counts(read_line_table(spark, text_path)), out, "initial",
+    sinks.write_counts(text.initial_counts(inputs.lines_at(spark, text_path)), out, "initial",
                        shards=shards)
 
 
 def token_counts_job(spark: SparkSession, text_path: str, out: str) -> None:
     """Write ``(token,n)`` lines in no set order."""
-    sinks.write_pairs(text.token_counts(read_line_table(spark, text_path)), out, "token")
+    sinks.write_pairs(text.token_counts(inputs.lines_at(spark, text_path)), out, "token")
 
 
 def text_files_line_counts_job(spark: SparkSession, files: str, out: str) -> None:
