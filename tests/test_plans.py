@@ -93,3 +93,17 @@ def test_broadcast_only_within_measured_limits(spark):
             assert "BroadcastHashJoin" not in plan(capped)
         finally:
             spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_hot_keys_are_combined_before_the_shuffle(spark, tables):
+    from tarmac.operators import flight_stats
+
+    typed = flights.typed_wide(split_records(tables["flight_lines"], 24))
+    plans = _headline(tables)
+    for name, df in [("monthly", plans["monthly"]), ("durations", plans["durations"]),
+                     ("words", plans["words"]), ("tokens", plans["tokens"]),
+                     ("hub", flight_stats.hub_connection_counts(typed))]:
+        plan = _plan(df)
+        exchange = plan.find("Exchange hashpartitioning")
+        assert exchange >= 0, name
+        assert "partial_" in plan[exchange:], name
