@@ -38,3 +38,15 @@ def carrier_directory(lines: DataFrame) -> DataFrame:
     return df.filter(
         F.col("name").isNotNull() & (F.col("name") != "") & (F.lower(F.col("code")) != "code")
     )
+
+
+def read_carriers(spark, path: str, header: bool = False) -> DataFrame:
+    """Read delivered carrier directory files into ``src_file, code, name`` rows.
+
+    Header rows (code ``code`` in any case) are skipped whether or not
+    ``header`` is set, so a file with or without a header reads the same;
+    the flag is kept for callers that state it.
+    """
+    from tarmac.sources.tables import read_text_files
+
+    return carrier_directory(read_text_files(spark, path)).select("src_file", "code", "name")

@@ -66,3 +66,8 @@ def read_text_files(spark: SparkSession, path: str) -> DataFrame:
         F.col("_metadata.file_modification_time").alias("loaded_at"),
         F.col("value").alias("line"),
     )
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """One row per line of a text file, folder or glob, blank lines kept (see :func:`read_text_files`)."""
+    return read_text_files(spark, path)
