@@ -84,3 +84,25 @@ def hub_connection_counts(typed: DataFrame) -> DataFrame:
         F.count_if(F.col("departs")).alias("departures"),
         F.count_if(~F.col("departs") & F.col("arrives")).alias("arrivals"))
     return counts.withColumn("movements", F.col("departures") + F.col("arrivals"))
+
+
+def airport_taxi_times(records: DataFrame) -> DataFrame:
+    """Per airport: mean taxi-out minutes of departures and taxi-in minutes of arrivals.
+
+    ``field_20`` (taxi-out) counts at the origin and ``field_19`` (taxi-in) at
+    the destination.  Only values that are integers count: a missing time is
+    left out rather than read as 0, so it cannot pull a mean down.  Each
+    record becomes two rows and the sums combine map-side, so a hub's share
+    of the flights costs one row per task before the shuffle.
+    """
+    ends = records.select(
+        F.expr("stack(2, origin, true, field_20, dest, false, field_19) AS (airport, departs, taxi)"))
+    timed = ends.select("airport", "departs", strict_int("taxi").alias("minutes")).filter(
+        F.col("minutes").isNotNull())
+    out = F.col("departs")
+    return timed.groupBy("airport").agg(
+        F.count_if(out).alias("timed_departures"),
+        F.avg(F.when(out, F.col("minutes"))).alias("avg_taxi_out"),
+        F.count_if(~out).alias("timed_arrivals"),
+        F.avg(F.when(~out, F.col("minutes"))).alias("avg_taxi_in"),
+    )

@@ -50,6 +50,11 @@ def hub_connection_counts(spark: SparkSession, root: str) -> DataFrame:
     return flight_stats.hub_connection_counts(inputs.typed(spark, root))
 
 
+def airport_taxi_times(spark: SparkSession, root: str) -> DataFrame:
+    """Mean taxi-out and taxi-in minutes per airport."""
+    return flight_stats.airport_taxi_times(inputs.records(spark, root, REPORT_FIELDS))
+
+
 def cancellation_code_counts(spark: SparkSession, root: str) -> DataFrame:
     """Cancelled flights per carrier and code."""
     return flight_stats.cancellation_code_counts(inputs.typed(spark, root))

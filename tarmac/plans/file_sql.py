@@ -100,6 +100,18 @@ SELECT airport, year_n AS year, month_n AS month, day_n AS day,
        CAST(sum(dep) + sum(arr) AS BIGINT) AS movements
 FROM ends GROUP BY airport, year_n, month_n, day_n"""
 
+AIRPORT_TAXI_TIMES_SQL = records_cte(24) + f""", ends AS (
+  SELECT origin AS airport, true AS departs, {_int('field_20')} AS minutes FROM tw
+  UNION ALL
+  SELECT dest, false, {_int('field_19')} FROM tw
+)
+SELECT airport,
+       CAST(count_if(departs) AS BIGINT) AS timed_departures,
+       avg(CASE WHEN departs THEN minutes END) AS avg_taxi_out,
+       CAST(count_if(NOT departs) AS BIGINT) AS timed_arrivals,
+       avg(CASE WHEN NOT departs THEN minutes END) AS avg_taxi_in
+FROM ends WHERE minutes IS NOT NULL GROUP BY airport"""
+
 CANCELLATION_CODE_COUNTS_SQL = records_cte(24) + """SELECT carrier, cancellation_code,
        count(*) AS flights
 FROM tw WHERE cancelled_b GROUP BY carrier, cancellation_code"""
