@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions import strict_int
@@ -95,3 +95,23 @@ def dep_hour_punctuality(typed: DataFrame, late_at: int = 5) -> DataFrame:
     minutes = strict_int("sched_dep_time")
     hour = F.when(minutes >= 0, F.floor(minutes / 100)).cast("int")
     return punctuality_by(typed.withColumn("hour", hour), ["hour"], late_at)
+
+
+def carrier_late_share_trend(typed: DataFrame, late_at: int = 5) -> DataFrame:
+    """Per carrier and year: flights, the late-arrival share and its change from the year before.
+
+    Over flights with a valid month and a year.  ``previous_year`` is the
+    carrier's latest earlier year with flights (not necessarily the calendar
+    year before), ``change_pct_points`` the difference of the two shares.
+    The window runs after the aggregation, over one row per carrier and year.
+    """
+    flagged = with_punctuality_flags(typed.filter(F.col("year").isNotNull()), late_at)
+    counts = punctuality_counts(flagged, ["carrier", "year"])
+    share = F.col("arr_late_n") / F.col("flights") * 100.0
+    yearly = counts.select("carrier", "year", "flights", share.alias("pct_arr_late"))
+    before = Window.partitionBy("carrier").orderBy("year")
+    return yearly.select(
+        "carrier", "year", "flights", "pct_arr_late",
+        F.lag("year").over(before).alias("previous_year"),
+        F.lag("pct_arr_late").over(before).alias("previous_pct_arr_late"),
+    ).withColumn("change_pct_points", F.col("pct_arr_late") - F.col("previous_pct_arr_late"))

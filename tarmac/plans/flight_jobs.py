@@ -72,6 +72,11 @@ def monthly_punctuality(spark: SparkSession, root: str, late_at: int = 5) -> Dat
     return punctuality.monthly_punctuality(inputs.typed(spark, root), late_at)
 
 
+def carrier_late_share_trend(spark: SparkSession, root: str, late_at: int = 5) -> DataFrame:
+    """Each carrier's yearly late-arrival share and its change from the year before."""
+    return punctuality.carrier_late_share_trend(inputs.typed(spark, root), late_at)
+
+
 def monthly_punctuality_report(spark: SparkSession, root: str, ranges: int = 2) -> DataFrame:
     """The monthly report as formatted lines with their month range."""
     return reports.punctuality_report(monthly_punctuality(spark, root), ranges)

@@ -168,6 +168,20 @@ MONTHLY_PUNCTUALITY_SQL = _punctuality("month_n", select_keys="month_n AS month"
 YEAR_MONTH_PUNCTUALITY_SQL = _punctuality(
     "year_n, month_n", "AND year_n IS NOT NULL", "year_n AS year, month_n AS month")
 
+CARRIER_LATE_SHARE_TREND_SQL = records_cte(24) + """, yearly AS (
+  SELECT carrier, year_n AS year, count(*) AS flights,
+         count_if(arr_delay_n >= 5) / count(*) * 100.0 AS pct_arr_late
+  FROM tw WHERE month_n BETWEEN 1 AND 12 AND year_n IS NOT NULL
+  GROUP BY carrier, year_n
+), trend AS (
+  SELECT *, lag(year) OVER (PARTITION BY carrier ORDER BY year) AS previous_year,
+         lag(pct_arr_late) OVER (PARTITION BY carrier ORDER BY year) AS previous_pct_arr_late
+  FROM yearly
+)
+SELECT carrier, year, flights, pct_arr_late, previous_year, previous_pct_arr_late,
+       pct_arr_late - previous_pct_arr_late AS change_pct_points
+FROM trend"""
+
 ORIGIN_PUNCTUALITY_SQL = _punctuality("origin")
 
 ROUTE_PUNCTUALITY_SQL = _punctuality("origin, dest")
