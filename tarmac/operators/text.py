@@ -106,6 +106,20 @@ def word_counts_by_file(lines: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n"))
 
 
+def word_counts_by_landing_month(lines: DataFrame) -> DataFrame:
+    """Occurrences of each word per calendar month in which its file landed.
+
+    Months follow the session time zone, which :func:`tarmac.session.build_session` sets to UTC.
+
+    Following the counts month by month shows how the vocabulary of the
+    deliveries drifts.  Counts combine map-side, so a frequent word costs one
+    row per month and task before the shuffle.
+    """
+    words = _words(lines, "loaded_at").select(
+        F.trunc("loaded_at", "month").alias("landing_month"), "word")
+    return words.groupBy("landing_month", "word").agg(F.count(F.lit(1)).alias("n"))
+
+
 def _blank() -> Column:
     return trim_control(F.col("line")) == ""
 

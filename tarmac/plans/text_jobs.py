@@ -66,6 +66,11 @@ def corpus_file_stats(spark: SparkSession, root: str) -> DataFrame:
     return text.corpus_file_stats(inputs.text_lines(spark, root))
 
 
+def word_counts_by_landing_month(spark: SparkSession, root: str) -> DataFrame:
+    """Word occurrences per calendar month of file landing."""
+    return text.word_counts_by_landing_month(inputs.text_lines(spark, root))
+
+
 def text_count_totals(spark: SparkSession, root: str) -> DataFrame:
     """Corpus totals, failing when the three word totals disagree."""
     return text.text_count_totals(inputs.text_lines(spark, root))

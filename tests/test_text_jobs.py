@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import collections
+import datetime as dt
 import glob
 import re
 
@@ -169,3 +170,14 @@ def test_pairs_format(spark, scratch):
     sinks.write_pairs(counts, out, "token")
     lines = sorted(sum((open(p).read().splitlines() for p in glob.glob(f"{out}/part-*")), []))
     assert lines == ["(,2)", "(The,1)"]
+
+
+def test_word_counts_by_landing_month_match_brute_force(spark, sf001, corpus):
+    per_month = collections.Counter()
+    for r in corpus:
+        at = r["loaded_at"].astimezone(dt.timezone.utc)
+        for w in python_words(r["line"]):
+            per_month[(dt.date(at.year, at.month, 1), w)] += 1
+    got = {(r.landing_month, r.word): r.n
+           for r in text_jobs.word_counts_by_landing_month(spark, sf001).collect()}
+    assert got == per_month
