@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions import is_int_text, strict_int
+from tarmac.operators.flights import with_punctuality_flags
+from tarmac.operators.punctuality import RATE_COLUMNS, punctuality_counts, rates_from_counts
 from tarmac.sources.flight_lines import BLANK, HEADER, RECORD, SHORT, line_kinds
 
+# Default landing-delay bucket edges, in days after the end of the flight month:
+# by month end, within a month, within a quarter, later.
+LANDING_DELAY_EDGES = (0.0, 31.0, 92.0)
+
 # Integer fields checked by the field audit, with the values they may take
 # (None: any 32-bit integer).
 CHECKED_FIELDS = (
@@ -89,14 +97,65 @@ def late_flight_files(typed: DataFrame, late_days: float = 31) -> DataFrame:
         F.min("loaded_at").alias("loaded_at"),
     )
     y, m = F.col("_ym.year"), F.col("_ym.month")
-    next_y = F.when(m == 12, y + 1).otherwise(y)
-    next_m = F.when(m == 12, F.lit(1)).otherwise(m + 1)
-    month_end = F.try_make_timestamp(next_y, next_m, F.lit(1), F.lit(0), F.lit(0), F.lit(0))
-    lateness = (F.unix_micros("loaded_at") - F.unix_micros(month_end)) / 86_400_000_000.0
     out = per_file.select(
         "src_file",
         F.format_string("%04d-%02d", y, m).alias("flight_month"),
         "loaded_at",
-        lateness.alias("lateness_days"),
+        days_after_month(F.col("loaded_at"), y, m).alias("lateness_days"),
     )
     return out.filter(F.col("lateness_days") > late_days)
+
+
+def days_after_month(at: Column, year: Column, month: Column) -> Column:
+    """Days from the end of (year, month) to ``at``; negative if ``at`` is inside or before it.
+
+    The end is the first instant of the following month in the session time
+    zone.  It is null unless that month falls in years 1 to 9999, so a
+    garbled year such as 300000 gives a null delay instead of an overflow.
+    """
+    next_y = F.when(month == 12, year + 1).otherwise(year)
+    next_m = F.when(month == 12, F.lit(1)).otherwise(month + 1)
+    month_end = F.when(
+        next_y.between(1, 9999),
+        F.try_make_timestamp(next_y, next_m, F.lit(1), F.lit(0), F.lit(0), F.lit(0)))
+    return (F.unix_micros(at) - F.unix_micros(month_end)) / 86_400_000_000.0
+
+
+def landing_delay_punctuality(typed: DataFrame, edges: Sequence[float] = LANDING_DELAY_EDGES,
+                              late_at: int = 5) -> DataFrame:
+    """Punctuality per calendar month, split by how long after that month each flight landed.
+
+    ``typed`` needs ``loaded_at, year, month`` and the punctuality fields.  A
+    flight's landing delay is ``loaded_at`` minus the end of its own month, in
+    days, so a file carrying two months puts their flights in different
+    buckets.  With ascending ``edges`` e1 < e2 < ... bucket 0 holds delays up
+    to e1, bucket i delays above e(i) up to e(i+1), and the last bucket
+    delays above the last edge; ``after_days`` and ``within_days`` are those
+    bounds (null where open).  A null delay gives the null bucket.
+    ``pct_of_month`` is the bucket's share of the month's flights.
+
+    Flights are counted map-side per (year, month, bucket); the share window
+    then runs over the aggregated rows only, a handful per month.
+    """
+    edges = [float(e) for e in edges]
+    if not edges or edges != sorted(set(edges)):
+        raise ValueError("edges must be a non-empty ascending list of distinct values")
+    valid = typed.filter(F.col("year").isNotNull())
+    delay = days_after_month(F.col("loaded_at"), F.col("year"), F.col("month"))
+    bucket = F.lit(0)
+    for e in edges:
+        bucket = bucket + (delay > e).cast("int")
+    flagged = with_punctuality_flags(valid.withColumn("bucket", bucket), late_at)
+    keys = ["year", "month", "bucket"]
+    rates = rates_from_counts(punctuality_counts(flagged, keys), keys)
+    after = F.lit(None).cast("double")
+    within = F.lit(None).cast("double")
+    for i, e in enumerate(edges):
+        after = F.when(F.col("bucket") == i + 1, F.lit(e)).otherwise(after)
+        within = F.when(F.col("bucket") == i, F.lit(e)).otherwise(within)
+    month = Window.partitionBy("year", "month")
+    share = F.col("flights") / F.sum("flights").over(month) * 100.0
+    return rates.select(
+        *keys, after.alias("after_days"), within.alias("within_days"), "flights",
+        *RATE_COLUMNS, share.alias("pct_of_month"),
+    )

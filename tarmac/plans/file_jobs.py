@@ -40,6 +40,13 @@ def late_flight_files(spark: SparkSession, root: str, late_days: float = 31) ->
     return audit.late_flight_files(typed, late_days)
 
 
+def late_flight_share_by_landing_delay(spark: SparkSession, root: str,
+                                       late_at: int = 5) -> DataFrame:
+    """Punctuality per calendar month, split by how long after the month the flights landed."""
+    typed = inputs.typed(spark, root, REPORT_FIELDS, keep=("src_file", "byte_offset", "loaded_at"))
+    return audit.landing_delay_punctuality(typed, audit.LANDING_DELAY_EDGES, late_at)
+
+
 def daily_flight_status_counts(spark: SparkSession, root: str) -> DataFrame:
     """Flights by status per calendar day."""
     return flight_stats.daily_flight_status_counts(inputs.typed(spark, root))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tarmac.plans.flight_sql import _int, _lines_cte, records_cte
+from tarmac.plans.flight_sql import _int, _lines_cte, _rates, records_cte
 
 _STATUS = "CASE WHEN cancelled_b THEN 1 WHEN diverted_b THEN 2 ELSE 0 END"
 
@@ -73,15 +73,38 @@ LATE_FLIGHT_FILES_SQL = records_cte(24) + """, per AS (
   SELECT *, ym // 100 AS y, ym % 100 AS m FROM per
 ), d AS (
   SELECT src_file, printf('%04d-%02d', y, m) AS flight_month, loaded_at,
-         (epoch_us(loaded_at) - epoch_us(make_timestamp(CASE WHEN m = 12 THEN y + 1 ELSE y END,
-                                                        CASE WHEN m = 12 THEN 1 ELSE m + 1 END,
-                                                        1, 0, 0, 0))) / 86400000000.0
+         (epoch_us(loaded_at) - epoch_us(make_timestamp(ny, nm, 1, 0, 0, 0))) / 86400000000.0
            AS lateness_days
-  FROM e
+  FROM (SELECT *, CASE WHEN m = 12 THEN y + 1 ELSE y END AS ny,
+               CASE WHEN m = 12 THEN 1 ELSE m + 1 END AS nm FROM e)
+  WHERE ny BETWEEN 1 AND 9999
 )
 SELECT src_file, flight_month, loaded_at, CAST(lateness_days AS DOUBLE) AS lateness_days
 FROM d WHERE lateness_days > 31"""
 
+LATE_FLIGHT_SHARE_BY_LANDING_DELAY_SQL = records_cte(24) + f""", d AS (
+  SELECT *,
+         CASE WHEN ny BETWEEN 1 AND 9999 THEN
+           (epoch_us(loaded_at) - epoch_us(make_timestamp(ny, nm, 1, 0, 0, 0))) / 86400000000.0
+         END AS delay_days
+  FROM (SELECT *, CASE WHEN month_n = 12 THEN year_n + 1 ELSE year_n END AS ny,
+               CASE WHEN month_n = 12 THEN 1 ELSE month_n + 1 END AS nm
+        FROM tw WHERE year_n IS NOT NULL AND month_n BETWEEN 1 AND 12)
+), b AS (
+  SELECT *, CASE WHEN delay_days IS NULL THEN NULL WHEN delay_days > 92 THEN 3
+                 WHEN delay_days > 31 THEN 2 WHEN delay_days > 0 THEN 1 ELSE 0 END AS bucket
+  FROM d
+), g AS (
+  SELECT year_n AS year, month_n AS month, bucket, {_rates()}
+  FROM b GROUP BY year_n, month_n, bucket
+)
+SELECT year, month, bucket,
+       CAST(CASE bucket WHEN 1 THEN 0 WHEN 2 THEN 31 WHEN 3 THEN 92 END AS DOUBLE) AS after_days,
+       CAST(CASE bucket WHEN 0 THEN 0 WHEN 1 THEN 31 WHEN 2 THEN 92 END AS DOUBLE) AS within_days,
+       flights, pct_arr_on_time, pct_dep_on_time, pct_arr_late, pct_dep_late, pct_cancelled,
+       pct_diverted, flights / sum(flights) OVER (PARTITION BY year, month) * 100.0 AS pct_of_month
+FROM g"""
+
 DAILY_FLIGHT_STATUS_COUNTS_SQL = records_cte(24) + f"""SELECT year_n AS year, month_n AS month,
        day_n AS day, count(*) AS flights, count_if({_STATUS} = 0) AS normal,
        count_if({_STATUS} = 1) AS cancelled, count_if({_STATUS} = 2) AS diverted
