@@ -111,9 +111,11 @@ def days_after_month(at: Column, year: Column, month: Column) -> Column:
 
     The end is the first instant of the following month in the session time
     zone.  It is null unless that month falls in years 1 to 9999, so a
-    garbled year such as 300000 gives a null delay instead of an overflow.
+    garbled year such as 300000 or 2147483647 gives a null delay instead of
+    an overflow.
     """
-    next_y = F.when(month == 12, year + 1).otherwise(year)
+    wide_year = year.cast("bigint")
+    next_y = F.when(month == 12, wide_year + 1).otherwise(wide_year)
     next_m = F.when(month == 12, F.lit(1)).otherwise(month + 1)
     month_end = F.when(
         next_y.between(1, 9999),

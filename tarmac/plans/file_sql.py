@@ -67,7 +67,7 @@ FLIGHT_FIELD_QUALITY_SQL = records_cte(24) + "\nUNION ALL\n".join(
         ("cancelled", 0, 1), ("diverted", 0, 1)))
 
 LATE_FLIGHT_FILES_SQL = records_cte(24) + """, per AS (
-  SELECT src_file, min(loaded_at) AS loaded_at, max(year_n * 100 + month_n) AS ym
+  SELECT src_file, min(loaded_at) AS loaded_at, max(CAST(year_n AS BIGINT) * 100 + month_n) AS ym
   FROM tw WHERE year_n IS NOT NULL AND month_n BETWEEN 1 AND 12 GROUP BY src_file
 ), e AS (
   SELECT *, ym // 100 AS y, ym % 100 AS m FROM per
@@ -87,7 +87,7 @@ LATE_FLIGHT_SHARE_BY_LANDING_DELAY_SQL = records_cte(24) + f""", d AS (
          CASE WHEN ny BETWEEN 1 AND 9999 THEN
            (epoch_us(loaded_at) - epoch_us(make_timestamp(ny, nm, 1, 0, 0, 0))) / 86400000000.0
          END AS delay_days
-  FROM (SELECT *, CASE WHEN month_n = 12 THEN year_n + 1 ELSE year_n END AS ny,
+  FROM (SELECT *, CAST(year_n AS BIGINT) + CASE WHEN month_n = 12 THEN 1 ELSE 0 END AS ny,
                CASE WHEN month_n = 12 THEN 1 ELSE month_n + 1 END AS nm
         FROM tw WHERE year_n IS NOT NULL AND month_n BETWEEN 1 AND 12)
 ), b AS (

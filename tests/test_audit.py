@@ -1,14 +1,18 @@
-"""Landing-delay punctuality against a brute-force count over hand-built flights."""
+"""Landing-delay punctuality and late files: brute-force counts and DuckDB over hand-built flights."""
 
 from __future__ import annotations
 
 import datetime as dt
 from collections import defaultdict
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import types as T
 
 from tarmac.operators import audit
+from tarmac.plans import file_jobs, file_sql
+from tests import oracle
 
 TYPED_SCHEMA = T.StructType([
     T.StructField("src_file", T.StringType()),
@@ -41,6 +45,7 @@ FLIGHTS = [
     (D(2008, 5, 1), 9999, 12, 9, 0, False, False),          # month end in year 10000
     (D(2008, 5, 1), 300000, 3, 9, 0, False, False),         # garbled year
     (D(2008, 5, 1), 0, 6, 9, 0, False, False),              # year zero
+    (D(2008, 5, 1), 2147483647, 12, 0, 0, False, False),    # largest 32-bit year
 ]
 
 
@@ -105,3 +110,45 @@ def test_edges_must_ascend(spark):
     for bad in [(), (31.0, 0.0), (5.0, 5.0)]:
         with pytest.raises(ValueError):
             audit.landing_delay_punctuality(typed, bad)
+
+
+def test_late_files_survive_garbled_years(spark):
+    rows = [
+        ("ok.csv", D(2008, 3, 10), 2008, 1, 0, 0, False, False),
+        ("ok.csv", D(2008, 3, 10), 2147483647, 12, 0, 0, False, False),
+        ("odd.csv", D(2008, 3, 10), 300000, 2, 0, 0, False, False),
+        ("early.csv", D(2008, 2, 10), 2008, 1, 0, 0, False, False),
+    ]
+    typed = spark.createDataFrame(rows, TYPED_SCHEMA)
+    got = {(r.src_file, r.flight_month) for r in audit.late_flight_files(typed, 0).collect()}
+    # ok.csv's latest month is the garbled one, whose end is unknown, so it is not reported.
+    assert got == {("early.csv", "2008-01")}
+
+
+def _write_line_tables(root, flight_rows):
+    schema = pa.schema([("src_file", pa.string()), ("byte_offset", pa.int64()),
+                        ("loaded_at", pa.timestamp("us", tz="UTC")), ("line", pa.string())])
+    for name, rows in [("flight_lines", flight_rows), ("carrier_lines", []), ("text_lines", [])]:
+        cols = list(zip(*rows)) if rows else [[], [], [], []]
+        table = pa.Table.from_arrays([pa.array(c, t.type) for c, t in zip(cols, schema)],
+                                     schema=schema)
+        pq.write_table(table, f"{root}/{name}.parquet")
+
+
+def test_landing_delay_statements_agree_on_garbled_years(spark, tmp_path):
+    at = dt.datetime(2008, 3, 10, tzinfo=dt.timezone.utc)
+    tail = "4,1843,1815,1926,1855,A5,2287,N433DZ,43,40,19,31,28,JLR,NUA,88,6,18,0,,0,8,11,1,4,7"
+    years = [("2008", "1"), ("2008", "12"), ("2147483647", "12"), ("300000", "2"),
+             ("0", "6"), ("-1", "12"), ("9999", "12"), ("2008", "13")]
+    rows = [("f.csv", 0, at, "year,month,dayofmonth")]
+    for i, (y, m) in enumerate(years, start=1):
+        rows.append(("f.csv", i * 100, at, f"{y},{m},2,{tail}"))
+    rows.append(("g.csv", 0, at, f"2147483647,12,2,{tail}"))
+    root = str(tmp_path)
+    _write_line_tables(root, rows)
+    for name in ["late_flight_share_by_landing_delay", "late_flight_files"]:
+        df = getattr(file_jobs, name)(spark, root)
+        got = [tuple(r) for r in df.collect()]
+        cols, expected = oracle.duckdb_rows(root, getattr(file_sql, name.upper() + "_SQL"))
+        assert cols == df.columns
+        assert oracle.same(got, expected), oracle.diff(got, expected)
