@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from tarmac.operators import carriers, durations, flights, punctuality, text
+from tarmac.operators import audit, carriers, durations, flight_stats, flights, punctuality, text
 from tarmac.sources.carrier_lines import carrier_directory
 from tarmac.sources.flight_lines import split_records
 from tarmac.sources.tables import read_line_table, spread_narrow_scan
@@ -96,13 +96,13 @@ def test_broadcast_only_within_measured_limits(spark):
 
 
 def test_hot_keys_are_combined_before_the_shuffle(spark, tables):
-    from tarmac.operators import flight_stats
-
-    typed = flights.typed_wide(split_records(tables["flight_lines"], 24))
+    typed = flights.typed_wide(split_records(
+        tables["flight_lines"], 24, keep=("src_file", "byte_offset", "loaded_at")))
     plans = _headline(tables)
     for name, df in [("monthly", plans["monthly"]), ("durations", plans["durations"]),
                      ("words", plans["words"]), ("tokens", plans["tokens"]),
-                     ("hub", flight_stats.hub_connection_counts(typed))]:
+                     ("hub", flight_stats.hub_connection_counts(typed)),
+                     ("landing", audit.landing_delay_punctuality(typed))]:
         plan = _plan(df)
         exchange = plan.find("Exchange hashpartitioning")
         assert exchange >= 0, name
