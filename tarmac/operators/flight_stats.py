@@ -1,8 +1,8 @@
-"""Flight counts by day, cancellation code, tail number and cause of delay."""
+"""Flight counts by day, cancellation code, tail number, cause and size of delay."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions import is_int_text, strict_int
@@ -106,3 +106,28 @@ def airport_taxi_times(records: DataFrame) -> DataFrame:
         F.count_if(~out).alias("timed_arrivals"),
         F.avg(F.when(~out, F.col("minutes"))).alias("avg_taxi_in"),
     )
+
+
+def arrival_delay_histogram(records: DataFrame, width: int = 15) -> DataFrame:
+    """Per carrier: flights in each ``width``-minute bin of arrival delay, and the bin's share.
+
+    A bin holds delays d with bin_start <= d < bin_end, bins aligned on
+    multiples of ``width`` (so -1 falls in [-15, 0) with the default).  Only
+    delays written as integers count; 'NA', empty and other text are left out
+    rather than read as 0, so cancelled flights do not pile up in the
+    on-time bin.  ``pct_of_carrier`` is the bin's share of the carrier's
+    counted flights.  Counts combine map-side per (carrier, bin); the share
+    window then runs over the aggregated bins of each carrier only.
+    """
+    if width <= 0:
+        raise ValueError("width must be a positive number of minutes")
+    delay = strict_int("arr_delay")
+    start = (F.floor(delay / F.lit(width)) * width).cast("bigint")
+    binned = records.select("carrier", start.alias("bin_start")).filter(
+        F.col("bin_start").isNotNull())
+    counts = binned.groupBy("carrier", "bin_start").agg(F.count(F.lit(1)).alias("flights"))
+    per_carrier = Window.partitionBy("carrier")
+    return counts.select(
+        "carrier", "bin_start", (F.col("bin_start") + width).alias("bin_end"), "flights",
+        (F.col("flights") / F.sum("flights").over(per_carrier) * 100.0).alias("pct_of_carrier"),
+    )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tarmac.operators import audit, files, flight_stats
 from tarmac.plans import inputs
-from tarmac.plans.inputs import REPORT_FIELDS
+from tarmac.plans.inputs import PROJECTION_FIELDS, REPORT_FIELDS
 
 
 def redelivered_flight_files(spark: SparkSession, root: str) -> DataFrame:
@@ -62,6 +62,12 @@ def airport_taxi_times(spark: SparkSession, root: str) -> DataFrame:
     return flight_stats.airport_taxi_times(inputs.records(spark, root, REPORT_FIELDS))
 
 
+def arrival_delay_histogram(spark: SparkSession, root: str, width: int = 15) -> DataFrame:
+    """Flights per carrier and arrival-delay bin, with each bin's share of the carrier."""
+    return flight_stats.arrival_delay_histogram(
+        inputs.records(spark, root, PROJECTION_FIELDS), width)
+
+
 def cancellation_code_counts(spark: SparkSession, root: str) -> DataFrame:
     """Cancelled flights per carrier and code."""
     return flight_stats.cancellation_code_counts(inputs.typed(spark, root))

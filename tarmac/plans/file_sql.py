@@ -135,6 +135,15 @@ SELECT airport,
        avg(CASE WHEN NOT departs THEN minutes END) AS avg_taxi_in
 FROM ends WHERE minutes IS NOT NULL GROUP BY airport"""
 
+ARRIVAL_DELAY_HISTOGRAM_SQL = records_cte(19) + f""", b AS (
+  SELECT carrier, CAST(floor(d / 15.0) AS BIGINT) * 15 AS bin_start, count(*) AS flights
+  FROM (SELECT carrier, {_int('arr_delay')} AS d FROM tw) WHERE d IS NOT NULL
+  GROUP BY carrier, bin_start
+)
+SELECT carrier, bin_start, bin_start + 15 AS bin_end, flights,
+       flights / sum(flights) OVER (PARTITION BY carrier) * 100.0 AS pct_of_carrier
+FROM b"""
+
 CANCELLATION_CODE_COUNTS_SQL = records_cte(24) + """SELECT carrier, cancellation_code,
        count(*) AS flights
 FROM tw WHERE cancelled_b GROUP BY carrier, cancellation_code"""

@@ -102,7 +102,9 @@ def test_hot_keys_are_combined_before_the_shuffle(spark, tables):
     for name, df in [("monthly", plans["monthly"]), ("durations", plans["durations"]),
                      ("words", plans["words"]), ("tokens", plans["tokens"]),
                      ("hub", flight_stats.hub_connection_counts(typed)),
-                     ("landing", audit.landing_delay_punctuality(typed))]:
+                     ("landing", audit.landing_delay_punctuality(typed)),
+                     ("delay_bins", flight_stats.arrival_delay_histogram(
+                         split_records(tables["flight_lines"], 19)))]:
         plan = _plan(df)
         exchange = plan.find("Exchange hashpartitioning")
         assert exchange >= 0, name
