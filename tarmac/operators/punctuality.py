@@ -92,9 +92,23 @@ def dep_hour_punctuality(typed: DataFrame, late_at: int = 5) -> DataFrame:
     '5' is hour 0 and '2400' hour 24; a value that is not a non-negative
     integer gives the null hour, which is a group of its own.
     """
+    return punctuality_by(typed.withColumn("hour", scheduled_hour()), ["hour"], late_at)
+
+
+def weekday_hour_punctuality(typed: DataFrame, late_at: int = 5) -> DataFrame:
+    """Per day-of-week code and scheduled departure hour, the grid of a weekly timetable.
+
+    The code and the hour follow :func:`day_of_week_punctuality` and
+    :func:`dep_hour_punctuality`; at most 7 x 25 groups plus the null ones.
+    """
+    hourly = typed.withColumn("hour", scheduled_hour())
+    return punctuality_by(hourly, ["day_of_week", "hour"], late_at)
+
+
+def scheduled_hour() -> Column:
+    """The scheduled departure hour: hhmm divided by 100, rounded down; null unless hhmm >= 0."""
     minutes = strict_int("sched_dep_time")
-    hour = F.when(minutes >= 0, F.floor(minutes / 100)).cast("int")
-    return punctuality_by(typed.withColumn("hour", hour), ["hour"], late_at)
+    return F.when(minutes >= 0, F.floor(minutes / 100)).cast("int")
 
 
 def carrier_late_share_trend(typed: DataFrame, late_at: int = 5) -> DataFrame:

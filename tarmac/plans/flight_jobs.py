@@ -112,6 +112,11 @@ def dep_hour_punctuality(spark: SparkSession, root: str, late_at: int = 5) -> Da
     return punctuality.dep_hour_punctuality(inputs.typed(spark, root), late_at)
 
 
+def weekday_hour_punctuality(spark: SparkSession, root: str, late_at: int = 5) -> DataFrame:
+    """Punctuality per day-of-week code and scheduled departure hour."""
+    return punctuality.weekday_hour_punctuality(inputs.typed(spark, root), late_at)
+
+
 # Durations ----------------------------------------------------------------
 
 def carrier_durations(spark: SparkSession, root: str) -> DataFrame:

@@ -194,6 +194,12 @@ FROM (SELECT *, CAST(CASE WHEN {_int('sched_dep_time')} >= 0
 WHERE month_n BETWEEN 1 AND 12
 GROUP BY hour"""
 
+WEEKDAY_HOUR_PUNCTUALITY_SQL = records_cte(24) + f"""SELECT day_of_week, hour, {_rates()}
+FROM (SELECT *, CAST(CASE WHEN {_int('sched_dep_time')} >= 0
+                          THEN {_int('sched_dep_time')} // 100 END AS INTEGER) AS hour FROM tw)
+WHERE month_n BETWEEN 1 AND 12
+GROUP BY day_of_week, hour"""
+
 _REPORT_LINE = " || ',' || ".join(
     ["CAST(month AS VARCHAR)", _double_text("flights")]
     + [_fixed(c, "%07.4f") for c in ("pct_arr_on_time", "pct_dep_on_time", "pct_arr_late",
