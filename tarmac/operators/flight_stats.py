@@ -119,13 +119,22 @@ def arrival_delay_histogram(records: DataFrame, width: int = 15) -> DataFrame:
     counted flights.  Counts combine map-side per (carrier, bin); the share
     window then runs over the aggregated bins of each carrier only.
     """
+    return delay_bin_shares(delay_bin_counts(records, width), width)
+
+
+def delay_bin_counts(records: DataFrame, width: int = 15) -> DataFrame:
+    """Flights per (carrier, bin_start) of arrival delay; also usable as a streaming aggregate."""
     if width <= 0:
         raise ValueError("width must be a positive number of minutes")
     delay = strict_int("arr_delay")
     start = (F.floor(delay / F.lit(width)) * width).cast("bigint")
     binned = records.select("carrier", start.alias("bin_start")).filter(
         F.col("bin_start").isNotNull())
-    counts = binned.groupBy("carrier", "bin_start").agg(F.count(F.lit(1)).alias("flights"))
+    return binned.groupBy("carrier", "bin_start").agg(F.count(F.lit(1)).alias("flights"))
+
+
+def delay_bin_shares(counts: DataFrame, width: int = 15) -> DataFrame:
+    """Add ``bin_end`` and each bin's share of its carrier to :func:`delay_bin_counts` rows."""
     per_carrier = Window.partitionBy("carrier")
     return counts.select(
         "carrier", "bin_start", (F.col("bin_start") + width).alias("bin_end"), "flights",

@@ -12,6 +12,7 @@ from tarmac.functions import strip_cr, trim_control
 from tarmac.operators import text
 from tarmac.operators.audit import flight_file_audit
 from tarmac.operators.carriers import carrier_names, with_carrier_names
+from tarmac.operators.flight_stats import delay_bin_counts, delay_bin_shares
 from tarmac.operators.flights import (
     SELECT_COLUMNS,
     delayed_flights,
@@ -222,6 +223,23 @@ def read_carrier_durations(spark: SparkSession, changes_out: str) -> DataFrame:
         F.when(some, F.col("gap_sum") / F.col("flights")).alias("avg_abs_deviation"))
 
 
+def start_arrival_delay_histogram(spark: SparkSession, landing: str, changes_out: str,
+                                  checkpoint: str, width: int = 15) -> StreamingQuery:
+    """Running flight counts per carrier and arrival-delay bin as flight files land.
+
+    No watermark: the state holds one row per carrier and bin, which grows
+    with the spread of delays, not with the number of flights.
+    """
+    records = split_records(landed_lines(spark, landing), 19)
+    return start_running_aggregate(delay_bin_counts(records, width), changes_out, checkpoint)
+
+
+def read_arrival_delay_histogram(spark: SparkSession, changes_out: str,
+                                 width: int = 15) -> DataFrame:
+    """The current histogram of a running job, with each bin's share of its carrier."""
+    return delay_bin_shares(read_current(spark, changes_out, ["carrier", "bin_start"]), width)
+
+
 def _start_counts(keyed: DataFrame, key: str, changes_out: str, checkpoint: str) -> StreamingQuery:
     counts = keyed.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
     return start_running_aggregate(counts, changes_out, checkpoint)
