@@ -70,9 +70,10 @@ def hub_connection_counts(typed: DataFrame) -> DataFrame:
 
     A flight departs from its origin unless cancelled and arrives at its
     destination unless cancelled or diverted; rows without a full date are
-    left out, and an airport-day appears only with at least one movement.  Each flight becomes two rows (one per airport) and the counts
-    combine map-side, so the busiest hub's days cost one row per task before
-    the shuffle.
+    left out, and an airport-day appears only with at least one movement.
+    Each flight becomes two rows (one per airport) and the counts combine
+    map-side, so the busiest hub's days cost one row per task before the
+    shuffle.
     """
     dated = typed.filter(F.col("year").isNotNull() & F.col("month").isNotNull()
                          & F.col("day").isNotNull() & ~F.col("cancelled"))
@@ -140,3 +141,26 @@ def delay_bin_shares(counts: DataFrame, width: int = 15) -> DataFrame:
         "carrier", "bin_start", (F.col("bin_start") + width).alias("bin_end"), "flights",
         (F.col("flights") / F.sum("flights").over(per_carrier) * 100.0).alias("pct_of_carrier"),
     )
+
+
+def airport_carrier_shares(typed: DataFrame) -> DataFrame:
+    """Per departure airport and carrier: departures, share, rank and the airport's concentration.
+
+    A departure is a flight that was not cancelled.  ``pct_of_airport`` is
+    the carrier's share of the airport's departures, ``rank_at_airport`` its
+    rank by departures (ties share a rank), and ``airport_hhi`` the
+    Herfindahl-Hirschman index of the airport: the sum of squared
+    percentage shares, 10000 for a single carrier.  Departures combine
+    map-side per (airport, carrier); the windows run over those rows only,
+    one per carrier serving the airport.
+    """
+    counts = typed.filter(~F.col("cancelled")).groupBy("origin", "carrier").agg(
+        F.count(F.lit(1)).alias("departures"))
+    airport = Window.partitionBy("origin")
+    share = F.col("departures") / F.sum("departures").over(airport) * 100.0
+    shared = counts.withColumn("pct_of_airport", share)
+    return shared.select(
+        "origin", "carrier", "departures", "pct_of_airport",
+        F.rank().over(airport.orderBy(F.col("departures").desc())).alias("rank_at_airport"),
+        F.sum(F.col("pct_of_airport") * F.col("pct_of_airport")).over(airport).alias("airport_hhi"),
+    )

@@ -68,6 +68,11 @@ def arrival_delay_histogram(spark: SparkSession, root: str, width: int = 15) ->
         inputs.records(spark, root, PROJECTION_FIELDS), width)
 
 
+def airport_carrier_shares(spark: SparkSession, root: str) -> DataFrame:
+    """Each carrier's share of departures per airport, its rank there and the airport's HHI."""
+    return flight_stats.airport_carrier_shares(inputs.typed(spark, root))
+
+
 def cancellation_code_counts(spark: SparkSession, root: str) -> DataFrame:
     """Cancelled flights per carrier and code."""
     return flight_stats.cancellation_code_counts(inputs.typed(spark, root))

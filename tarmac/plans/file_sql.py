@@ -144,6 +144,19 @@ SELECT carrier, bin_start, bin_start + 15 AS bin_end, flights,
        flights / sum(flights) OVER (PARTITION BY carrier) * 100.0 AS pct_of_carrier
 FROM b"""
 
+AIRPORT_CARRIER_SHARES_SQL = records_cte(24) + """, c AS (
+  SELECT origin, carrier, count(*) AS departures FROM tw WHERE NOT cancelled_b
+  GROUP BY origin, carrier
+), s AS (
+  SELECT *, departures / sum(departures) OVER (PARTITION BY origin) * 100.0 AS pct_of_airport
+  FROM c
+)
+SELECT origin, carrier, departures, pct_of_airport,
+       CAST(rank() OVER (PARTITION BY origin ORDER BY departures DESC) AS INTEGER)
+         AS rank_at_airport,
+       sum(pct_of_airport * pct_of_airport) OVER (PARTITION BY origin) AS airport_hhi
+FROM s"""
+
 CANCELLATION_CODE_COUNTS_SQL = records_cte(24) + """SELECT carrier, cancellation_code,
        count(*) AS flights
 FROM tw WHERE cancelled_b GROUP BY carrier, cancellation_code"""

@@ -103,6 +103,7 @@ def test_hot_keys_are_combined_before_the_shuffle(spark, tables):
                      ("words", plans["words"]), ("tokens", plans["tokens"]),
                      ("hub", flight_stats.hub_connection_counts(typed)),
                      ("landing", audit.landing_delay_punctuality(typed)),
+                     ("carrier_shares", flight_stats.airport_carrier_shares(typed)),
                      ("delay_bins", flight_stats.arrival_delay_histogram(
                          split_records(tables["flight_lines"], 19)))]:
         plan = _plan(df)
