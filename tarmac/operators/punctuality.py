@@ -105,6 +105,21 @@ def weekday_hour_punctuality(typed: DataFrame, late_at: int = 5) -> DataFrame:
     return punctuality_by(hourly, ["day_of_week", "hour"], late_at)
 
 
+def distance_band_punctuality(typed: DataFrame, width: int = 500, late_at: int = 5) -> DataFrame:
+    """Per band of ``width`` miles of flown distance: short, medium and long haul side by side.
+
+    ``band_start`` is the distance rounded down to a multiple of ``width``
+    and ``band_end`` the next multiple; a distance that is not an integer
+    gives the null band, a group of its own.
+    """
+    if width <= 0:
+        raise ValueError("width must be a positive number of miles")
+    miles = strict_int("distance")
+    start = (F.floor(miles / F.lit(width)) * width).cast("bigint")
+    banded = typed.withColumns({"band_start": start, "band_end": start + width})
+    return punctuality_by(banded, ["band_start", "band_end"], late_at)
+
+
 def scheduled_hour() -> Column:
     """The scheduled departure hour: hhmm divided by 100, rounded down; null unless hhmm >= 0."""
     minutes = strict_int("sched_dep_time")

@@ -117,6 +117,12 @@ def weekday_hour_punctuality(spark: SparkSession, root: str, late_at: int = 5) -
     return punctuality.weekday_hour_punctuality(inputs.typed(spark, root), late_at)
 
 
+def distance_band_punctuality(spark: SparkSession, root: str, width: int = 500,
+                              late_at: int = 5) -> DataFrame:
+    """Punctuality per band of flown distance."""
+    return punctuality.distance_band_punctuality(inputs.typed(spark, root), width, late_at)
+
+
 # Durations ----------------------------------------------------------------
 
 def carrier_durations(spark: SparkSession, root: str) -> DataFrame:

@@ -194,6 +194,12 @@ FROM (SELECT *, CAST(CASE WHEN {_int('sched_dep_time')} >= 0
 WHERE month_n BETWEEN 1 AND 12
 GROUP BY hour"""
 
+DISTANCE_BAND_PUNCTUALITY_SQL = records_cte(24) + f"""SELECT band_start, band_end, {_rates()}
+FROM (SELECT *, CAST(floor({_int('distance')} / 500.0) AS BIGINT) * 500 AS band_start,
+             CAST(floor({_int('distance')} / 500.0) AS BIGINT) * 500 + 500 AS band_end FROM tw)
+WHERE month_n BETWEEN 1 AND 12
+GROUP BY band_start, band_end"""
+
 WEEKDAY_HOUR_PUNCTUALITY_SQL = records_cte(24) + f"""SELECT day_of_week, hour, {_rates()}
 FROM (SELECT *, CAST(CASE WHEN {_int('sched_dep_time')} >= 0
                           THEN {_int('sched_dep_time')} // 100 END AS INTEGER) AS hour FROM tw)
