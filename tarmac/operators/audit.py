@@ -139,17 +139,38 @@ def landing_delay_punctuality(typed: DataFrame, edges: Sequence[float] = LANDING
     Flights are counted map-side per (year, month, bucket); the share window
     then runs over the aggregated rows only, a handful per month.
     """
+    counts = landing_delay_counts(typed, edges, late_at)
+    return landing_delay_rates(counts, edges)
+
+
+LANDING_DELAY_KEYS = ("year", "month", "bucket")
+
+
+def _checked_edges(edges: Sequence[float]) -> list[float]:
     edges = [float(e) for e in edges]
     if not edges or edges != sorted(set(edges)):
         raise ValueError("edges must be a non-empty ascending list of distinct values")
+    return edges
+
+
+def landing_delay_counts(typed: DataFrame, edges: Sequence[float] = LANDING_DELAY_EDGES,
+                         late_at: int = 5) -> DataFrame:
+    """Punctuality counts per (year, month, landing-delay bucket); also a streaming aggregate."""
+    edges = _checked_edges(edges)
     valid = typed.filter(F.col("year").isNotNull())
     delay = days_after_month(F.col("loaded_at"), F.col("year"), F.col("month"))
     bucket = F.lit(0)
     for e in edges:
         bucket = bucket + (delay > e).cast("int")
     flagged = with_punctuality_flags(valid.withColumn("bucket", bucket), late_at)
-    keys = ["year", "month", "bucket"]
-    rates = rates_from_counts(punctuality_counts(flagged, keys), keys)
+    return punctuality_counts(flagged, list(LANDING_DELAY_KEYS))
+
+
+def landing_delay_rates(counts: DataFrame, edges: Sequence[float] = LANDING_DELAY_EDGES) -> DataFrame:
+    """Rates, bucket bounds and each bucket's share of its month from :func:`landing_delay_counts`."""
+    edges = _checked_edges(edges)
+    keys = list(LANDING_DELAY_KEYS)
+    rates = rates_from_counts(counts, keys)
     after = F.lit(None).cast("double")
     within = F.lit(None).cast("double")
     for i, e in enumerate(edges):

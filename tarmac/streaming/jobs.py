@@ -10,7 +10,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tarmac.functions import strip_cr, trim_control
 from tarmac.operators import text
-from tarmac.operators.audit import flight_file_audit
+from tarmac.operators.audit import (
+    LANDING_DELAY_EDGES,
+    LANDING_DELAY_KEYS,
+    flight_file_audit,
+    landing_delay_counts,
+    landing_delay_rates,
+)
 from tarmac.operators.carriers import carrier_names, with_carrier_names
 from tarmac.operators.flight_stats import delay_bin_counts, delay_bin_shares
 from tarmac.operators.flights import (
@@ -240,6 +246,25 @@ def read_arrival_delay_histogram(spark: SparkSession, changes_out: str,
     return delay_bin_shares(read_current(spark, changes_out, ["carrier", "bin_start"]), width)
 
 
+def start_landing_delay_punctuality(spark: SparkSession, landing: str, changes_out: str,
+                                    checkpoint: str, late_at: int = 5) -> StreamingQuery:
+    """Running punctuality counts per calendar month and landing-delay bucket as files land.
+
+    No watermark: a file that lands late is exactly what the report is
+    about.  The state holds one row per month and bucket.
+    """
+    typed = typed_wide(split_records(landed_lines(spark, landing), 24,
+                                     ("src_file", "byte_offset", "loaded_at")))
+    counts = landing_delay_counts(typed, LANDING_DELAY_EDGES, late_at)
+    return start_running_aggregate(counts, changes_out, checkpoint)
+
+
+def read_landing_delay_punctuality(spark: SparkSession, changes_out: str) -> DataFrame:
+    """The current landing-delay punctuality report of a running job."""
+    current = read_current(spark, changes_out, list(LANDING_DELAY_KEYS))
+    return landing_delay_rates(current, LANDING_DELAY_EDGES)
+
+
 def _start_counts(keyed: DataFrame, key: str, changes_out: str, checkpoint: str) -> StreamingQuery:
     counts = keyed.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
     return start_running_aggregate(counts, changes_out, checkpoint)
