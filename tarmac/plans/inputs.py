@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tarmac.operators.flights import typed_wide
 from tarmac.sources.carrier_lines import carrier_directory
 from tarmac.sources.flight_lines import split_records
-from tarmac.sources.tables import read_line_table, spread_narrow_scan, table_path
+from tarmac.sources.tables import read_line_table, table_path
 
 FLIGHT_LINES = "flight_lines"
 CARRIER_LINES = "carrier_lines"
 TEXT_LINES = "text_lines"
+DAILY_FLIGHT_LINES = "daily_flight_lines"
 
 # Minimum field counts: the monthly report and the join need 24 positions,
 # the projections and duration reports 19.
@@ -20,13 +21,13 @@ PROJECTION_FIELDS = 19
 
 
 def lines(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """The line table ``name`` of a data folder, spread over all cores if it is narrow."""
-    return spread_narrow_scan(read_line_table(spark, table_path(root, name)))
+    """The line table ``name`` of a data folder."""
+    return read_line_table(spark, table_path(root, name))
 
 
 def lines_at(spark: SparkSession, path: str) -> DataFrame:
-    """A line table stored at ``path``, spread over all cores if it is narrow."""
-    return spread_narrow_scan(read_line_table(spark, path))
+    """A line table stored at ``path``."""
+    return read_line_table(spark, path)
 
 
 def flight_lines(spark: SparkSession, root: str) -> DataFrame:

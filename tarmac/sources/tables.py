@@ -36,21 +36,6 @@ def read_line_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(LINE_SCHEMA).parquet(path).select(*LINE_COLUMNS)
 
 
-def spread_narrow_scan(df: DataFrame, keys: tuple[str, ...] = ("src_file", "byte_offset")) -> DataFrame:
-    """Hash-partition a scan over every core when it arrives in fewer partitions than cores.
-
-    A large input already comes in many more partitions than the cluster
-    has cores and is returned unchanged, with no shuffle.  A small one (a
-    few files or Parquet row groups) would be parsed by a few tasks while
-    the other cores idle.  Hashing on the line key spreads it in a way that
-    does not depend on row order, so a re-run task sees the same rows.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, *keys)
-
-
 def read_text_files(spark: SparkSession, path: str) -> DataFrame:
     """Read delivered text files (a file, folder or glob) as a line table.
 

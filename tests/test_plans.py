@@ -8,9 +8,10 @@ import re
 import pytest
 
 from tarmac.operators import audit, carriers, durations, flight_stats, flights, punctuality, text
+from tarmac.plans import flight_jobs, text_jobs
 from tarmac.sources.carrier_lines import carrier_directory
 from tarmac.sources.flight_lines import split_records
-from tarmac.sources.tables import read_line_table, spread_narrow_scan
+from tarmac.sources.tables import read_line_table
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
 
@@ -66,13 +67,9 @@ def test_field_filters_never_repeat_the_split(tables):
         assert not any("split(" in line for line in filters), name
 
 
-def test_a_wide_scan_is_not_reshuffled(spark):
-    cores = spark.sparkContext.defaultParallelism
-    wide = spark.range(cores * 4).repartition(cores * 2).withColumnsRenamed(
-        {"id": "byte_offset"}).selectExpr("'f' AS src_file", "byte_offset")
-    assert spread_narrow_scan(wide) is wide
-    narrow = wide.coalesce(1)
-    assert spread_narrow_scan(narrow).rdd.getNumPartitions() == cores
+def test_map_only_jobs_do_not_shuffle(spark, sf0001):
+    for job in (flight_jobs.select_flights, flight_jobs.delayed_flights, flight_jobs.typed_flights, text_jobs.corpus_words):
+        assert "Exchange" not in _plan(job(spark, sf0001)), job.__name__
 
 
 def test_broadcast_only_within_measured_limits(spark):
