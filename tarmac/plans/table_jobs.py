@@ -34,9 +34,11 @@ def write_flight_table(spark: SparkSession, lines: DataFrame, root: str,
     Rows with a null year or month, or a month outside 1-12, keep their
     values and land in partitions of their own.  Each write is a new
     committed version, so writing the same input again reads back the same.
+    Adaptive execution gathers the rows of a month and splits large months
+    over several tasks.
     """
     typed = typed_flights(split_records(lines, min_fields))
-    ordered = typed.repartition("year", "month")
+    ordered = typed.hint("rebalance", F.col("year"), F.col("month"))
     current = snapshots.latest(spark, root)
     number = 1 if current is None else current[0] + 1
     return snapshots.write_version(
