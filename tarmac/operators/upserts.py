@@ -29,8 +29,8 @@ def undated_flights(typed: DataFrame) -> DataFrame:
     return typed.filter(F.col("year").isNull() | F.col("month").isNull() | F.col("day").isNull())
 
 
-def current_flights(typed: DataFrame) -> DataFrame:
-    """One row per scheduled flight: the latest delivery and the number of versions.
+def current_flights(typed: DataFrame, values: tuple[str, ...] = FLIGHT_VALUES) -> DataFrame:
+    """One row per scheduled flight: ``values`` of the latest delivery and the number of versions.
 
     ``typed`` needs ``loaded_at`` and ``flight_num``.  The latest record is the
     one with the greatest (loaded_at, src_file, byte_offset).  ``max_by`` is
@@ -38,10 +38,10 @@ def current_flights(typed: DataFrame) -> DataFrame:
     """
     order = F.struct("loaded_at", "src_file", "byte_offset")
     latest = _dated(typed).groupBy(*FLIGHT_KEY).agg(
-        F.max_by(F.struct(*FLIGHT_VALUES, "loaded_at"), order).alias("_v"),
+        F.max_by(F.struct(*values, "loaded_at"), order).alias("_v"),
         F.count(F.lit(1)).alias("versions"),
     )
-    return latest.select(*FLIGHT_KEY, *[F.col(f"_v.{c}").alias(c) for c in FLIGHT_VALUES],
+    return latest.select(*FLIGHT_KEY, *[F.col(f"_v.{c}").alias(c) for c in values],
                          F.col("_v.loaded_at").alias("loaded_at"), "versions")
 
 

@@ -1,0 +1,16 @@
+"""Jobs over the flight files that arrive day by day."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tarmac.operators import rotations
+from tarmac.plans import inputs
+from tarmac.sources.flight_lines import split_records
+
+
+def aircraft_rotation_delays(spark: SparkSession, root: str) -> DataFrame:
+    """Each leg of an aircraft's day with the arrival delay of the leg before."""
+    lines = inputs.lines(spark, root, inputs.DAILY_FLIGHT_LINES)
+    return rotations.aircraft_rotation_delays(
+        split_records(lines, inputs.REPORT_FIELDS, keep=("src_file", "byte_offset", "loaded_at")))
