@@ -2,9 +2,8 @@
 
 * distinct counts use HyperLogLog sketches merged across tasks and files;
 * quantiles use Spark's mergeable quantile summaries;
-* heavy hitters use Misra-Gries summaries built per partition from
-  vectorised counts, then merged, so each task ships a bounded number of
-  rows whatever the vocabulary size;
+* heavy hitters use Spark's frequent-items sketch, of a fixed size whatever
+  the vocabulary;
 * sampling hashes each row's key, so the sample does not depend on the
   partitioning and is the same when a task is re-run.
 """
@@ -12,16 +11,14 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.functions import flag, strict_int
+from tarmac.functions import flag, strict_int, strip_cr
 from tarmac.operators.flights import with_punctuality_flags
 from tarmac.operators.punctuality import punctuality_counts, rates_from_counts
-from tarmac.operators.text import word_occurrences
+from tarmac.operators.text import word_array, word_occurrences
 
 # HyperLogLog size: 2^16 buckets keep the relative standard error near 0.4%.
 HLL_LG_K = 16
@@ -35,12 +32,9 @@ def approx_distinct_words(lines: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
     Per-file sketches are built in one aggregation and unioned for the
     total, so the words are read once.  A file without words reports 0.
     """
-    sketches = word_occurrences(lines, "src_file").groupBy("src_file").agg(
-        F.hll_sketch_agg("word", lg_k).alias("_sketch"))
-    files = lines.select("src_file").distinct()
-    per_file = files.join(sketches, "src_file", "left").select(
-        "src_file",
-        F.coalesce(F.hll_sketch_estimate("_sketch"), F.lit(0)).cast("bigint").alias("distinct_words"))
+    sketches = lines.select("src_file", F.explode_outer(word_array(strip_cr(F.col("line")))).alias("word")).groupBy(
+        "src_file").agg(F.hll_sketch_agg("word", lg_k).alias("_sketch"))
+    per_file = sketches.select("src_file", F.hll_sketch_estimate("_sketch").cast("bigint").alias("distinct_words"))
     total = sketches.agg(
         F.coalesce(F.hll_sketch_estimate(F.hll_union_agg("_sketch")), F.lit(0))
         .cast("bigint").alias("distinct_words")
@@ -48,43 +42,17 @@ def approx_distinct_words(lines: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
     return per_file.unionByName(total)
 
 
-def heavy_hitter_summaries(words: DataFrame, capacity: int) -> DataFrame:
-    """Per partition, a Misra-Gries summary of ``word``: at most ``capacity`` rows ``word, c``.
-
-    Each counter undercounts its word by at most (partition size) /
-    (capacity + 1); summing the summaries of all partitions undercounts by
-    at most N / (capacity + 1).  The task function refers only to pandas,
-    so it travels to the Python workers by value.
-    """
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        def shrink(counts: pd.Series) -> pd.Series:
-            if len(counts) <= capacity:
-                return counts
-            cut = counts.nlargest(capacity + 1).iloc[-1]
-            counts = counts - cut
-            return counts[counts > 0]
-
-        acc = pd.Series(dtype="int64")
-        for batch in batches:
-            acc = acc.add(batch["word"].value_counts(), fill_value=0)
-            if len(acc) > 4 * capacity:
-                acc = shrink(acc)
-        acc = shrink(acc)
-        yield pd.DataFrame({"word": acc.index.astype(object), "c": acc.to_numpy(dtype="int64")})
-
-    return words.select("word").mapInPandas(summarize, "word string, c bigint")
-
-
 def approx_top_words(lines: DataFrame, k: int = 100, error: float = 0.0005) -> DataFrame:
-    """Up to k frequent words with estimates ``est_n`` that undercount by at most ``error * N``.
+    """Up to k frequent words with estimates ``est_n`` that miss by at most ``error * N``.
 
     Any word whose exact count exceeds the k-th largest exact count by more
-    than ``4 * error * N`` is returned.
+    than ``2 * error * N`` is returned.  Each task keeps a frequent-items
+    sketch of a fixed number of words.
     """
-    capacity = math.ceil(1 / error)
-    merged = heavy_hitter_summaries(word_occurrences(lines), capacity).groupBy("word").agg(
-        F.sum("c").cast("bigint").alias("est_n"))
-    return merged.orderBy(F.col("est_n").desc(), F.col("word")).limit(k)
+    # A sketch that tracks m words misses a count by at most 3.5 * N / m.
+    tracked = min(1_000_000, max(k, math.ceil(3.5 / error)))
+    top = word_occurrences(lines).agg(F.expr(f"approx_top_k(word, {k}, {tracked})").alias("top"))
+    return top.select(F.inline("top")).toDF("word", "est_n")
 
 
 def approx_arrival_delay_quantiles(records: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:

@@ -93,10 +93,10 @@ def late_flight_files(typed: DataFrame, late_days: float = 31) -> DataFrame:
     """
     valid = typed.filter(F.col("year").isNotNull() & F.col("month").between(1, 12))
     per_file = valid.groupBy("src_file").agg(
-        F.max(F.struct("year", "month")).alias("_ym"),
+        F.max(F.col("year").cast("bigint") * 12 + F.col("month") - 1).alias("_ym"),
         F.min("loaded_at").alias("loaded_at"),
     )
-    y, m = F.col("_ym.year"), F.col("_ym.month")
+    y, m = F.floor(F.col("_ym") / 12), F.pmod("_ym", F.lit(12)) + 1
     out = per_file.select(
         "src_file",
         F.format_string("%04d-%02d", y, m).alias("flight_month"),
@@ -109,8 +109,8 @@ def late_flight_files(typed: DataFrame, late_days: float = 31) -> DataFrame:
 def days_after_month(at: Column, year: Column, month: Column) -> Column:
     """Days from the end of (year, month) to ``at``; negative if ``at`` is inside or before it.
 
-    The end is the first instant of the following month in the session time
-    zone.  It is null unless that month falls in years 1 to 9999, so a
+    The end is the first instant of the following month in UTC.
+    It is null unless that month falls in years 1 to 9999, so a
     garbled year such as 300000 or 2147483647 gives a null delay instead of
     an overflow.
     """
@@ -119,7 +119,7 @@ def days_after_month(at: Column, year: Column, month: Column) -> Column:
     next_m = F.when(month == 12, F.lit(1)).otherwise(month + 1)
     month_end = F.when(
         next_y.between(1, 9999),
-        F.try_make_timestamp(next_y, next_m, F.lit(1), F.lit(0), F.lit(0), F.lit(0)))
+        F.try_make_timestamp(next_y, next_m, F.lit(1), F.lit(0), F.lit(0), F.lit(0), F.lit("UTC")))
     return (F.unix_micros(at) - F.unix_micros(month_end)) / 86_400_000_000.0
 
 

@@ -2,8 +2,9 @@
 
 The label is an arrival delay of 5 minutes or more, over flights that were
 neither cancelled nor diverted and whose arrival delay is a real integer.
-Rows are split into training and held-out sets by a hash of their key, so
-the split is stable across runs and partitionings.  Fitting is Spark ML's
+Rows are split into training and held-out sets by a hash of the flight they
+record, so repeated deliveries of a flight fall on one side and the split is
+stable across runs and partitionings.  Fitting is Spark ML's
 distributed logistic regression; only the category vocabularies (carriers,
 airports, day codes) reach the driver.
 """
@@ -28,14 +29,15 @@ def model_rows(records: DataFrame, late_at: int = 5, test_share: int = 5) -> Dat
     sched = strict_int("sched_dep_time")
     usable = delay.isNotNull() & ~flag("cancelled") & ~flag("diverted") & \
         strict_int("month").between(1, 12)
+    flight = F.xxhash64("year", "month", "day", "carrier", "flight_num", "origin")
     return records.filter(usable).select(
-        "src_file", "byte_offset", *CATEGORIES,
+        "src_file", "byte_offset", *CATEGORIES, flight.alias("flight"),
         strict_int("month").cast("double").alias("month"),
         F.coalesce(F.floor(sched / 100), F.lit(-1)).cast("double").alias("dep_hour"),
         int_or("sched_elapsed").cast("double").alias("sched_elapsed"),
         int_or("distance").cast("double").alias("distance"),
         (delay >= late_at).cast("double").alias("label"),
-        (F.pmod(F.xxhash64("src_file", "byte_offset"), F.lit(test_share)) == 0).alias("held_out"),
+        (F.pmod(flight, F.lit(test_share)) == 0).alias("held_out"),
     )
 
 
@@ -47,12 +49,13 @@ def _log_loss(scored: DataFrame) -> float:
 
 def late_arrival_model(records: DataFrame, late_at: int = 5,
                        regs: tuple[float, ...] = (0.01, 0.1, 1.0),
-                       iterations: int = 50) -> DataFrame:
+                       iterations: int = 50, max_rows: int = 5_000_000) -> DataFrame:
     """Fit on the training rows and score the held-out rows.
 
     The regularisation strength is chosen among ``regs`` by log-loss on a
     hashed validation slice of the training rows, then the model is refit
-    on all training rows.  Returns ``src_file, byte_offset, carrier,
+    on all training rows, of which a sample of about ``max_rows`` is used
+    when there are more.  Returns ``src_file, byte_offset, carrier,
     origin, dest, label, prob_late, predicted`` for every held-out flight.
     """
     rows = model_rows(records, late_at)
@@ -64,6 +67,8 @@ def late_arrival_model(records: DataFrame, late_at: int = 5,
     assembler = VectorAssembler(inputCols=[f"{c}_vec" for c in CATEGORIES] + list(NUMBERS),
                                 outputCol="features")
     train = rows.filter(~F.col("held_out"))
+    used = min(1.0, max_rows / max(1, train.count()))
+    train = train.filter(F.pmod(F.xxhash64(F.lit("sample"), "flight"), F.lit(1_000_000)) < used * 1_000_000)
     fitted = []
     staged = train
     for stage in indexers + [encoder]:
@@ -76,7 +81,7 @@ def late_arrival_model(records: DataFrame, late_at: int = 5,
         return LogisticRegression(featuresCol="features", labelCol="label", regParam=reg,
                                   maxIter=iterations, standardization=True)
 
-    slice_ = F.pmod(F.xxhash64(F.lit("validation"), "src_file", "byte_offset"), F.lit(5)) == 0
+    slice_ = F.pmod(F.xxhash64(F.lit("validation"), "flight"), F.lit(5)) == 0
     fit_rows, check_rows = staged.filter(~slice_), staged.filter(slice_)
     best = min(regs, key=lambda reg: _log_loss(classifier(reg).fit(fit_rows).transform(check_rows)))
     final = classifier(best).fit(staged)

@@ -96,16 +96,17 @@ _JOINED_LINE = r'^([^,]*),([^,]*),([^,]*),([^,]*),([^,]*),([^,]*),([^,]*),"(.*)"
 
 
 def read_carrier_join(spark: SparkSession, out: str) -> DataFrame:
-    """Read back the appended joined lines as typed columns ('NA' reads as null)."""
+    """Read back the appended joined lines as typed columns ('NA' in a date part reads as null)."""
     lines = spark.read.text(out)
 
     def part(i: int) -> F.Column:
-        value = F.regexp_extract(F.col("value"), _JOINED_LINE, i)
-        return F.when(value != "NA", value)
+        return F.regexp_extract(F.col("value"), _JOINED_LINE, i)
+
+    def number(i: int) -> F.Column:
+        return F.when(part(i) != "NA", part(i)).cast("int")
 
     return lines.select(
-        part(1).cast("int").alias("year"), part(2).cast("int").alias("month"),
-        part(3).cast("int").alias("day"), part(4).alias("origin"), part(5).alias("dest"),
+        number(1).alias("year"), number(2).alias("month"), number(3).alias("day"), part(4).alias("origin"), part(5).alias("dest"),
         part(6).alias("carrier"), part(7).cast("int").alias("status"),
         F.regexp_extract(F.col("value"), _JOINED_LINE, 8).alias("carrier_name"))
 

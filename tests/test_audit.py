@@ -152,3 +152,16 @@ def test_landing_delay_statements_agree_on_garbled_years(spark, tmp_path):
         cols, expected = oracle.duckdb_rows(root, getattr(file_sql, name.upper() + "_SQL"))
         assert cols == df.columns
         assert oracle.same(got, expected), oracle.diff(got, expected)
+
+
+def test_lateness_does_not_follow_the_session_time_zone(spark):
+    def days():
+        typed = spark.sql("SELECT 'f' AS src_file, timestamp_micros(1204243200000000) AS loaded_at, 2007 AS year, 12 AS month")
+        return audit.late_flight_files(typed, 0).first().lateness_days
+
+    in_utc = days()
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert days() == in_utc == 59.0
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")

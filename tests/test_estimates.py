@@ -207,3 +207,9 @@ def test_route_delay_quantiles_rank_bound(spark, sf001):
         assert r.n == len(values)
         assert _rank_ok(values, r.p50, 0.5)
         assert _rank_ok(values, r.p90, 0.9)
+
+
+def test_no_flight_is_on_both_sides_of_the_split(spark, sf001):
+    rows = model.model_rows(inputs.records(spark, sf001))
+    sides = rows.groupBy("flight").agg(F.count_distinct("held_out").alias("n"))
+    assert sides.where("n > 1").count() == 0 and rows.where("held_out").count() > 0
