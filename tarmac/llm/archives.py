@@ -17,9 +17,12 @@ _BASE32, _DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", "0123456789ABCDEFGHIJKLMN
 
 def payload_digest(payload: Column) -> Column:
     """The upper-case base32 SHA-1 of a binary column, four digits from every five hex digits."""
-    digest = F.sha1(payload)
-    groups = [F.lpad(F.conv(F.substring(digest, i, 5), 16, 32), 4, "0") for i in range(1, 41, 5)]
-    return F.translate(F.concat(*groups), _DIGITS, _BASE32)
+    def base32(digest: Column) -> Column:
+        groups = [F.lpad(F.conv(F.substring(digest, i, 5), 16, 32), 4, "0") for i in range(1, 41, 5)]
+        return F.translate(F.concat(*groups), _DIGITS, _BASE32)
+
+    # Bound to a name of its own, the SHA-1 is worked out once and not once per group of digits.
+    return F.transform(F.array(F.sha1(payload)), base32)[0]
 
 
 def _pieces(data: Column, size: int) -> Column:
