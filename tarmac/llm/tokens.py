@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
@@ -18,8 +19,9 @@ from tarmac.llm.storage import part_starts
 # Selector s > 0 packs COUNTS[s] ids of 60 // COUNTS[s] bits each; selector 0 stands for one id of more than 60 bits,
 # which follows behind the block's words.
 COUNTS = np.array([1, 60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1])
-_HEADER = 4
-BLOCK_IDS = 1 << 17
+_SELECTOR = {int(count): s for s, count in enumerate(COUNTS) if s}
+_HEADER, _RUN = 4, 1020
+BLOCK_WORDS = 1 << 16
 
 
 def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -27,18 +29,24 @@ def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     ids = ids.astype(np.uint64)
     size = len(ids)
     selectors = np.zeros(size, np.int8)
-    for selector in range(len(COUNTS) - 1, 0, -1):
-        # The distance to the next id that needs more bits tells how many fit from each position on.
-        count = COUNTS[selector]
-        wide = np.flatnonzero(ids >> np.uint64(60 // count))
-        ends = np.append(wide, size)
-        room = np.repeat(ends, np.diff(ends, prepend=-1))[:size] - np.arange(size)
-        selectors[room >= count] = selector
-    steps, at, starts = COUNTS[selectors].tolist(), 0, []
-    while at < size:
-        starts.append(at)
-        at += steps[at]
-    starts = np.array(starts, np.int64)
+    widths = np.frexp(ids.astype(float))[1].astype(np.uint8)
+    widest = widths  # of the next `count` ids from each position on
+    left = _RUN - np.arange(size) % _RUN
+    for count in range(1, min(COUNTS.max(), size) + 1):
+        if count in _SELECTOR:
+            fits = (widest <= 60 // count) & (left[:len(widest)] >= count)
+            if count > 1 and not fits.any():  # nor do more and narrower ones
+                break
+            selectors[:len(widest)][fits] = _SELECTOR[count]
+        widest = np.maximum(widest[:-1], widths[count:])
+    # Each word takes as many ids as fit.  No word spans two runs, so all runs are walked at once.
+    starts, at = np.zeros(size, bool), np.arange(0, size, _RUN)
+    ends = np.minimum(at + _RUN, size)
+    while len(at):
+        starts[at] = True
+        at = at + COUNTS[selectors[at]]
+        at, ends = at[at < ends], ends[at < ends]
+    starts = np.flatnonzero(starts)
     chosen = selectors[starts]
     words = chosen.astype(np.uint64) << np.uint64(60)
     for selector in np.unique(chosen[chosen > 0]):
@@ -64,12 +72,10 @@ def unpack(words: np.ndarray, long_ids: np.ndarray) -> np.ndarray:
     return ids
 
 
-def block(documents: list[np.ndarray]) -> bytes:
+def block(ids: np.ndarray, ends: np.ndarray) -> bytes:
     """One block: four counts, the end of each document's ids, packed words, then ids too long to pack."""
-    ids = np.concatenate(documents)
     words, long_ids = pack(ids)
-    header = np.array([len(documents), len(ids), len(words), len(long_ids)], "<u8")
-    ends = np.cumsum([len(d) for d in documents]).astype("<u8")
+    header = np.array([len(ends), len(ids), len(words), len(long_ids)])
     return b"".join(part.astype("<u8").tobytes() for part in (header, ends, words, long_ids))
 
 
@@ -82,62 +88,92 @@ def documents_of(data: bytes) -> list[np.ndarray]:
 
 
 class WordIds(dict):
-    """Ids of lower-case words as a tokenizer gives them, remembered up to a number of words.
+    """Words mapped to numbers, and the token ids behind each number.
 
     Fits tokenizers that ignore case and drop white space, so that a text's
-    ids are those of its words in turn.
+    ids are those of its words in turn.  Number 0 stands for the end of a text.
     """
 
-    def __init__(self, tokenizer: str, remembered: int = 1_000_000):
+    def __init__(self, tokenizer: str, end_id: int):
         super().__init__()
-        self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.remembered = remembered
-        letters = "abcdefghijklmnopqrstuvwxyzàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿß"
+        self.tokenizer, self.end_id = Tokenizer.from_str(tokenizer), end_id
+        self.model = self.tokenizer.model
+        self.forget()
+        letters = "abcdefghijklmnopqrstuvwxyzàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþß"
         self.letters = re.compile(f"[{letters}]+").fullmatch
+        self.small = {ord(c.upper()): c for c in letters if c.upper() != c and len(c.upper()) == 1}
         spell = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
         self.bytes = {ord(c): spell(c)[0][0] for c in letters}
 
-    def __missing__(self, word: bytes) -> tuple[int, ...]:
+    def forget(self) -> None:
+        """Start again with the end of a text alone."""
+        self.clear()
+        self[b""] = 0
+        self.ids, self.ends = array("I", [self.end_id]), array("q", [0, 1])
+
+    def __missing__(self, word: bytes) -> int:
         text = word.decode()
-        if self.letters(text):
-            # Letters alone pass normalisation and splitting unchanged.
-            ids = tuple(token.id for token in self.tokenizer.model.tokenize(text.translate(self.bytes)))
-        elif word[-1:] in (b".", b",") and word[-2:-1].isalnum():
-            ids = self[word[:-1]] + self[word[-1:]]
+        if not word.isascii():
+            text = text.translate(self.small)
+        # Letters alone pass normalisation and splitting unchanged.
+        if word.isalpha():
+            self.ids.extend([token.id for token in self.model.tokenize(text)])
+        elif self.letters(text):
+            self.ids.extend([token.id for token in self.model.tokenize(text.translate(self.bytes))])
+        elif word[-1:] in (b".", b",") and self.letters(text[:-1]):
+            for known in [self[word[:-1]], self[word[-1:]]]:
+                self.ids.extend(self.ids[self.ends[known]:self.ends[known + 1]])
         else:
-            ids = tuple(self.tokenizer.encode(text, add_special_tokens=False).ids)
-        if len(self) >= self.remembered:
-            self.clear()
-        self[word] = ids
-        return ids
+            self.ids.extend(self.tokenizer.encode(text, add_special_tokens=False).ids)
+        self[word] = number = len(self.ends) - 1
+        self.ends.append(len(self.ids))
+        return number
 
+    def expanded(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of many words in turn, and how many each has."""
+        ids, ends = np.frombuffer(self.ids, np.uint32), np.frombuffer(self.ends, np.int64)
+        starts, upto = ends[numbers], ends[numbers + 1]
+        sizes = upto - starts
+        return ids[np.repeat(upto - np.cumsum(sizes), sizes) + np.arange(sizes.sum())], sizes
 
-_word_ids: dict[int, WordIds] = {}
+
+# What a worker has looked up serves its later tasks, up to so many words.
+REMEMBERED = 1_000_000
+_words: dict[tuple[int, int], WordIds] = {}
 
 
 def _encoder(tokenizer: str, end_id: int):
+    def known() -> WordIds:
+        key = zlib.crc32(tokenizer.encode()), end_id
+        if key not in _words:
+            _words[key] = WordIds(tokenizer, end_id)
+        elif len(_words[key]) > REMEMBERED:
+            _words[key].forget()
+        return _words[key]
+
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key = zlib.crc32(tokenizer.encode())
-        if key not in _word_ids:  # later tasks of this worker go on with what it remembers
-            _word_ids[key] = WordIds(tokenizer)
-        ids_of = _word_ids[key].__getitem__
-        names, documents, size = [], [], 0
+        names, texts, size, before = [], [], 0, 0
 
         def flush() -> pa.RecordBatch:
+            words = known()
+            numbers = np.fromiter(map(words.__getitem__, chain.from_iterable(texts)), np.int64, size)
+            # Each text ends with an empty word, which stands for its end.
+            ids, sizes = words.expanded(numbers)
+            ends = np.cumsum(sizes)[np.cumsum([len(t) for t in texts]) - 1]
             return pa.RecordBatch.from_arrays(
-                [pa.array([names], pa.list_(pa.int64())), pa.array([size], pa.int64()), pa.array([block(documents)], pa.binary())],
-                ["documents", "ids", "block"])
+                [pa.array([names], pa.list_(pa.int64())), pa.array([before]), pa.array([len(ids)]),
+                 pa.array([block(ids, ends)], pa.binary())], ["documents", "before", "ids", "block"])
 
         for batch in batches:
             for name, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                words = (text.as_py() or b"").lower().split()
                 names.append(name)
-                documents.append(np.fromiter(chain(chain.from_iterable(map(ids_of, words)), (end_id,)), np.uint32))
-                size += len(documents[-1])
-                if size >= BLOCK_IDS:
-                    yield flush()
-                    names, documents, size = [], [], 0
-        if documents:
+                texts.append((text.as_py() or b"").lower().split())
+                texts[-1].append(b"")
+                size += len(texts[-1])
+                if size >= BLOCK_WORDS:
+                    yield (done := flush())
+                    names, texts, size, before = [], [], 0, before + done.column("ids")[0].as_py()
+        if names:
             yield flush()
     return encode
 
@@ -156,19 +192,16 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 1,
     rows = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("binary").alias("text"),
                        F.xxhash64(text_col).alias("hash"))
     (rows.repartitionByRange(*order).sortWithinPartitions(*order).select("id", "text")
-     .mapInArrow(_encoder(tokenizer, end_id), "documents array<bigint>, ids bigint, block binary")
-     .withColumns({"part": F.spark_partition_id(), "place": F.monotonically_increasing_id()})
-     .write.parquet(folder))
+     .mapInArrow(_encoder(tokenizer, end_id), "documents array<bigint>, before bigint, ids bigint, block binary")
+     .withColumn("part", F.spark_partition_id()).write.parquet(folder))
 
 
 def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """The blocks of a folder, each with ``start``, the number of ids in all blocks before it."""
     blocks = spark.read.parquet(folder)
-    earlier = Window.partitionBy("part").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
-    sizes = blocks.select("part", "place", "ids")
-    starts = sizes.withColumn("inside", F.coalesce(F.sum("ids").over(earlier), F.lit(0))).join(
-        F.broadcast(part_starts(sizes, F.col("ids"))), "part")
-    return blocks.join(starts.select("place", (F.col("before") + F.col("inside")).alias("start")), "place")
+    # One row per written partition, however many blocks it has.
+    parts = part_starts(blocks, F.col("ids")).select("part", F.col("before").alias("earlier"))
+    return blocks.join(F.broadcast(parts), "part").withColumn("start", F.col("earlier") + F.col("before")).drop("earlier", "before")
 
 
 def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

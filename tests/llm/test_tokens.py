@@ -24,7 +24,8 @@ def test_packed_ids_come_back():
         assert (tokens.unpack(words, long_ids) == ids.astype("u8")).all()
     assert len(tokens.pack(np.ones(600))[0]) == 10 and len(tokens.pack(np.full(40, 30_000))[0]) == 10
     documents = [c.astype("u8") for c in cases]
-    assert all((a == b).all() for a, b in zip(tokens.documents_of(tokens.block(documents)), documents, strict=True))
+    assert all((a == b).all() for a, b in zip(tokens.documents_of(
+        tokens.block(np.concatenate(documents), np.cumsum([len(d) for d in documents]))), documents, strict=True))
 
 
 def test_ids_are_those_of_whole_texts(spark, sf0001, monkeypatch):
