@@ -206,9 +206,13 @@ def worst_carriers_by_late_arrivals(spark: SparkSession, root: str, k: int = 10,
 # Jobs that write text -----------------------------------------------------
 
 def select_flights_job(spark: SparkSession, flight_path: str, out: str) -> None:
-    """Write the ten-column projection of a flight line table as comma-separated lines."""
+    """Write the ten-column projection of a flight line table as comma-separated lines.
+
+    Blank lines and those too short for the projection go to ``<out>_quarantine``.
+    """
     recs = fl.split_records(inputs.lines_at(spark, flight_path), PROJECTION_FIELDS)
     sinks.write_records(flights.select_flights(recs), out)
+    quarantine_job(spark, flight_path, f"{out.rstrip('/')}_quarantine", PROJECTION_FIELDS)
 
 
 def delayed_flights_job(spark: SparkSession, flight_path: str, out: str, min_delay: int = 0) -> None:
