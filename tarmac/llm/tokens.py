@@ -5,11 +5,12 @@ from __future__ import annotations
 import re
 import zlib
 from array import array
+from codecs import charmap_decode
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
@@ -21,7 +22,8 @@ from tarmac.llm.storage import part_starts
 COUNTS = np.array([1, 60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1])
 _SELECTOR = {int(count): s for s, count in enumerate(COUNTS) if s}
 _HEADER, _RUN = 4, 1020
-BLOCK_WORDS = 1 << 16
+# Words in a block, and bytes of text whose words are looked up together.
+BLOCK_WORDS, LOOKUP_BYTES = 1 << 16, 1 << 23
 
 
 def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -87,6 +89,12 @@ def documents_of(data: bytes) -> list[np.ndarray]:
     return np.split(unpack(body[:words], body[words:]), ends[:-1].astype(np.int64))
 
 
+def runs(sizes: np.ndarray, most: int) -> Iterator[slice]:
+    """Cut rows into runs whose sizes sum to about ``most``."""
+    starts = np.unique((np.cumsum(sizes) - sizes) // most, return_index=True)[1].tolist()
+    return map(slice, starts, [*starts[1:], len(sizes)])
+
+
 class WordIds(dict):
     """Words mapped to numbers, and the token ids behind each number.
 
@@ -100,35 +108,37 @@ class WordIds(dict):
         self.model = self.tokenizer.model
         self.forget()
         letters = "abcdefghijklmnopqrstuvwxyzàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþß"
-        self.letters = re.compile(f"[{letters}]+").fullmatch
-        self.small = {ord(c.upper()): c for c in letters if c.upper() != c and len(c.upper()) == 1}
+        self.letters = re.compile(rf"([{letters}]+)([!-/:-@\[-`{{-~]*)").fullmatch
         spell = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
-        self.bytes = {ord(c): spell(c)[0][0] for c in letters}
+        signs = {byte: sign for c in letters for byte, sign in zip(c.encode(), spell(c)[0][0], strict=True)}
+        self.signs = "".join(signs.get(byte, "\ufffe") for byte in range(256))
 
     def forget(self) -> None:
-        """Start again with the end of a text alone."""
+        """Start again with the end of a text and the empty word."""
         self.clear()
-        self[b""] = 0
-        self.ids, self.ends = array("I", [self.end_id]), array("q", [0, 1])
-
-    def __missing__(self, word: bytes) -> int:
-        text = word.decode()
-        if not word.isascii():
-            text = text.translate(self.small)
-        # Letters alone pass normalisation and splitting unchanged.
-        if word.isalpha():
-            self.ids.extend([token.id for token in self.model.tokenize(text)])
-        elif self.letters(text):
-            self.ids.extend([token.id for token in self.model.tokenize(text.translate(self.bytes))])
-        elif word[-1:] in (b".", b",") and self.letters(text[:-1]):
-            for known in [self[word[:-1]], self[word[-1:]]]:
+        self[""] = 1
+        self.ids, self.ends = array("I", [self.end_id]), array("q", [0, 1, 1])
+
+    def __missing__(self, word: str) -> int:
+        match = self.letters(word if word.isascii() else word.lower())
+        if not match:
+            self.ids.extend(self.tokenizer.encode(word, add_special_tokens=False).ids)
+        elif match[2]:  # punctuation behind letters is split off as a whole
+            for known in [self[match[1]], self[match[2]]]:
                 self.ids.extend(self.ids[self.ends[known]:self.ends[known + 1]])
-        else:
-            self.ids.extend(self.tokenizer.encode(text, add_special_tokens=False).ids)
+        else:  # letters alone are not split; the model spells them byte by byte
+            text = match[1] if word.isascii() else charmap_decode(match[1].encode(), "strict", self.signs)[0]
+            self.ids.extend([token.id for token in self.model.tokenize(text)])
         self[word] = number = len(self.ends) - 1
         self.ends.append(len(self.ids))
         return number
 
+    def numbers(self, words: pa.Array) -> np.ndarray:
+        """The number of each word; every distinct one is looked up once."""
+        encoded = words.dictionary_encode()
+        distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
+        return np.fromiter(map(self.__getitem__, distinct), np.int64, len(distinct))[encoded.indices.to_numpy()]
+
     def expanded(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of many words in turn, and how many each has."""
         ids, ends = np.frombuffer(self.ids, np.uint32), np.frombuffer(self.ends, np.int64)
@@ -152,29 +162,24 @@ def _encoder(tokenizer: str, end_id: int):
         return _words[key]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names, texts, size, before = [], [], 0, 0
-
-        def flush() -> pa.RecordBatch:
-            words = known()
-            numbers = np.fromiter(map(words.__getitem__, chain.from_iterable(texts)), np.int64, size)
-            # Each text ends with an empty word, which stands for its end.
-            ids, sizes = words.expanded(numbers)
-            ends = np.cumsum(sizes)[np.cumsum([len(t) for t in texts]) - 1]
-            return pa.RecordBatch.from_arrays(
-                [pa.array([names], pa.list_(pa.int64())), pa.array([before]), pa.array([len(ids)]),
-                 pa.array([block(ids, ends)], pa.binary())], ["documents", "before", "ids", "block"])
-
+        before = 0
         for batch in batches:
-            for name, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                names.append(name)
-                texts.append((text.as_py() or b"").lower().split())
-                texts[-1].append(b"")
-                size += len(texts[-1])
-                if size >= BLOCK_WORDS:
-                    yield (done := flush())
-                    names, texts, size, before = [], [], 0, before + done.column("ids")[0].as_py()
-        if names:
-            yield flush()
+            texts = pc.ascii_lower(pc.fill_null(batch.column(1), ""))
+            for rows in runs(pc.binary_length(texts).to_numpy(), LOOKUP_BYTES):
+                words, split = known(), pc.ascii_split_whitespace(texts[rows])
+                sizes = pc.list_value_length(split).to_numpy()
+                numbers = np.insert(words.numbers(split.flatten()), np.cumsum(sizes), 0)
+                sizes = sizes + 1
+                ends = np.cumsum(sizes)
+                for part in runs(sizes, BLOCK_WORDS):
+                    start = ends[part.start] - sizes[part.start]
+                    ids, lengths = words.expanded(numbers[start:ends[part.stop - 1]])
+                    names = batch.column(0)[rows][part].to_pylist()
+                    data = block(ids, np.cumsum(lengths)[ends[part] - start - 1])
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([names], pa.list_(pa.int64())), pa.array([before]), pa.array([len(ids)]),
+                         pa.array([data], pa.binary())], ["documents", "before", "ids", "block"])
+                    before += len(ids)
     return encode
 
 
@@ -189,7 +194,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 1,
     whole or not at all.
     """
     order = ["id", "hash"]
-    rows = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("binary").alias("text"),
+    rows = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"),
                        F.xxhash64(text_col).alias("hash"))
     (rows.repartitionByRange(*order).sortWithinPartitions(*order).select("id", "text")
      .mapInArrow(_encoder(tokenizer, end_id), "documents array<bigint>, before bigint, ids bigint, block binary")
