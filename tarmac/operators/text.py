@@ -153,35 +153,37 @@ def corpus_file_stats(lines: DataFrame) -> DataFrame:
 def text_count_totals(lines: DataFrame) -> DataFrame:
     """One row of corpus totals, checking that the three word totals agree.
 
-    The job fails at run time when the word count, the sum of the length
-    counts and the sum of the initial counts differ.
+    Each line gives its keys of every kind at once: the trimmed line, its
+    words, their lengths and initials, and its tokens.  All are counted in one
+    aggregation, so the corpus is read once.  The job fails at run time when the
+    word count, the sum of the length counts and the sum of the initial counts
+    differ.
     """
-    text = _line()
-    base = lines.select(
-        _blank().alias("_blank"),
-        F.size(word_array(text)).alias("_words"),
-        F.size(token_array(text)).alias("_tokens"),
-    ).agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count_if(F.col("_blank")).alias("blank_lines"),
-        F.coalesce(F.sum("_words"), F.lit(0)).cast("bigint").alias("words"),
-        F.coalesce(F.sum("_tokens"), F.lit(0)).cast("bigint").alias("tokens"),
-    )
-
-    def total(df: DataFrame) -> Column:
-        return df.select(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint")).scalar()
-
-    def rows(df: DataFrame) -> Column:
-        return df.select(F.count(F.lit(1))).scalar()
-
-    out = base.select(
-        "lines", "blank_lines", "words",
-        total(word_length_counts(lines)).alias("words_by_length"),
-        total(initial_counts(lines)).alias("words_by_initial"),
-        "tokens",
-        rows(line_counts(lines)).alias("distinct_lines"),
-        rows(word_counts(lines)).alias("distinct_words"),
-        rows(token_counts(lines)).alias("distinct_tokens"),
+    def keys(kind: str, values: Column) -> Column:
+        return F.transform(values, lambda v: F.struct(F.lit(kind).alias("kind"), v.alias("key")))
+
+    parts = lines.select(trim_control(F.col("line")).alias("line"), word_array(_line()).alias("words"),
+                         token_array(_line()).alias("tokens"))
+    counts = parts.select(F.inline(F.concat(
+        keys("line", F.array("line")), keys("word", F.col("words")), keys("token", F.col("tokens")),
+        keys("length", F.transform("words", lambda w: F.length(w).cast("string"))),
+        keys("initial", F.transform("words", lambda w: F.substring(w, 1, 1))),
+    ))).groupBy("kind", "key").agg(F.count(F.lit(1)).alias("n"))
+
+    def total(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("n"))), F.lit(0)).cast("bigint")
+
+    kind = F.col("kind")
+    out = counts.agg(
+        total(kind == "line").alias("lines"),
+        total((kind == "line") & (F.col("key") == "")).alias("blank_lines"),
+        total(kind == "word").alias("words"),
+        total(kind == "length").alias("words_by_length"),
+        total(kind == "initial").alias("words_by_initial"),
+        total(kind == "token").alias("tokens"),
+        F.count_if(kind == "line").alias("distinct_lines"),
+        F.count_if(kind == "word").alias("distinct_words"),
+        F.count_if(kind == "token").alias("distinct_tokens"),
     )
     agree = (F.col("words") == F.col("words_by_length")) & (F.col("words") == F.col("words_by_initial"))
     checked = F.when(agree, F.col("words")).otherwise(

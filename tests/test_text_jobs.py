@@ -123,6 +123,9 @@ def test_totals_agree(spark, sf001, corpus):
     assert row.lines == len(corpus)
     assert row.words == row.words_by_length == row.words_by_initial == words
     assert row.blank_lines == sum(1 for r in corpus if not r["line"].strip(CONTROL))
+    for distinct, job in [(row.distinct_lines, text_jobs.line_counts), (row.distinct_words, text_jobs.word_counts),
+                          (row.distinct_tokens, text_jobs.token_counts)]:
+        assert distinct == job(spark, sf001).count()
 
 
 def test_corpus_file_stats(spark, sf001, corpus):
