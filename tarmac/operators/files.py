@@ -3,9 +3,10 @@
 A delivered file may be sent again under another name, possibly with other
 line endings.  Two files are copies when they have the same number of
 lines and the same text (trailing CR removed) at every position.  Files
-are compared through order-sensitive fingerprints computed per file in one
-aggregation, then every candidate pair is verified line by line, so the
-answer is exact and no file is ever gathered into one task.
+are first told apart by prints that ignore the order of lines, which combine
+map-side.  Only files that share one are numbered, compared by order-sensitive
+fingerprints and verified line by line, so the answer is exact and no file is
+ever gathered into one task.
 """
 
 from __future__ import annotations
@@ -56,6 +57,19 @@ def file_fingerprints(numbered: DataFrame) -> DataFrame:
     )
 
 
+def files_of_equal_lines(lines: DataFrame) -> DataFrame:
+    """The ``src_file`` of every file that may hold the same lines as another, in whatever order."""
+    text = strip_cr(F.col("line"))
+    prints = lines.groupBy("src_file").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.bit_xor(F.xxhash64(text)).alias("_x"),
+        F.sum(F.hash(text).cast("bigint")).alias("_s"),
+    )
+    key = ["_n", "_x", "_s"]
+    shared = prints.groupBy(*key).agg(F.count(F.lit(1)).alias("_files")).filter("_files > 1")
+    return prints.join(shared, key, "left_semi").select("src_file")
+
+
 def file_copies(lines: DataFrame, verify: bool = True) -> DataFrame:
     """Files whose content repeats an earlier-loaded file.
 
@@ -63,7 +77,8 @@ def file_copies(lines: DataFrame, verify: bool = True) -> DataFrame:
     ``src_file``.  Columns: ``src_file, loaded_at, original_file,
     original_loaded_at, lines``.
     """
-    numbered = line_ordinals(lines.select("src_file", "byte_offset", "loaded_at", "line"))
+    lines = lines.select("src_file", "byte_offset", "loaded_at", "line")
+    numbered = line_ordinals(lines.join(files_of_equal_lines(lines), "src_file", "left_semi"))
     prints = file_fingerprints(numbered)
     key = ["lines", "_x", "_s", "_p"]
     first = prints.groupBy(*key).agg(F.min(F.struct("loaded_at", "src_file")).alias("_orig"))
