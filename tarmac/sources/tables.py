@@ -7,7 +7,7 @@ and ordering by ``byte_offset`` within a file gives file order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -41,8 +41,8 @@ def read_text_files(spark: SparkSession, path: str) -> DataFrame:
 
     Blank lines are kept and a trailing carriage return stays on its line.
     ``loaded_at`` is the file's modification time.  The text source does not
-    report line positions, so ``byte_offset`` is null: jobs that order lines
-    within a file need a line table written at ingest.
+    report line positions, so ``byte_offset`` is null; :func:`write_line_table`
+    works them out for jobs that order lines within a file.
     """
     df = spark.read.option("lineSep", "\n").text(path)
     return df.select(
@@ -53,6 +53,35 @@ def read_text_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def with_offsets(text: DataFrame) -> DataFrame:
+    """The lines of Spark's text source as a line table with the byte offset of each.
+
+    A large file is read in blocks.  Offsets add up within each block, in the
+    order of reading, and start from the bytes of the file's earlier blocks.
+    A byte order mark at the start of a file is not counted.
+    """
+    rows = text.select(
+        F.col("_metadata.file_path").alias("src_file"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_at"),
+        F.col("_metadata.file_modification_time").alias("loaded_at"),
+        F.col("value").alias("line"),
+        (F.octet_length("value") + 1).cast("bigint").alias("_bytes"),
+    )
+    earlier_blocks = Window.partitionBy("src_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = rows.groupBy("src_file", "_block").agg(F.sum("_bytes").alias("_bytes")).select(
+        "src_file", "_block", F.coalesce(F.sum("_bytes").over(earlier_blocks), F.lit(0)).alias("_start"))
+    earlier_lines = Window.partitionBy("src_file", "_block").orderBy("_at").rowsBetween(Window.unboundedPreceding, -1)
+    within = F.coalesce(F.sum("_bytes").over(earlier_lines), F.lit(0))
+    return (rows.withColumn("_within", within).join(starts, ["src_file", "_block"])
+            .withColumn("byte_offset", F.col("_start") + F.col("_within")).select(*LINE_COLUMNS))
+
+
+def write_line_table(spark: SparkSession, files: str, out: str) -> None:
+    """Write delivered text files (a file, folder or glob) as a line table, which every job reads."""
+    with_offsets(spark.read.option("lineSep", "\n").text(files)).write.mode("errorifexists").parquet(out)
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """One row per line of a text file, folder or glob, blank lines kept (see :func:`read_text_files`)."""
     return read_text_files(spark, path)

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import pytest
 
+from tarmac.plans import flight_jobs
 from tarmac.sources.carrier_lines import read_carriers
 from tarmac.sources.flight_lines import MalformedLinesError, read_flights
-from tarmac.sources.tables import read_lines
+from tarmac.sources.tables import read_line_table, read_lines, write_line_table
 
 # Made-up flight records and directory rows for the test.
 REC = "2005,{m},4,5,900,900,1100,1100,AA,77,N1,120,120,100,{d},0,JFK,BOS,500,5,5,0,,0"
@@ -44,3 +45,40 @@ def test_read_carriers_with_or_without_header(spark, tmp_path):
     for header in (False, True):
         got = sorted((r.code, r.name) for r in read_carriers(spark, str(tmp_path), header).collect())
         assert got == [("AA", "Alpha, Inc."), ("BB", "Beta")]
+
+
+def test_line_tables_from_files_read_in_blocks(spark, tmp_path):
+    texts = {"a.txt": ["é" * (i % 40) + ("" if i % 7 else "\r") for i in range(400)], "b.txt": ["", "last"]}
+    (tmp_path / "in").mkdir()
+    expected = set()
+    for name, lines in texts.items():
+        _write(tmp_path / "in", name, lines)
+        at = 0
+        for line in lines:
+            expected.add((name, at, line))
+            at += len(line.encode()) + 1
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        assert spark.read.text(str(tmp_path / "in")).rdd.getNumPartitions() > 5
+        write_line_table(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    rows = read_line_table(spark, str(tmp_path / "out")).collect()
+    assert len(rows) == 402
+    assert {(r.src_file.rpartition("/")[2], r.byte_offset, r.line) for r in rows} == expected
+
+
+def test_jobs_run_from_delivered_text(spark, tmp_path):
+    _write(tmp_path, "flights.csv", ["Year,Month", REC.format(m=1, d=7), REC.format(m=1, d=-3)], ending="\r\n")
+    _write(tmp_path, "carriers.csv", ['"Code","Description"', '"AA","Alpha, Inc."'])
+    flights, directory = str(tmp_path / "flights"), str(tmp_path / "carriers")
+    write_line_table(spark, str(tmp_path / "flights.csv"), flights)
+    write_line_table(spark, str(tmp_path / "carriers.csv"), directory)
+    flight_jobs.select_flights_job(spark, flights, str(tmp_path / "selected"))
+    flight_jobs.carrier_join_job(spark, flights, directory, str(tmp_path / "joined"))
+    flight_jobs.monthly_report_job(spark, flights, str(tmp_path / "report"))
+    assert spark.read.text(str(tmp_path / "selected")).count() == 2
+    joined = [r.value for r in spark.read.text(str(tmp_path / "joined")).collect()]
+    assert len(joined) == 2 and all('"Alpha, Inc."' in line for line in joined)
+    assert spark.read.option("recursiveFileLookup", "true").text(str(tmp_path / "report")).count() == 1
