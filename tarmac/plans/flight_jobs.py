@@ -185,11 +185,6 @@ def carrier_name_history(spark: SparkSession, root: str) -> DataFrame:
     return carriers.carrier_name_history(inputs.directory(spark, root))
 
 
-def carrier_directory_merge(spark: SparkSession, root: str) -> DataFrame:
-    """The directory after applying its files in landing order."""
-    return carriers.carrier_directory_merge(inputs.directory(spark, root))
-
-
 def delayed_flights_by_carrier(spark: SparkSession, root: str, min_delay: int = 0) -> DataFrame:
     """Flights and delayed flights per carrier, with its name."""
     return carriers.delayed_flights_by_carrier(inputs.typed(spark, root),

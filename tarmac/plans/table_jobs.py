@@ -101,10 +101,19 @@ UPSERT_COLUMNS = ("year", "month", "day", "carrier", "flight_num", "origin", "de
                   "cancelled", "diverted", "versions")
 
 
-def flight_table_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """One current row per scheduled flight over all flight files, with its version count."""
-    current = upserts.current_flights(_typed_with_load(inputs.flight_lines(spark, root)))
-    return current.select(*UPSERT_COLUMNS)
+def flight_table_upsert(spark: SparkSession, root: str, table_root: str | None = None,
+                        batches: int = 2) -> DataFrame:
+    """Merge the flight files of ``root`` into a keyed table in landing order, then read it.
+
+    One current row per scheduled flight, with its version count.  Records
+    with a null date part are in the table's quarantine.  Without
+    ``table_root`` the table goes to a new folder under the session's
+    checkpoint root.
+    """
+    table_root = table_root or work_folder(spark, "keyed-flights")
+    for batch in landing_batches(inputs.flight_lines(spark, root), batches):
+        apply_flight_batch(spark, batch, table_root)
+    return read_keyed_flights(spark, table_root).select(*UPSERT_COLUMNS)
 
 
 def partitioned_flight_table(spark: SparkSession, root: str,
@@ -191,6 +200,14 @@ def apply_carrier_file(spark: SparkSession, lines: DataFrame, root: str) -> str:
     return snapshots.write_version(spark, root, number, {"carriers": merged})
 
 
+def carrier_directory_merge(spark: SparkSession, root: str, table_root: str | None = None) -> DataFrame:
+    """Upsert the carrier files of ``root`` into a carrier table in landing order, then read it."""
+    table_root = table_root or work_folder(spark, "carriers")
+    for batch in landing_batches(inputs.carrier_lines(spark, root), 2):
+        apply_carrier_file(spark, batch, table_root)
+    return read_carrier_table(spark, table_root)
+
+
 def read_carrier_table(spark: SparkSession, root: str) -> DataFrame:
     """The latest committed carrier table."""
     current = snapshots.latest(spark, root)

@@ -31,11 +31,12 @@ def test_partitioned_table_round_trip_and_rewrite(spark, sf0001, scratch):
 
 def test_keyed_flights_do_not_depend_on_batches(spark, sf0001, scratch):
     lines = inputs.flight_lines(spark, sf0001)
-    whole = _rows(table_jobs.flight_table_upsert(spark, sf0001))
+    cols = list(table_jobs.UPSERT_COLUMNS)
+    whole = _rows(upserts.current_flights(table_jobs._typed_with_load(lines)).select(*cols))
+    assert _rows(table_jobs.flight_table_upsert(spark, sf0001)) == whole
     root = f"{scratch}/keyed"
     for batch in table_jobs.landing_batches(lines, 3):
         table_jobs.apply_flight_batch(spark, batch, root)
-    cols = list(table_jobs.UPSERT_COLUMNS)
     assert _rows(table_jobs.read_keyed_flights(spark, root).select(*cols)) == whole
     again = table_jobs.landing_batches(lines, 3)[1]
     table_jobs.apply_flight_batch(spark, again, root)
@@ -75,7 +76,8 @@ def test_carrier_table_upsert_is_restart_safe(spark, sf0001, scratch):
     root = f"{scratch}/carriers"
     for name in files:
         table_jobs.apply_carrier_file(spark, lines.filter(F.col("src_file") == name), root)
-    expected = _rows(flight_jobs.carrier_directory_merge(spark, sf0001))
+    expected = _rows(carriers.carrier_directory_merge(carrier_directory(lines)))
+    assert _rows(table_jobs.carrier_directory_merge(spark, sf0001)) == expected
     assert _rows(table_jobs.read_carrier_table(spark, root)) == expected
     table_jobs.apply_carrier_file(spark, lines.filter(F.col("src_file") == files[0]), root)
     table_jobs.apply_carrier_file(spark, lines.filter(F.col("src_file") == files[-1]), root)
