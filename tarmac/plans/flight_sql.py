@@ -55,7 +55,7 @@ tw AS (
 """
 
 
-def _names_cte() -> str:
+def names_cte() -> str:
     return r""",
 cl AS (SELECT *, regexp_replace(line, '\r$', '') AS t FROM carrier_lines),
 cp AS (
@@ -235,45 +235,38 @@ CARRIER_DURATIONS_REPORT_SQL = (
     + _mean_text("avg_elapsed") + " || ',' || " + _mean_text("avg_abs_deviation")
     + " AS line FROM (" + CARRIER_DURATIONS_SQL + ")")
 
-CARRIER_DIRECTORY_SQL = "WITH x AS (SELECT 1)" + _names_cte() + (
+CARRIER_DIRECTORY_SQL = "WITH x AS (SELECT 1)" + names_cte() + (
     "SELECT src_file, byte_offset, code, name FROM dir")
 
-FLIGHTS_WITH_CARRIER_NAMES_SQL = records_cte(24).rstrip() + _names_cte() + f"""SELECT year_n AS year,
+FLIGHTS_WITH_CARRIER_NAMES_SQL = records_cte(24).rstrip() + names_cte() + f"""SELECT year_n AS year,
        month_n AS month, day_n AS day, origin, dest, carrier, {_STATUS} AS status,
        COALESCE(names.name, 'inconnue') AS carrier_name
 FROM tw LEFT JOIN names ON tw.carrier = names.code"""
 
-CARRIER_STATUS_COUNTS_SQL = records_cte(24).rstrip() + _names_cte() + f"""SELECT carrier,
+CARRIER_STATUS_COUNTS_SQL = records_cte(24).rstrip() + names_cte() + f"""SELECT carrier,
        COALESCE(any_value(names.name), 'inconnue') AS carrier_name, count(*) AS flights,
        count_if({_STATUS} = 0) AS normal, count_if({_STATUS} = 1) AS cancelled,
        count_if({_STATUS} = 2) AS diverted
 FROM tw LEFT JOIN names ON tw.carrier = names.code
 GROUP BY carrier"""
 
-CARRIER_MONTHLY_PUNCTUALITY_SQL = records_cte(24).rstrip() + _names_cte() + f"""SELECT carrier,
+CARRIER_MONTHLY_PUNCTUALITY_SQL = records_cte(24).rstrip() + names_cte() + f"""SELECT carrier,
        month_n AS month, COALESCE(any_value(names.name), 'inconnue') AS carrier_name, {_rates()}
 FROM tw LEFT JOIN names ON tw.carrier = names.code
 WHERE month_n BETWEEN 1 AND 12
 GROUP BY carrier, month_n"""
 
-UNKNOWN_CARRIER_FLIGHTS_SQL = records_cte(24).rstrip() + _names_cte() + """SELECT carrier,
+UNKNOWN_CARRIER_FLIGHTS_SQL = records_cte(24).rstrip() + names_cte() + """SELECT carrier,
        count(*) AS flights, min(year_n) AS first_year, max(year_n) AS last_year
 FROM tw WHERE carrier NOT IN (SELECT code FROM names)
 GROUP BY carrier"""
 
-CARRIER_NAME_CONFLICTS_SQL = "WITH x AS (SELECT 1)" + _names_cte() + """SELECT code,
+CARRIER_NAME_CONFLICTS_SQL = "WITH x AS (SELECT 1)" + names_cte() + """SELECT code,
        count(DISTINCT name) AS names, max(name) AS chosen_name,
        list_sort(list(DISTINCT name)) AS all_names
 FROM dir GROUP BY code HAVING count(DISTINCT name) >= 2"""
 
-CARRIER_DIRECTORY_MERGE_SQL = "WITH x AS (SELECT 1)" + _names_cte() + """,
-per_file AS (SELECT code, src_file, loaded_at, max(name) AS name FROM dir
-             GROUP BY code, src_file, loaded_at),
-ranked AS (SELECT *, row_number() OVER (PARTITION BY code ORDER BY loaded_at DESC,
-                                        src_file DESC) AS rn FROM per_file)
-SELECT code, name, src_file AS source_file, loaded_at FROM ranked WHERE rn = 1"""
-
-CARRIER_NAME_HISTORY_SQL = "WITH x AS (SELECT 1)" + _names_cte() + """,
+CARRIER_NAME_HISTORY_SQL = "WITH x AS (SELECT 1)" + names_cte() + """,
 per_file AS (SELECT code, src_file, min(loaded_at) AS loaded_at, max(name) AS name FROM dir
              GROUP BY code, src_file),
 hist AS (SELECT *, lag(name) OVER (PARTITION BY code ORDER BY loaded_at, src_file) AS previous_name
@@ -282,14 +275,14 @@ SELECT code, src_file, loaded_at, name, previous_name,
        COALESCE(previous_name <> name, false) AS renamed
 FROM hist"""
 
-DELAYED_FLIGHTS_BY_CARRIER_SQL = records_cte(24).rstrip() + _names_cte() + """SELECT carrier,
+DELAYED_FLIGHTS_BY_CARRIER_SQL = records_cte(24).rstrip() + names_cte() + """SELECT carrier,
        COALESCE(any_value(names.name), 'inconnue') AS carrier_name, count(*) AS flights,
        count_if(arr_delay_n > 0) AS delayed,
        count_if(arr_delay_n > 0) / count(*) * 100.0 AS pct_delayed
 FROM tw LEFT JOIN names ON tw.carrier = names.code
 GROUP BY carrier"""
 
-WORST_CARRIERS_BY_LATE_ARRIVALS_SQL = records_cte(24).rstrip() + _names_cte() + """,
+WORST_CARRIERS_BY_LATE_ARRIVALS_SQL = records_cte(24).rstrip() + names_cte() + """,
 per AS (SELECT carrier, count(*) AS flights, count_if(arr_delay_n >= 5) / count(*) * 100.0
                AS pct_arr_late
         FROM tw WHERE month_n BETWEEN 1 AND 12 GROUP BY carrier),

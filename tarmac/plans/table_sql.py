@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from tarmac.plans import flight_sql
-from tarmac.plans.flight_sql import records_cte
+from tarmac.plans.flight_sql import names_cte, records_cte
 
 PARTITIONED_FLIGHT_TABLE_SQL = flight_sql.TYPED_FLIGHTS_SQL
 
@@ -21,3 +21,10 @@ SELECT year_n AS year, month_n AS month, day_n AS day, carrier, flight_num, orig
        elapsed_n AS elapsed, sched_elapsed_n AS sched_elapsed, cancelled_b AS cancelled,
        diverted_b AS diverted, versions
 FROM r WHERE rn = 1"""
+
+CARRIER_DIRECTORY_MERGE_SQL = "WITH x AS (SELECT 1)" + names_cte() + """,
+per_file AS (SELECT code, src_file, loaded_at, max(name) AS name FROM dir
+             GROUP BY code, src_file, loaded_at),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY code ORDER BY loaded_at DESC,
+                                        src_file DESC) AS rn FROM per_file)
+SELECT code, name, src_file AS source_file, loaded_at FROM ranked WHERE rn = 1"""
