@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tarmac.operators import text
 from tarmac.plans import inputs
+from tarmac.session import work_folder
 from tarmac.sources import sinks
 
 
@@ -45,10 +46,15 @@ def token_counts(spark: SparkSession, root: str) -> DataFrame:
     return text.token_counts(inputs.text_lines(spark, root))
 
 
-def word_count_shards(spark: SparkSession, root: str, shards: int = 3) -> DataFrame:
-    """Word counts with the output file (shard) that holds each word."""
-    counts = text.word_counts(inputs.text_lines(spark, root))
-    return counts.withColumn("shard", sinks.shard_of("word", shards))
+def word_count_shards(spark: SparkSession, root: str, shards: int = 3, out: str | None = None) -> DataFrame:
+    """Write word counts in ``shards`` files and read them back with the number of each word's file.
+
+    Without ``out`` the files go to a new folder under the session's
+    checkpoint root.
+    """
+    out = out or work_folder(spark, "word-counts")
+    sinks.write_counts(text.word_counts(inputs.text_lines(spark, root)), out, "word", shards=shards)
+    return sinks.read_counts(spark, out, "word")
 
 
 def word_counts_by_file(spark: SparkSession, root: str) -> DataFrame:

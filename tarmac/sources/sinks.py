@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -62,6 +62,16 @@ def write_counts(counts: DataFrame, path: str, key: str, value: str = "n", shard
     _write_text(ordered.select(line.alias("value")), path)
 
 
+def read_counts(spark: SparkSession, path: str, key: str, value: str = "n") -> DataFrame:
+    """Read the files of :func:`write_counts`: the key as text, its count, and ``shard``, the number of its file."""
+    rows = spark.read.option("lineSep", "\n").text(path).select("value", "_metadata.file_name")
+    count = F.substring_index("value", "\t", -1)
+    return rows.select(
+        F.substring(F.col("value"), F.lit(1), F.length("value") - F.length(count) - 1).alias(key),
+        count.cast("bigint").alias(value),
+        F.regexp_extract("file_name", r"^part-(\d+)", 1).cast("int").alias("shard"))
+
+
 def write_pairs(counts: DataFrame, path: str, key: str, value: str = "n") -> None:
     """Write ``(key,count)`` lines in no set order."""
     line = F.concat(F.lit("("), F.col(key).cast("string"), F.lit(","),

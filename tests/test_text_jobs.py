@@ -163,6 +163,7 @@ def test_count_shards_hold_whole_sorted_keys(spark, sf0001, scratch):
 def test_shard_numbers_name_the_file(spark, sf0001):
     rows = text_jobs.word_count_shards(spark, sf0001, 3).collect()
     assert {r.shard for r in rows} <= {0, 1, 2}
+    assert sorted((r.word, r.n) for r in rows) == sorted(map(tuple, text_jobs.word_counts(spark, sf0001).collect()))
     one = text_jobs.word_count_shards(spark, sf0001, 1).collect()
     assert {r.shard for r in one} == {0}
 
