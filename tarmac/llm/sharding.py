@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+import math
+from bisect import bisect_right
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tarmac.llm.storage import part_starts, placed
+from tarmac.llm.storage import PLACES, part_starts, placed
+from tarmac.session import work_folder
 
 BITS = 4
+# Bytes of text that one task writes, on average.
+SLICE_BYTES = 1 << 25
 
 
 def hilbert_index(cells: np.ndarray, bits: int) -> np.ndarray:
@@ -66,24 +73,67 @@ def on_curve(df: DataFrame, dimensions: tuple[str, ...], name: str = "curve", bi
     return df.withColumn(name, curve(cell))
 
 
+def write_shards(docs: DataFrame, folder: str, shards: int = 24, dimensions: tuple[str, ...] = ("lang", "source", "n_chars"),
+                 id_col: str = "doc_id", text_col: str = "text") -> None:
+    """Write whole rows in the curve's order to a new folder, cut into ``shards`` runs whose row counts differ by one at most.
+
+    Each shard is a folder ``shard=N`` of Parquet files, and the files' order by
+    name is that of their rows.  Rows at one place of the curve follow by text
+    hash, so equal texts stay together, then by id.  With fewer rows than shards
+    some shards are empty.  ``docs`` may have no column ``shard``.
+
+    Ids and hashes are sorted first.  They give the first row of every slice of
+    a shard, so that the texts are shuffled once, to one task per slice.
+    """
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    order = ["_curve", "_hash", "_id"]
+    rows = on_curve(docs, dimensions, "_curve").withColumns({"_hash": F.xxhash64(text), "_id": F.col(id_col)})
+    keys = placed(rows.select(*order, F.octet_length(text).alias("size")), order, "curve")
+    size = keys.agg(F.sum("size")).first()[0] or 0
+    slices = shards * max(1, math.ceil(size / (shards * SLICE_BYTES)))
+    ranked = keys.join(F.broadcast(part_starts(keys, F.lit(1))), "part").withColumn("rank", F.col("before") + F.col("place"))
+    firsts = ranked.where(f"rank > 0 and rank * {slices} div total > (rank - 1) * {slices} div total").select(*order).collect()
+    starts = sorted((curve, text_hash, name is not None, name) for curve, text_hash, name in firsts)
+
+    @F.arrow_udf("int")
+    def slice_of(curves: pa.Array, hashes: pa.Array, names: pa.Array) -> pa.Array:
+        found = zip(curves.to_pylist(), hashes.to_pylist(), names.to_pylist(), strict=True)
+        return pa.array([bisect_right(starts, (c, h, n is not None, n)) for c, h, n in found], pa.int32())
+
+    # Rows that equal the first of a slice all go there, so its rank is counted anew.
+    before = part_starts(keys.select(slice_of(*order).alias("part")), F.lit(1)).select(
+        F.col("part").alias("_part"), F.col("before").alias("_before"), F.col("total").alias("_total"))
+    ordered = rows.withColumn("_part", slice_of(*order)).repartitionById(slices, "_part").sortWithinPartitions(*order).withColumn(
+        "_place", F.monotonically_increasing_id().bitwiseAND(F.lit(PLACES)))
+    # Row r of n lies in shard r * shards / n, rounded down.
+    (ordered.join(F.broadcast(before), "_part").withColumn("_rank", F.col("_before") + F.col("_place"))
+     .withColumn("shard", F.expr(f"_rank * {shards} div _total").cast("int")).sortWithinPartitions("shard", "_rank")
+     .select(*docs.columns, "shard").write.partitionBy("shard").parquet(folder))
+
+
+def read_shards(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
+    """The rows of :func:`write_shards`, whose input had ``schema``, with ``shard`` from 0 and ``slot``, the gapless position in it."""
+    rows = spark.read.schema(T.StructType([*schema, T.StructField("shard", T.IntegerType())])).parquet(folder).select(
+        "*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    # Names grow longer when the numbers in them do.
+    earlier = Window.partitionBy("shard").orderBy(F.length("_file"), "_file").rowsBetween(Window.unboundedPreceding, -1)
+    files = rows.groupBy("shard", "_file").agg(F.count(F.lit(1)).alias("_rows")).select(
+        "shard", "_file", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"))
+    return rows.join(F.broadcast(files), ["shard", "_file"]).select(
+        *schema.names, "shard", (F.col("_before") + F.col("_row")).alias("slot"))
+
+
 def curve_shards(docs: DataFrame, shards: int = 24, dimensions: tuple[str, ...] = ("lang", "source", "n_chars"),
                  id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Cut the curve's order into ``shards`` runs whose row counts differ by one at most.
+    """Write ``docs`` as shards to a new folder on shared storage and index them from there; see :func:`write_shards`.
 
     Returns per row: ``id_col``, ``size`` (UTF-8 bytes of the text and 8 more),
-    ``text_crc32``, ``law`` (``rows``), ``shard`` from 0 and ``slot``, the row's
-    gapless position in its shard.  Rows at one place of the curve follow by
-    text hash, so equal texts stay together, then by id.  Null texts count as
-    empty.  With fewer rows than shards some shards are empty.
+    ``text_crc32``, ``law`` (``rows``), ``shard`` and ``slot``.  Null texts count
+    as empty.
     """
+    folder = work_folder(docs.sparkSession, "shards")
+    write_shards(docs, folder, shards, dimensions, id_col, text_col)
     text = F.coalesce(F.col(text_col), F.lit(""))
-    rows = on_curve(docs, dimensions, "_curve").select(
-        F.col(id_col).alias("id"), (F.octet_length(text) + F.lit(8)).cast("bigint").alias("size"),
-        F.crc32(text.cast("binary")).alias("text_crc32"), F.col("_curve").alias("curve"), F.xxhash64(text).alias("hash"))
-    ordered = placed(rows, ["curve", "hash", "id"], "curve")
-    ranked = ordered.join(F.broadcast(part_starts(ordered, F.lit(1))), "part").withColumn("rank", F.col("before") + F.col("place"))
-    # Row r of n lies in shard r * shards / n, rounded down.
-    shard = F.expr(f"rank * {shards} div total")
-    return ranked.withColumn("shard", shard).select(
-        F.col("id").alias(id_col), "size", "text_crc32", F.lit("rows").alias("law"), F.col("shard").cast("int").alias("shard"),
-        F.expr(f"rank - (shard * total + {shards - 1}) div {shards}").alias("slot"))
+    return read_shards(docs.sparkSession, folder, docs.schema).select(
+        id_col, (F.octet_length(text) + F.lit(8)).cast("bigint").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.lit("rows").alias("law"), "shard", "slot")

@@ -9,6 +9,7 @@ from tarmac.session import work_folder
 
 # monotonically_increasing_id() keeps the partition above these bits and the row's place below.
 _PLACE_BITS = 33
+PLACES = (1 << _PLACE_BITS) - 1
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -32,7 +33,7 @@ def placed(df: DataFrame, order: list[str | Column], name: str) -> DataFrame:
     rows = df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("place", at)
     return stored(rows, name).withColumns({
         "part": F.shiftright("place", _PLACE_BITS),
-        "place": F.col("place").bitwiseAND(F.lit((1 << _PLACE_BITS) - 1)),
+        "place": F.col("place").bitwiseAND(F.lit(PLACES)),
     })
 
 

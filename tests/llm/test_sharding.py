@@ -5,10 +5,12 @@ from __future__ import annotations
 import random
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 
-from tarmac.llm.sharding import curve_shards, hilbert_index
+from tarmac.llm.sharding import curve_shards, hilbert_index, read_shards, write_shards
 
 DOCS = "doc_id bigint, text string, lang string, source string, n_chars bigint, curve string, part int"
 
@@ -45,3 +47,22 @@ def test_fewer_rows_than_shards(spark):
     assert curve_shards(spark.createDataFrame([], DOCS)).count() == 0
     got = curve_shards(spark.createDataFrame([(1, None, None, None, None, "", 1)] * 3, DOCS)).collect()
     assert len({r.shard for r in got}) == 3 and {r.slot for r in got} == {0}
+
+
+def test_shards_hold_whole_rows_and_filters_skip_files(spark, scratch, monkeypatch):
+    monkeypatch.setattr("tarmac.llm.sharding.SLICE_BYTES", 2000)
+    rng = random.Random(9)
+    rows = [(i, rng.choice([None, "é", "x" * rng.randrange(500)]), rng.choice("abcd"), f"src{rng.randrange(40)}",
+             rng.randrange(5000), "c", i) for i in range(1500)] + [(None, "same", "a", "src1", 4, "c", 0)] * 200
+    docs = spark.createDataFrame(rows, DOCS)
+    write_shards(docs, f"{scratch}/shards")
+    got = read_shards(spark, f"{scratch}/shards", docs.schema).collect()
+    assert Counter(tuple(r)[:7] for r in got) == Counter(rows)
+    counts = Counter(r.shard for r in got)
+    assert set(counts) == set(range(24)) and max(counts.values()) - min(counts.values()) <= 1
+    assert all(sorted(r.slot for r in got if r.shard == s) == list(range(n)) for s, n in counts.items())
+    files = [pq.ParquetFile(f) for f in Path(scratch, "shards").glob("shard=*/*.parquet")]
+    assert len(files) > 2 * 24
+    for column, value in ((2, "b"), (4, 2500)):
+        ranges = [f.metadata.row_group(0).column(column).statistics for f in files]
+        assert sum(r.min <= value <= r.max for r in ranges) < len(files) / 2
