@@ -8,7 +8,7 @@ from bisect import bisect_right
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -48,28 +48,35 @@ def hilbert_index(cells: np.ndarray, bits: int) -> np.ndarray:
     return index
 
 
-def _number(df: DataFrame, name: str) -> Column:
-    """A number that orders like the column: strings count by their first seven bytes."""
-    if isinstance(df.schema[name].dataType, T.StringType):
-        return F.conv(F.rpad(F.hex(F.substring(F.col(name).cast("binary"), 1, 7)), 14, "0"), 16, 10).cast("double")
-    return F.col(name).cast("double")
+def _cuts(df: DataFrame, name: str, ranges: int) -> list:
+    """The values at which ``ranges`` ranges of about equal row counts end, without the last.
+
+    Whole strings count, each distinct one weighted by its rows, so that a long
+    common beginning does not hide what follows.
+    """
+    shares = [i / ranges for i in range(1, ranges)]
+    if not isinstance(df.schema[name].dataType, T.StringType):
+        return df.agg(F.percentile_approx(F.col(name).cast("double"), shares)).first()[0] or []
+    values = df.select(F.col(name).alias("value")).where("value is not null").groupBy("value").agg(F.count(F.lit(1)).alias("rows"))
+    ordered = placed(values, ["value"], "values")
+    inside = F.sum("rows").over(Window.partitionBy("part").orderBy("place"))
+    summed = ordered.join(F.broadcast(part_starts(ordered, F.col("rows"))), "part").withColumn("upto", F.col("before") + inside)
+    ends = summed.agg(*(F.min(F.when(F.col("upto") >= share * F.col("total"), F.col("value"))) for share in shares)).first()
+    return [end for end in ends if end is not None]
 
 
 def on_curve(df: DataFrame, dimensions: tuple[str, ...], name: str = "curve", bits: int = BITS) -> DataFrame:
     """Add each row's place on the Hilbert curve through ``dimensions``.
 
     Each dimension is cut into ``2 ** bits`` ranges of about equal row counts,
-    found in one aggregation over all rows; a null lies in the first.
+    found over all rows; a null lies in the first.
     """
-    shares = [i / (1 << bits) for i in range(1, 1 << bits)]
-    cuts = df.agg(*(F.percentile_approx(_number(df, d), shares).alias(f"c{i}") for i, d in enumerate(dimensions))).first()
-
     @F.pandas_udf("bigint")
     def curve(cells: pd.Series) -> pd.Series:
         return pd.Series(hilbert_index(np.stack(cells.to_list()), bits) if len(cells) else [], dtype="int64")
 
-    cell = F.array(*(sum(((F.coalesce(_number(df, d), F.lit(float("-inf"))) > cut).cast("int") for cut in c or []), F.lit(0))
-                     for d, c in zip(dimensions, cuts, strict=True)))
+    cell = F.array(*(sum((F.coalesce(F.col(d) > cut, F.lit(False)).cast("int") for cut in _cuts(df, d, 1 << bits)), F.lit(0))
+                     for d in dimensions))
     return df.withColumn(name, curve(cell))
 
 

@@ -10,7 +10,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow.parquet as pq
 
-from tarmac.llm.sharding import curve_shards, hilbert_index, read_shards, write_shards
+from tarmac.llm.sharding import curve_shards, hilbert_index, on_curve, read_shards, write_shards
 
 DOCS = "doc_id bigint, text string, lang string, source string, n_chars bigint, curve string, part int"
 
@@ -23,6 +23,11 @@ def test_the_curve_visits_every_cell_and_only_steps_to_neighbours():
         assert (np.abs(np.diff(cells[order], axis=0)).sum(1) == 1).all()
 
 
+def test_strings_with_a_long_common_beginning_are_told_apart(spark):
+    rows = spark.range(320).selectExpr("concat('https://www.example.org/', id % 16) AS source")
+    assert on_curve(rows, ("source",)).select("source", "curve").distinct().groupBy("curve").count().count() == 16
+
+
 def test_shards_are_even_gapless_and_narrow(spark):
     rng = random.Random(8)
     rows = [(i, rng.choice([None, "", "é", "x" * rng.randrange(500)]), rng.choice("abcd"), f"src{rng.randrange(40)}",
