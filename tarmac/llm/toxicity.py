@@ -103,7 +103,8 @@ def learn_lexicon(docs: DataFrame, most: int = 2000, least_documents: int = 4, p
     ``docs`` has ``text`` and ``label``.  A term must stand in at least
     ``least_documents`` toxic documents, which make up ``purity`` of all that
     hold it.  Terms of more documents come first, longer ones among equals;
-    a term that an earlier stem covers is left out.
+    a stem that an earlier one covers is left out.  Words stay beside the stems
+    that cover them, as only they are also found misspelled.
     """
     def terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -117,7 +118,8 @@ def learn_lexicon(docs: DataFrame, most: int = 2000, least_documents: int = 4, p
     marks = counted.where((F.col("toxic") >= least_documents) & (F.col("toxic") >= purity * F.col("documents")))
     lexicon: dict[str, float] = {}
     for row in marks.orderBy(F.desc("toxic"), F.desc(F.length("term")), "term").limit(most).collect():
-        if not any(row.term[:n] + "*" in lexicon for n in STEM_LETTERS):
+        fuzzy = row.term[-1] != "*" and len(row.term) >= FUZZY_LETTERS
+        if fuzzy or not any(row.term[:n] + "*" in lexicon for n in STEM_LETTERS):
             lexicon[row.term] = float(np.log((row.toxic + 0.5) / (row.documents - row.toxic + 0.5)))
     return lexicon
 

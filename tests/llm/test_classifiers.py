@@ -7,7 +7,7 @@ import random
 import numpy as np
 
 from tarmac.llm.quality import good_documents, quality_scores
-from tarmac.llm.toxicity import Matcher, features, toxicity_scores
+from tarmac.llm.toxicity import Matcher, features, learn_lexicon, toxicity_scores
 
 DOCS = "doc_id bigint, text string, label string, features string"
 LABELS = "doc_id bigint, quality int, toxic int"
@@ -49,6 +49,14 @@ def test_matcher_finds_what_lies_within_one_edit():
         assert matcher[word] == (best and (best[1], best[0])), word
 
 
+def test_learned_words_are_found_misspelled_beside_their_stems(spark):
+    # Made-up terms.
+    rows = [("you badword", 1)] * 5 + [("you there", 0)] * 5
+    lexicon = learn_lexicon(spark.createDataFrame(rows, "text string, label int"))
+    matcher = Matcher(list(lexicon))
+    assert matcher["bdword"] == ("badword", 1) and matcher["badword"][1] == 0 and matcher["badwords"][1] == 0
+
+
 def test_quotation_and_misspelling_are_told_apart():
     # A made-up term.
     matcher, weights = Matcher(["badword"]), {"badword": 1.0}
