@@ -106,6 +106,8 @@ class WordIds(dict):
         super().__init__()
         self.tokenizer, self.end_id = Tokenizer.from_str(tokenizer), end_id
         self.model = self.tokenizer.model
+        # Strings that the tokenizer takes out of a text before it ignores case.
+        self.controls = "|".join(re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values())
         self.forget()
         letters = "abcdefghijklmnopqrstuvwxyzàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþß"
         self.letters = re.compile(rf"([{letters}]+)([!-/:-@\[-`{{-~]*)").fullmatch
@@ -133,6 +135,13 @@ class WordIds(dict):
         self.ends.append(len(self.ids))
         return number
 
+    def lowered(self, texts: pa.Array) -> pa.Array:
+        """Texts in lower case, so that fewer distinct words are looked up; those with a control string in any case stay as they are."""
+        lower = pc.ascii_lower(texts)
+        if not self.controls:
+            return lower
+        return pc.if_else(pc.match_substring_regex(lower, self.controls, ignore_case=True), texts, lower)
+
     def numbers(self, words: pa.Array) -> np.ndarray:
         """The number of each word; every distinct one is looked up once."""
         encoded = words.dictionary_encode()
@@ -164,7 +173,7 @@ def _encoder(tokenizer: str, end_id: int):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         before = 0
         for batch in batches:
-            texts = pc.ascii_lower(pc.fill_null(batch.column(1), ""))
+            texts = known().lowered(pc.fill_null(batch.column(1), ""))
             for rows in runs(pc.binary_length(texts).to_numpy(), LOOKUP_BYTES):
                 words, split = known(), pc.ascii_split_whitespace(texts[rows])
                 sizes = pc.list_value_length(split).to_numpy()

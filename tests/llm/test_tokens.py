@@ -45,3 +45,12 @@ def test_ids_are_those_of_whole_texts(spark, sf0001, monkeypatch):
             ids = [*whole.encode(texts[r.doc_id], add_special_tokens=False).ids, 1]
             assert (r.n_tokens, r.ids_crc32) == (len(ids), zlib.crc32(np.array(ids, "<u4").tobytes())), texts[r.doc_id][:80]
     assert tokenized(spark.createDataFrame([], DOCS)).count() == 0
+
+
+def test_control_strings_count_only_in_their_own_case(spark):
+    whole = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    # Made-up texts.
+    texts = ["One <|ENDOFTEXT|> Two", "x<|EndOfText|>y É", "A <|endoftext|> B <|STARTOFTEXT|>", "Plain WORDS, too."]
+    got = tokenized(spark.createDataFrame([(i, t, 1, "", 1) for i, t in enumerate(texts)], DOCS)).collect()
+    want = {i: [*whole.encode(t, add_special_tokens=False).ids, 1] for i, t in enumerate(texts)}
+    assert {r.doc_id: r.ids_crc32 for r in got} == {i: zlib.crc32(np.array(ids, "<u4").tobytes()) for i, ids in want.items()}
