@@ -206,7 +206,9 @@ def contamination(docs: DataFrame, items: DataFrame, width: int = 10, slop: int
         (n_hit > 0).alias("contaminated"), F.coalesce("n_near_items", F.lit(0)).alias("n_near_items"))
 
 
-def decontaminated(docs: DataFrame, items: DataFrame, width: int = 10, id_col: str = "doc_id") -> DataFrame:
-    """The rows of ``docs`` whose id names no document with an exact passage of an item."""
-    bad = contamination(docs, items, width, id_col=id_col).where("contaminated").select(F.col(id_col).alias("_bad")).distinct()
-    return docs.join(bad, F.col(id_col).eqNullSafe(F.col("_bad")), "left_anti")
+def decontaminated(docs: DataFrame, items: DataFrame, width: int = 10, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose text has no exact passage of an item, whatever their ids."""
+    text_hash = F.xxhash64(text_col)
+    texts = docs.select(text_hash.alias("_bad"), text_col)
+    bad = contamination(texts, items, width, id_col="_bad", text_col=text_col).where("contaminated").select("_bad").distinct()
+    return docs.join(bad, text_hash == F.col("_bad"), "left_anti")

@@ -64,7 +64,7 @@ def pooled(text: bytes | None, vectors: np.ndarray) -> np.ndarray:
 
 def quality_scores(docs: DataFrame, labels: DataFrame, folds: int = 3, held_out: int = 1, threshold: float = 0.5,
                    max_labels: int = 20_000, id_col: str = "doc_id", text_col: str = "text",
-                   label_col: str = "quality") -> DataFrame:
+                   label_col: str = "quality", hash_col: str | None = None) -> DataFrame:
     """Learn from labelled documents how likely a text is good, and score every document.
 
     Returns per document: ``id_col``, ``held_out`` (its fold gave no labels),
@@ -72,6 +72,8 @@ def quality_scores(docs: DataFrame, labels: DataFrame, folds: int = 3, held_out:
     documents; the network learns from at most ``max_labels`` labelled ones
     outside fold ``held_out`` of ``folds``.  Scores depend on the text alone;
     null counts as empty.  Without labels every score lies near one half.
+    ``hash_col`` names a further column for the text's hash, which tells rows
+    of one id apart.
     """
     spark = docs.sparkSession
     vectors = spark.sparkContext.broadcast(word_vectors(docs, text_col))
@@ -79,10 +81,10 @@ def quality_scores(docs: DataFrame, labels: DataFrame, folds: int = 3, held_out:
     def pool(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = [pooled(text.as_py(), vectors.value).astype("<f4").tobytes() for text in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(values, pa.binary())], ["id", "features"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(values, pa.binary()), batch.column(2)], ["id", "features", "hash"])
 
-    features = stored(docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("binary"))
-                      .mapInArrow(pool, "id bigint, features binary"), "features")
+    features = stored(docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("binary"), F.xxhash64(text_col))
+                      .mapInArrow(pool, "id bigint, features binary, hash bigint"), "features")
     known = training_labels(labels, label_col, fold("doc_id", folds) == held_out, max_labels)
     rows = features.join(F.broadcast(known), F.col("id") == F.col("label_id")).groupBy("id").agg(
         F.max("features").alias("features"), F.max("label").alias("label")).orderBy("id").collect()
@@ -93,14 +95,16 @@ def quality_scores(docs: DataFrame, labels: DataFrame, folds: int = 3, held_out:
         for batch in batches:
             if batch.num_rows:
                 x = np.stack([np.frombuffer(f.as_py(), "<f4") for f in batch.column(1)]).astype(float)
-                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(network.probabilities(x))], ["id", "score"])
+                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(network.probabilities(x)), batch.column(2)], ["id", "score", "hash"])
 
-    scores = features.mapInArrow(score, "id bigint, score double")
+    scores = features.mapInArrow(score, "id bigint, score double, hash bigint")
     return scores.select(F.col("id").alias(id_col), (fold("id", folds) == held_out).alias("held_out"), "score",
-                         (F.col("score") >= threshold).cast("int").alias("predicted"))
+                         (F.col("score") >= threshold).cast("int").alias("predicted"),
+                         *([F.col("hash").alias(hash_col)] if hash_col else []))
 
 
-def good_documents(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """The rows of ``docs`` that :func:`quality_scores` does not reject."""
-    bad = quality_scores(docs, labels, id_col=id_col, **options).where("predicted = 0").select(F.col(id_col).alias("_bad")).distinct()
-    return docs.join(bad, F.col(id_col).eqNullSafe(F.col("_bad")), "left_anti")
+def good_documents(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+    """The rows of ``docs`` that :func:`quality_scores` does not reject; rows that share an id are judged by their own texts."""
+    scores = quality_scores(docs, labels, id_col=id_col, text_col=text_col, hash_col="_hash", **options)
+    bad = scores.where("predicted = 0").select(F.col(id_col).alias("_bad"), "_hash").distinct()
+    return docs.join(bad, F.col(id_col).eqNullSafe(F.col("_bad")) & (F.xxhash64(text_col) == F.col("_hash")), "left_anti")

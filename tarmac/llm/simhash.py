@@ -93,10 +93,15 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2,
 
 def without_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2,
                             id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose id is the smallest of its group; see :func:`near_duplicates`.
-
-    Rows that repeat that id are all kept, and so are rows without an id.
-    """
-    others = (near_duplicates(docs, shingle_words, max_bits, id_col, text_col)
-              .where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("_other")).distinct())
-    return docs.join(others, F.col(id_col) == F.col("_other"), "left_anti")
+    """One row of each group of :func:`near_duplicates`: that with the smallest id, or one without an id if no other is there."""
+    text_hash = F.xxhash64(text_col)
+    rows = docs.select(text_hash.alias("_hash"), F.col(id_col).alias("_id")).groupBy("_hash", "_id").agg(F.count(F.lit(1)).alias("_rows"))
+    first = F.struct(F.col("_id").isNull().alias("none"), "_id", "_hash", "_rows")
+    groups = near_duplicates(docs.select(text_hash.alias("_hash"), text_col), shingle_words, max_bits, "_hash", text_col).select(
+        "_hash", "component_id").distinct()
+    kept = stored(rows.groupBy("_hash").agg(F.min(first).alias("first")).join(groups, "_hash").groupBy("component_id").agg(
+        F.min("first").alias("first")).select("first._id", "first._hash", "first._rows"), "kept")
+    found = docs.join(kept, F.col(id_col).eqNullSafe(F.col("_id")) & (text_hash == F.col("_hash")))
+    if kept.where("_rows > 1").take(1):  # rows that repeat both id and text
+        found = found.where("_rows = 1").unionByName(found.where("_rows > 1").dropDuplicates(["_id", "_hash"]))
+    return found.select(*docs.columns)

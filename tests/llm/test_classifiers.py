@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from tarmac.llm.quality import good_documents, quality_scores
 from tarmac.llm.toxicity import Matcher, features, learn_lexicon, toxicity_scores
@@ -74,3 +75,10 @@ def test_odd_rows_get_scores(spark):
             assert len(got) == 4 and all(0 <= r.score <= 1 and r.predicted in (0, 1) and r.held_out is not None for r in got)
             assert scores(docs.limit(0), labels).count() == 0
     assert good_documents(docs, some).columns == docs.columns
+
+
+def test_rows_that_share_an_id_are_judged_by_their_own_texts(spark, sf001):
+    docs, labels = (spark.read.parquet(f"{sf001}/{name}.parquet") for name in ("documents", "labels"))
+    alike = docs.withColumn("copy", F.col("doc_id")).unionByName(docs.selectExpr("CAST(NULL AS BIGINT) AS doc_id", "* EXCEPT (doc_id)", "doc_id AS copy"))
+    got = good_documents(alike, labels).groupBy("copy").count().collect()
+    assert 0 < len(got) < docs.count() and {r["count"] for r in got} == {2}

@@ -62,3 +62,9 @@ def test_near_passages_and_empty_tables(spark):
     assert {r.doc_id: (r.n_items, r.n_near_items) for r in contamination(docs, items).collect()} == {1: (1, 1), 2: (0, 1), 3: (0, 0)}
     assert contamination(docs.limit(0), items).count() == 0
     assert {r.contaminated for r in contamination(docs, items.limit(0)).collect()} == {False}
+
+
+def test_rows_without_an_id_are_dropped_by_their_own_texts(spark):
+    docs = spark.createDataFrame([(None, "q a b c d e f g h i j", "", ""), (None, "clean", "", ""), (None, None, "", "")], DOCS)
+    items = spark.createDataFrame([(7, "a b c d e f g h i j", 1)], ITEMS)
+    assert {r.text for r in decontaminated(docs, items).collect()} == {"clean", None}

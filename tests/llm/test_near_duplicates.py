@@ -10,7 +10,7 @@ import pytest
 import xxhash
 
 from tarmac.llm.components import connected_components
-from tarmac.llm.simhash import close_prints, fingerprint, near_duplicates
+from tarmac.llm.simhash import close_prints, fingerprint, near_duplicates, without_near_duplicates
 from tarmac.llm.vectors import near_vectors
 
 DOCS = "doc_id bigint, text string, fingerprint string, print int"
@@ -80,6 +80,14 @@ def test_repeated_and_null_ids_keep_their_rows(spark):
     assert near_duplicates(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_one_row_of_each_group_is_kept_whatever_its_id(spark):
+    rows = [(1, "a b c d", "", 0)] * 3 + [(None, "a b c d", "", 0), (2, "a b c d", "", 0), (2, "other words stand here", "", 0)]
+    rows += [(None, "no id at all", "", 0)] * 2 + [(None, "nor has this one", "", 0)]
+    got = without_near_duplicates(spark.createDataFrame(rows, DOCS)).collect()
+    assert sorted((r.text, r.doc_id) for r in got) == [
+        ("a b c d", 1), ("no id at all", None), ("nor has this one", None), ("other words stand here", 2)]
+
+
 def test_links_cover_all_prints_within_the_radius(spark):
     rng = random.Random(2)
     base = [rng.getrandbits(64) for _ in range(4)]
