@@ -7,11 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm import archives, decontamination, mixing, quality, sharding, simhash, tokens, toxicity, vectors
+from tarmac.llm import archives, decontamination, mixing, quality, sharding, simhash, tokens, toxicity, urls, vectors
 from tarmac.session import work_folder
 from tarmac.sources.tables import read_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
+# Which sites' pages to take or leave whatever their addresses look like.
+URL_RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))
 
 
 def page_archive(spark: SparkSession, root: str) -> DataFrame:
@@ -73,3 +75,8 @@ def tokenized(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
 def document_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Write the token ids of all documents and index them."""
     return tokenized(read_table(spark, root, "documents"))
+
+
+def page_url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Allow or block every page by its URL."""
+    return urls.filtered_urls(read_table(spark, root, "pages"), urls.labelled_urls(spark), URL_RULES)
