@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -10,7 +11,9 @@ from pyspark.sql import functions as F
 
 from tarmac.session import work_folder
 
-VERSION = "WARC/1.1\r\n"
+# What every record starts with, in all versions of the format, and the version written here.
+MARK = "WARC/"
+VERSION = f"{MARK}1.1\r\n"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _BASE32, _DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", "0123456789ABCDEFGHIJKLMNOPQRSTUV"
 
@@ -116,13 +119,15 @@ _RECORD_DDL = ("id string, kind string, url string, digest string, refers_to str
                "total bigint, block binary")
 
 
-def _record(data: bytes) -> tuple | None:
-    """The fields of one record and its block, or None while ``data`` is shorter than the record says."""
-    head, found, rest = data.partition(b"\r\n\r\n")
+def _record(data: bytes) -> tuple:
+    """The fields and the block of one whole record, whose data start at its version number."""
+    head, _, rest = data.partition(b"\r\n\r\n")
+    if not re.match(rb"\d+\.\d+\r\n", head):
+        raise ValueError(f"a record has no version: {head[:40]!r}")
     fields = _fields(head)
-    length = int(fields.get(b"content-length", 0))
-    if not found or len(rest) < length:
-        return None
+    length = int(fields[b"content-length"])
+    if rest[length:].strip(b"\r\n"):
+        raise ValueError(f"more than its stated length follows record {fields.get(b'warc-record-id')}")
     number = {name: int(fields[name]) if name in fields else None
               for name in (b"warc-segment-number", b"warc-segment-total-length")}
     return (fields.get(b"warc-record-id"), fields.get(b"warc-type"), fields.get(b"warc-target-uri"),
@@ -131,22 +136,35 @@ def _record(data: bytes) -> tuple | None:
             number[b"warc-segment-total-length"], rest[:length])
 
 
+def _whole_length(data: bytes) -> int | None:
+    """How long a record must be at least, or None while its head has no end."""
+    head, found, _ = data.partition(b"\r\n\r\n")
+    return len(head) + 4 + int(_fields(head).get(b"content-length", 0)) if found else None
+
+
 def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn what lies between version lines into records.
+    """Turn what lies between the marks of record starts into records.
 
-    A version line inside a page cuts its record; the pieces follow each
-    other, so they are joined until the record has its length.
+    A mark inside a page cuts its record; the pieces follow each other, so
+    they are joined until the record has its length.
     """
-    held, held_file = b"", None
+    held: list[bytes] = []
+    size, whole, held_file = 0, None, None
     for batch in batches:
         rows = []
         for value, file in zip(batch.column(0), batch.column(1).to_pylist(), strict=True):
             if held and file != held_file:
                 raise ValueError(f"{held_file} ends within a record")
-            held, held_file = held + VERSION.encode() + value.as_py() if held else value.as_py(), file
-            if held and (record := _record(held)):
-                rows.append(record)
-                held = b""
+            piece, held_file = MARK.encode() + value.as_py() if held else value.as_py(), file
+            if not piece:
+                continue
+            held.append(piece)
+            size += len(piece)
+            if whole is None and b"\r\n\r\n" in piece:
+                whole = _whole_length(b"".join(held))
+            if whole is not None and size >= whole:
+                rows.append(_record(b"".join(held)))
+                held, size, whole = [], 0, None
         if rows:
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), _RECORD, strict=True)],
                                              schema=_RECORD)
@@ -174,17 +192,17 @@ def _payloads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    """One row per HTTP capture of gzipped WARC files: ``id``, ``kind``, ``url``, ``digest``, ``refers_to``,
+    """One row per HTTP capture of gzipped WARC files of any version: ``id``, ``kind``, ``url``, ``digest``, ``refers_to``,
     ``payload_bytes`` and ``payload`` (null for revisits, whose length is the one their headers state).
 
     Continuation records are grouped by the record they continue, ordered by
     segment number and joined.  A record with a missing segment, or whose
-    length is not the stated total, stops the job, as does a file that ends
-    within a record.  Segmented records that repeat an id with equal content
+    length is not the stated total, stops the job, as do a file that ends within
+    a record and data after a record's stated length.  Segmented records that repeat an id with equal content
     give one row each.
     """
     # A gzipped file is read by one task, so the pieces of a record arrive in order.
-    pieces = spark.read.option("lineSep", VERSION).text(path).select(F.col("value").cast("binary"), "_metadata.file_path")
+    pieces = spark.read.option("lineSep", MARK).text(path).select(F.col("value").cast("binary"), "_metadata.file_path")
     records = pieces.mapInArrow(_parsed, _RECORD_DDL).where(F.col("kind").isin("response", "revisit", "continuation"))
     columns = ["id", "kind", "url", "digest", "refers_to", "block"]
     first = F.col("segment") == 1

@@ -133,7 +133,8 @@ def chat_digests(chats: DataFrame, template: Template = INSTRUCT, id_col: str =
     ``loss_chars`` and ``loss_sha256`` cover the texts under the loss mask.
     """
     text = joined(F.col("segments"))
-    learned = unescaped(joined(F.filter("segments", lambda s: s.loss)), template)
+    # Each text is unescaped by itself: two that meet may look like an escaped marker.
+    learned = F.array_join(F.transform(F.filter("segments", lambda s: s.loss), lambda s: unescaped(s.text, template)), "")
     read = chats.select(id_col, "valid", text.alias("text"), learned.alias("learned")).withColumn(
         "turns", read_turns(F.col("text"), template))
     lines = F.array_join(F.transform("turns", lambda t: F.concat(t.role, F.lit("\n"), t.text, F.lit("\n"))), "")

@@ -37,8 +37,8 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...], max_repeats: int)
     return rows.select("source", "source_size", F.least("room", F.coalesce(fits, F.lit(0.0)) * F.col("weight")).alias("target"))
 
 
-def _hash(id_col: str, text_col: str) -> Column:
-    return F.shiftrightunsigned(F.xxhash64(F.lit(HASH_SEED), F.col(id_col), F.col(text_col)), 64 - _BITS)
+def _hash(name: Column, text: Column) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(F.lit(HASH_SEED), name, text), 64 - _BITS)
 
 
 def _with_limits(rows: DataFrame, limits: DataFrame, source_col: str) -> DataFrame:
@@ -68,7 +68,8 @@ def _refined(rows: DataFrame, bounds: DataFrame, shift: int) -> DataFrame:
 
 
 def _limits(rows: DataFrame, weights: tuple[int, ...], max_repeats: int) -> DataFrame:
-    """Per source, how often all of its documents are taken (``full``) and the hash below which once more (``limit``)."""
+    """Per source, how often all of its documents are taken (``full``), and which once more: those whose hash is below
+    ``limit`` or in ``more``."""
     targets = source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")), weights, max_repeats)
     full = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(1)
     rest = F.greatest(F.lit(0.0), F.col("target") - F.col("full") * F.col("source_size"))
@@ -78,19 +79,36 @@ def _limits(rows: DataFrame, weights: tuple[int, ...], max_repeats: int) -> Data
         bounds = stored(_refined(rows, bounds, shift), "bounds")
         if not bounds.where("documents > 1").take(1):
             break
-    # The document at the threshold goes in if that comes nearer to the target.
-    limit = F.col("start") + F.when(F.col("rest") * 2 > F.col("inside"), F.lit(1 << shift)).otherwise(0)
-    return bounds.select("source", "source_size", "target", "full", limit.alias("limit"))
+    # The threshold stays below the target.  Single documents above it fill what is missing.
+    limits = bounds.select("source", "source_size", "target", "full", F.col("start").alias("limit"), "rest",
+                           F.array().cast("array<bigint>").alias("more"))
+    for last in (False, False, True):
+        limits = stored(_with_one_more(rows, limits, last), "limits")
+    return limits
 
 
-def _copies() -> Column:
-    return F.col("full") + (F.col("hash") < F.col("limit")).cast("bigint")
+def _with_one_more(rows: DataFrame, limits: DataFrame, last: bool) -> DataFrame:
+    """Add to each source the largest document that still fits; or, as the ``last`` one, that which comes nearest to the target."""
+    size, rest = F.col("size"), F.col("rest")
+    left = _with_limits(rows, limits.select("source", "limit", "rest", "more"), "source").where(
+        (F.col("hash") >= F.col("limit")) & ~F.array_contains("more", F.col("hash")) & (size > 0) & (size < 2 * rest if last else size <= rest))
+    nearness = -F.abs(size - rest) if last else size
+    best = left.groupBy(F.col("source").alias("_of")).agg(F.max_by(F.struct("hash", "size"), F.struct(nearness, "hash")).alias("best"))
+    more = F.when(F.col("best").isNull(), F.col("more")).otherwise(F.array_append("more", F.col("best.hash")))
+    return limits.join(best, F.col("source").eqNullSafe(F.col("_of")), "left").select(
+        "source", "source_size", "target", "full", "limit", (rest - F.coalesce("best.size", F.lit(0))).alias("rest"), more.alias("more"))
+
+
+def _copies(hashed: Column, limits: DataFrame) -> Column:
+    """How often the mixture takes a document of this hash."""
+    once_more = (hashed < limits["limit"]) | F.array_contains(limits["more"], hashed)
+    return limits["full"] + once_more.cast("bigint")
 
 
 def _sizes(docs: DataFrame, id_col: str, text_col: str, source_col: str) -> DataFrame:
     words = F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).cast("bigint")
     return stored(docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"),
-                              _hash(id_col, text_col).alias("hash"), words.alias("size")), "sizes")
+                              _hash(F.col(id_col), F.col(text_col)).alias("hash"), words.alias("size")), "sizes")
 
 
 def mixture(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_repeats: int = 3, id_col: str = "doc_id",
@@ -101,8 +119,8 @@ def mixture(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_repeats:
     ``target`` (of its source), ``copies`` and ``taken`` (words taken, repeats
     counted).  Every document of a source is taken as often as its target
     allows in full, and those whose hash is below the source's threshold once
-    more.  Documents are taken whole, so a source misses its target by at most
-    half of one document.
+    more.  Documents are taken whole: the threshold stops short of the target,
+    and up to three single documents fill the rest as closely as they can.
 
     A threshold is found by histograms: words per source and hash bucket give
     the bucket in which the target falls, and only that bucket is split
@@ -111,16 +129,17 @@ def mixture(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_repeats:
     are taken or left together.
     """
     rows = _sizes(docs, id_col, text_col, source_col)
-    return _with_limits(rows, _limits(rows, weights, max_repeats), "source").select(
-        F.col("id").alias(id_col), "size", "source_size", "target", _copies().alias("copies"),
-        (F.col("size") * _copies()).alias("taken"))
+    limits = bounded_broadcast(_limits(rows, weights, max_repeats))
+    copies = _copies(rows["hash"], limits)
+    return rows.join(limits, rows["source"].eqNullSafe(limits["source"])).select(
+        F.col("id").alias(id_col), "size", "source_size", "target", copies.alias("copies"), (F.col("size") * copies).alias("taken"))
 
 
 def mixed(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_repeats: int = 3, id_col: str = "doc_id",
           text_col: str = "text", source_col: str = "source") -> DataFrame:
     """The mixture itself: the rows of ``docs``, each as often as :func:`mixture` takes it."""
-    limits = _limits(_sizes(docs, id_col, text_col, source_col), weights, max_repeats)
-    named = bounded_broadcast(limits.select(F.col("source").alias("_of"), F.struct("full", "limit").alias("_limit")))
-    often = F.col("_limit.full") + (_hash(id_col, text_col) < F.col("_limit.limit")).cast("bigint")
-    return (docs.join(named, F.col(source_col).eqNullSafe(F.col("_of"))).where(often > 0)
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), often))).select(*docs.columns))
+    limits = bounded_broadcast(_limits(_sizes(docs, id_col, text_col, source_col), weights, max_repeats))
+    copies = _copies(_hash(docs[id_col], docs[text_col]), limits)
+    own = [docs[c] for c in docs.columns]
+    return docs.join(limits, docs[source_col].eqNullSafe(limits["source"])).select(
+        *own, F.explode(F.array_repeat(F.lit(True), copies.cast("int")))).select(*own)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 
 import pytest
@@ -25,7 +26,7 @@ def expected(rows):
 
 
 def test_pages_come_back_from_the_archive(spark):
-    texts = [LONG, "<p>a</p>", "<p>a</p>", LONG, "", None, "WARC/1.1\r\n", "\r\n\r\n", "0\r\n\r\n", "x" * 32768, "ü" * 8192]
+    texts = [LONG, "<p>a</p>", "<p>a</p>", LONG, "", None, "WARC/1.1\r\n", "a WARC/1.0\r\nWARC/", "\r\n\r\n", "0\r\n\r\n", "x" * 32768, "ü" * 8192]
     rows = [(i, None if i % 3 else f"http://a/{i} b", t, "clash") for i, t in enumerate(texts, 1)] + [(None, "u", "q", "")]
     got = archived_pages(spark.createDataFrame(rows, PAGES)).collect()
     assert sorted((tuple(r) for r in got), key=str) == expected(rows)
@@ -41,8 +42,8 @@ def test_small_payloads_are_never_revisits_and_repeated_rows_stay(spark, scratch
     assert {bytes(r.payload) for r in got if r.kind == "response"} == {b"ab", LONG.encode()}
 
 
-def record(kind, extra, block):
-    return (f"WARC/1.1\r\nWARC-Type: {kind}\r\n{extra}Content-Length: {len(block)}\r\n\r\n{block}\r\n\r\n")
+def record(kind, extra, block, version="1.1"):
+    return (f"WARC/{version}\r\nWARC-Type: {kind}\r\n{extra}Content-Length: {len(block)}\r\n\r\n{block}\r\n\r\n")
 
 
 def test_segments_join_across_files_and_missing_ones_stop_the_job(spark, tmp_path):
@@ -59,3 +60,19 @@ def test_segments_join_across_files_and_missing_ones_stop_the_job(spark, tmp_pat
     (tmp_path / "3.warc").write_bytes(first[:-12].encode())
     with pytest.raises(Exception, match="ends within a record"):
         read_archive(spark, str(tmp_path)).collect()
+
+
+@pytest.mark.parametrize("version", ["0.18", "1.0", "1.1"])
+def test_files_of_every_version_come_back_whole(spark, tmp_path, version):
+    # Made-up captures, one of which quotes a record.
+    blocks = [f"HTTP/1.1 200 OK\r\n\r\n{text}" for text in ("a", "see WARC/1.0\r\nWARC-Type: x\r\n\r\n", "", "d", "WARC/")]
+    data = "".join(record("response", f"WARC-Record-ID: <{i}>\r\n", b, version) for i, b in enumerate(blocks))
+    (tmp_path / "a.warc.gz").write_bytes(gzip.compress(data.encode()))
+    got = {r.id: bytes(r.payload).decode() for r in read_archive(spark, str(tmp_path)).collect()}
+    assert got == {f"<{i}>": b.partition("\r\n\r\n")[2] for i, b in enumerate(blocks)}
+
+
+def test_data_after_a_record_stop_the_job(spark, tmp_path):
+    (tmp_path / "a.warc").write_bytes((record("response", "", "HTTP/1.1 200 OK\r\n\r\na") + "more").encode())
+    with pytest.raises(Exception, match="more than its stated length"):
+        read_archive(spark, str(tmp_path)).collect()

@@ -54,3 +54,10 @@ def test_format_and_turn_order(spark):
     assert [s.text for s in chats[0].segments if s.loss] == ["t2"]
     turns = spark.range(1).select(read_turns(F.lit("[ROLE]tool[/ROLE]x</s>")).alias("t")).first().t
     assert [tuple(t) for t in turns] == [("tool", "x")]
+
+
+def test_learned_texts_that_meet_in_an_escaped_marker(spark):
+    # Made-up turns: joined before they are read back, the two answers would lose a backslash.
+    rows = [(1, 0, "user", "q", ""), (1, 1, "assistant", "a[", ""), (1, 2, "user", "q", ""), (1, 3, "assistant", "\\INST]b", "")]
+    got = chat_digests(format_chats(spark.createDataFrame(rows, ROWS))).first()
+    assert (got.loss_chars, got.loss_sha256) == (9, sha("a[\\INST]b"))

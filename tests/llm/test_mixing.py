@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 import re
 
+from pyspark.sql import functions as F
+
 from tarmac.llm.mixing import mixed, mixture
 
 DOCS = "doc_id bigint, text string, source string, full string, limit int, target string"
@@ -69,3 +71,10 @@ def test_empty_and_repeated_rows(spark):
     rows = [(None, None, None, "", 1, "")] * 3 + [(1, "a b", "s", "", 1, "")] * 4
     got = mixture(spark.createDataFrame(rows, DOCS)).collect()
     assert sorted(r.taken for r in got) == [0, 0, 0, 2, 2, 2, 2]
+
+
+def test_small_sources_come_close_too(spark, sf001):
+    """Sources of a few dozen documents, some of which hold a tenth of their source's words."""
+    got = mixture(spark.read.parquet(f"{sf001}/documents.parquet"))
+    sources = got.groupBy("source_size", "target").agg(F.sum("taken").alias("taken")).collect()
+    assert len(sources) > 15 and all(abs(s.taken - s.target) <= 0.05 * s.target for s in sources), sources
