@@ -1,5 +1,6 @@
 """Column expressions with the exact parsing and formatting rules of the jobs."""
 
+from tarmac.functions.dates import clock_minutes, day_number
 from tarmac.functions.numbers import (
     decimal_format,
     double_text,
@@ -18,6 +19,8 @@ from tarmac.functions.strings import (
 
 __all__ = [
     "CONTROL_AND_SPACE",
+    "clock_minutes",
+    "day_number",
     "decimal_format",
     "double_text",
     "field_count",

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions import strict_int
-from tarmac.operators.flights import with_punctuality_flags
+from tarmac.operators.flights import valid_months, with_punctuality_flags
 
 RATE_COLUMNS = (
     "pct_arr_on_time", "pct_dep_on_time", "pct_arr_late", "pct_dep_late",
@@ -144,3 +144,25 @@ def carrier_late_share_trend(typed: DataFrame, late_at: int = 5) -> DataFrame:
         F.lag("year").over(before).alias("previous_year"),
         F.lag("pct_arr_late").over(before).alias("previous_pct_arr_late"),
     ).withColumn("change_pct_points", F.col("pct_arr_late") - F.col("previous_pct_arr_late"))
+
+
+def carrier_punctuality_change_points(flights: DataFrame, window: int = 12, min_months: int = 6, spreads: float = 3.0,
+                                      late_at: int = 5) -> DataFrame:
+    """Months in which a carrier's share of late arrivals left its usual range.
+
+    ``flights`` has one typed row per flight.  Each month is compared with the
+    ``window`` latest earlier months in which the carrier flew, if there are
+    ``min_months`` of them: it is listed when its share differs from their mean
+    by more than ``spreads`` sample standard deviations.  The month itself
+    and later ones never count, so flights that come later change no row.
+    """
+    least = 1e-6  # differences below it are rounding errors
+    monthly = valid_months(flights).groupBy("carrier", "year", "month").agg(
+        F.count(F.lit(1)).alias("flights"), (F.count_if(F.col("arr_delay") >= late_at) / F.count(F.lit(1)) * 100).alias("pct_arr_late"))
+    before = Window.partitionBy("carrier").orderBy("year", "month").rowsBetween(-window, -1)
+    spread = F.coalesce(F.stddev_samp("pct_arr_late").over(before), F.lit(0.0))
+    compared = monthly.withColumns({
+        "usual_pct": F.avg("pct_arr_late").over(before), "usual_spread": F.when(spread < least, 0.0).otherwise(spread),
+        "months": F.count("pct_arr_late").over(before)})
+    change = F.abs(F.col("pct_arr_late") - F.col("usual_pct"))
+    return compared.where((F.col("months") >= min_months) & (change > spreads * F.col("usual_spread")) & (change > least)).drop("months")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.operators import text
+from tarmac.operators import keywords, text
 from tarmac.plans import inputs
 from tarmac.session import work_folder
 from tarmac.sources import sinks
@@ -62,6 +62,11 @@ def word_counts_by_file(spark: SparkSession, root: str) -> DataFrame:
     return text.word_counts_by_file(inputs.text_lines(spark, root))
 
 
+def document_keywords(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The words that set each corpus file apart."""
+    return keywords.document_keywords(inputs.text_lines(spark, root), k)
+
+
 def top_words(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
     """The k most frequent words, ties at the cut kept."""
     return text.top_words(inputs.text_lines(spark, root), k)

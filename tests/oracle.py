@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-LINE_TABLES = ("flight_lines", "carrier_lines", "text_lines")
+LINE_TABLES = ("flight_lines", "carrier_lines", "text_lines", "daily_flight_lines")
 
 
 def duckdb_rows(root: str, sql: str) -> tuple[list[str], list[tuple]]:

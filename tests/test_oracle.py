@@ -5,6 +5,8 @@ from __future__ import annotations
 import pytest
 
 from tarmac.plans import (
+    daily_jobs,
+    daily_sql,
     file_jobs,
     file_sql,
     flight_jobs,
@@ -18,7 +20,7 @@ from tests import oracle
 
 PAIRS = [(jobs, sqls, name) for jobs, sqls in
          [(flight_jobs, flight_sql), (text_jobs, text_sql), (file_jobs, file_sql),
-          (table_jobs, table_sql)]
+          (table_jobs, table_sql), (daily_jobs, daily_sql)]
          for name in sorted(dir(sqls)) if name.endswith("_SQL") and not name.startswith("_")]
 
 
