@@ -7,7 +7,9 @@ and ordering by ``byte_offset`` within a file gives file order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from urllib.parse import urlparse
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -53,15 +55,24 @@ def read_text_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def with_offsets(text: DataFrame) -> DataFrame:
+def name_within(folder: str) -> Column:
+    """The path of a file that is read from somewhere below ``folder``, from there on."""
+    above = urlparse(folder).path.strip("/") + "/"
+    path = F.expr("url_decode(replace(_metadata.file_path, '+', '%2B'))")
+    return F.substring(path, F.locate(above, path) + len(above), F.length(path))
+
+
+def with_offsets(text: DataFrame, name: Column | None = None) -> DataFrame:
     """The lines of Spark's text source as a line table with the byte offset of each.
 
+    ``name`` gives ``src_file``; by default it is the full path.
+
     A large file is read in blocks.  Offsets add up within each block, in the
     order of reading, and start from the bytes of the file's earlier blocks.
     A byte order mark at the start of a file is not counted.
     """
     rows = text.select(
-        F.col("_metadata.file_path").alias("src_file"),
+        (F.col("_metadata.file_path") if name is None else name).alias("src_file"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_at"),
         F.col("_metadata.file_modification_time").alias("loaded_at"),
@@ -82,6 +93,12 @@ def write_line_table(spark: SparkSession, files: str, out: str) -> None:
     with_offsets(spark.read.option("lineSep", "\n").text(files)).write.mode("errorifexists").parquet(out)
 
 
+def load_folder(spark: SparkSession, folder: str, out: str) -> None:
+    """Write all text files below ``folder`` as one line table, each named by its path within the folder."""
+    text = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(folder)
+    with_offsets(text, name_within(folder)).write.mode("errorifexists").parquet(out)
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """One row per line of a text file, folder or glob, blank lines kept (see :func:`read_text_files`)."""
     return read_text_files(spark, path)
