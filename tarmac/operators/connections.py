@@ -8,9 +8,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarmac.functions import clock_minutes, day_number
+from tarmac.functions import clock_minutes, day_number, strict_int
 from tarmac.operators.flights import typed_wide
+from tarmac.operators.rotations import UNKNOWN_TAILS
 from tarmac.operators.upserts import current_flights
+from tarmac.sources.tables import stored
 
 DAY = 24 * 60
 TIMED_VALUES = ("dest", "tail_num", "sched_dep_time", "sched_arr_time", "dep_delay", "arr_delay", "cancelled", "diverted")
@@ -83,3 +85,75 @@ def cancelled_flight_alternatives(records: DataFrame, chunk_days: int = 32) -> D
     return cancelled.join(firsts, ["origin", "dest", "chunk"]).select(
         "year", "month", "day", "carrier", "flight_num", "origin", "dest", found.carrier.alias("alt_carrier"),
         found.flight_num.alias("alt_flight_num"), (found.leaves - F.col("leaves")).alias("wait_minutes"))
+
+
+def earliest_arrivals(records: DataFrame, transfer: int = 20) -> DataFrame:
+    """Per date and pair of airports, the earliest arrival of any trip of that date's flights, and its fewest ``legs``.
+
+    Each flight of a trip leaves where the one before ended, at least
+    ``transfer`` minutes after it arrived; the first may leave at any time.
+    Actual times count, so flights that did not operate as planned are left
+    out.  ``arrival_minute`` is in minutes after the date's midnight.
+
+    Each pass adds one flight to the trips whose arrival the last pass
+    improved, and keeps the best arrival per date, origin and airport.  So a
+    pass never holds more than one trip per pair, and the search ends when no
+    arrival gets earlier.
+    """
+    flights = timed_flights(records).where("leaves IS NOT NULL AND due IS NOT NULL AND NOT cancelled AND NOT diverted")
+    date = ["year", "month", "day"]
+    hops = flights.groupBy(*date, F.col("origin").alias("via"), "dest", (F.col("leaves") + F.col("dep_delay")).alias("left")).agg(
+        F.min(F.col("due") + F.col("arr_delay") - F.col("midnight")).alias("arrival_minute"), F.min("midnight").alias("midnight"))
+    hops = stored(hops.withColumn("left", F.col("left") - F.col("midnight")).where("via != dest").drop("midnight"), "hops")
+
+    def best(trips: DataFrame) -> DataFrame:
+        return stored(trips.groupBy(*date, "origin", "dest").agg(F.min(F.struct("arrival_minute", "legs")).alias("trip")).select(
+            *date, "origin", "dest", "trip.arrival_minute", "trip.legs"), "trips")
+
+    legs = 1
+    trips = best(hops.withColumn("legs", F.lit(legs)).withColumnRenamed("via", "origin"))
+    while True:
+        improved = trips.where(F.col("legs") == legs).select(
+            *date, "origin", F.col("dest").alias("via"), (F.col("arrival_minute") + transfer).alias("ready"))
+        if improved.isEmpty():
+            return trips
+        legs += 1
+        longer = improved.join(hops, [*date, "via"]).where("left >= ready AND dest != origin").select(
+            *date, "origin", "dest", "arrival_minute", F.lit(legs).alias("legs"))
+        trips = best(trips.unionByName(longer))
+
+
+def peak_aircraft_on_ground(records: DataFrame, chunk_days: int = 8) -> DataFrame:
+    """Per airport, the most aircraft that stood there at once between two legs of a day, and the first minute of it.
+
+    A stay lasts from the actual arrival of a leg until the aircraft's next leg
+    of that day leaves from the same airport; the minute of departure is free
+    again.  Diverted arrivals and aircraft without a known tail number have no stay.
+
+    Arrivals add one and departures take one away.  They are summed in chunks
+    of ``chunk_days``, and each chunk starts from the balance of those before
+    it, so that no hub is one group.
+    """
+    flights = timed_flights(records).where(~F.col("cancelled") & ~F.col("tail_num").isin(*UNKNOWN_TAILS))
+    rotation = Window.partitionBy("year", "month", "day", "tail_num").orderBy(
+        strict_int("sched_dep_time").asc_nulls_last(), "carrier", "flight_num", "origin")
+    timed = F.when(F.col("leaves").isNotNull() & F.col("due").isNotNull(), F.col("leaves") + F.col("dep_delay"))
+    stays = flights.select(
+        F.col("dest").alias("airport"), "diverted", F.lead("origin").over(rotation).alias("next_origin"),
+        F.when(timed.isNotNull(), F.col("due") + F.col("arr_delay")).alias("arrives"), F.lead(timed).over(rotation).alias("leaves")).where(
+        "NOT diverted AND next_origin = airport AND arrives < leaves")
+    events = stays.selectExpr("airport", "stack(2, arrives, 1, leaves, -1) AS (minute, change)")
+    minutes = events.groupBy("airport", "minute").agg(F.sum("change").alias("change"), F.count_if(F.col("change") > 0).alias("stays"))
+    within = Window.partitionBy("airport", "chunk").orderBy("minute")
+    summed = minutes.withColumn("chunk", F.floor(F.col("minute") / (chunk_days * DAY))).withColumn("count", F.sum("change").over(within))
+    chunks = summed.groupBy("airport", "chunk").agg(
+        F.sum("change").alias("change"), F.sum("stays").alias("stays"), F.max(F.struct("count", -F.col("minute"))).alias("top"))
+    before = Window.partitionBy("airport").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    tops = chunks.withColumn("top", F.struct(
+        (F.col("top.count") + F.coalesce(F.sum("change").over(before), F.lit(0))).alias("peak"), F.col("top.col2").alias("minus_minute")))
+    minute = -F.col("top.minus_minute")
+    at = F.concat(F.date_add(F.lit("1970-01-01").cast("date"), F.floor(minute / DAY).cast("int")).cast("string"), F.lit(" "),
+                  *(F.lpad(F.floor(F.pmod(minute, F.lit(DAY)) / 60).cast("string"), 2, "0"), F.lit(":"),
+                    F.lpad(F.pmod(minute, F.lit(60)).cast("string"), 2, "0")))
+    return tops.groupBy("airport").agg(F.sum("stays").alias("stays"), F.max("top").alias("top")).select(
+        "airport", "stays", F.col("top.peak").alias("peak"), at.alias("peak_at"))

@@ -45,3 +45,13 @@ def carrier_punctuality_change_points(spark: SparkSession, root: str) -> DataFra
 def cancelled_flight_alternatives(spark: SparkSession, root: str) -> DataFrame:
     """For each cancelled flight of the monthly files, the next that flew the route."""
     return connections.cancelled_flight_alternatives(inputs.records(spark, root, keep=DELIVERY))
+
+
+def earliest_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """Per date and pair of airports, the earliest arrival by any number of flights."""
+    return connections.earliest_arrivals(_daily_records(spark, root))
+
+
+def peak_aircraft_on_ground(spark: SparkSession, root: str) -> DataFrame:
+    """Per airport, the most aircraft that stood there at once between two legs."""
+    return connections.peak_aircraft_on_ground(_daily_records(spark, root))

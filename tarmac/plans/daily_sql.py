@@ -100,3 +100,22 @@ CARRIER_PUNCTUALITY_CHANGE_POINTS_SQL = _current_cte("daily_flight_lines") + """
   GROUP BY ALL HAVING count(*) >= 6
 )
 SELECT * FROM compared WHERE abs(pct_arr_late - usual_pct) > greatest(3 * usual_spread, 1e-6)"""
+
+PEAK_AIRCRAFT_ON_GROUND_SQL = _current_cte("daily_flight_lines") + """, legs AS (
+  SELECT c.*, t.due + t.arr_delay_n AS arrives, CASE WHEN t.due IS NOT NULL THEN t.leaves + t.dep_delay_n END AS departs,
+         row_number() OVER (PARTITION BY c.year_n, c.month_n, c.day_n, c.tail_num ORDER BY
+           c.dep_hhmm NULLS LAST, c.carrier, c.flight_num, c.origin) AS leg
+  FROM clocks c LEFT JOIN t USING (src_file, byte_offset)
+  WHERE NOT c.cancelled_b AND c.tail_num NOT IN ('', 'NA', '0', '000000', 'UNKNOW')
+), stays AS (
+  SELECT a.dest AS airport, a.arrives, b.departs
+  FROM legs a JOIN legs b ON (a.year_n, a.month_n, a.day_n, a.tail_num, a.leg + 1) = (b.year_n, b.month_n, b.day_n, b.tail_num, b.leg)
+  WHERE NOT a.diverted_b AND b.origin = a.dest AND a.arrives < b.departs
+), standing AS (
+  SELECT s.airport, s.arrives, count(*) AS n
+  FROM (SELECT DISTINCT airport, arrives FROM stays) s
+  JOIN stays o ON o.airport = s.airport AND o.arrives <= s.arrives AND s.arrives < o.departs GROUP BY ALL
+)
+SELECT airport, (SELECT count(*) FROM stays WHERE stays.airport = standing.airport) AS stays, max(n) AS peak,
+       strftime(TIMESTAMP '1970-01-01' + to_minutes(arg_max(arrives, (n, -arrives))), '%Y-%m-%d %H:%M') AS peak_at
+FROM standing GROUP BY airport"""

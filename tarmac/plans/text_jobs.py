@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.operators import keywords, text
+from tarmac.operators import keywords, similar_files, text
 from tarmac.plans import inputs
 from tarmac.session import work_folder
 from tarmac.sources import sinks
@@ -67,6 +67,11 @@ def document_keywords(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     return keywords.document_keywords(inputs.text_lines(spark, root), k)
 
 
+def similar_corpus_files(spark: SparkSession, root: str, min_similarity: float = 0.5) -> DataFrame:
+    """Pairs of corpus files that share most of their words without being copies."""
+    return similar_files.similar_files(inputs.text_lines(spark, root), min_similarity)
+
+
 def top_words(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
     """The k most frequent words, ties at the cut kept."""
     return text.top_words(inputs.text_lines(spark, root), k)

@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tarmac.session import work_folder
+
 LINE_SCHEMA = T.StructType([
     T.StructField("src_file", T.StringType()),
     T.StructField("byte_offset", T.LongType()),
@@ -102,3 +104,14 @@ def load_folder(spark: SparkSession, folder: str, out: str) -> None:
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """One row per line of a text file, folder or glob, blank lines kept (see :func:`read_text_files`)."""
     return read_text_files(spark, path)
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder on shared storage and return the table read from there.
+
+    Later steps read the files, so they neither repeat the work above nor
+    depend on the executors that did it, and their plans start anew.
+    """
+    path = work_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
