@@ -12,7 +12,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.llm.storage import stored
+from tarmac.operators.joins import bounded_broadcast
+from tarmac.sources.tables import stored
+
 
 # Words are runs of digits, lower-case letters and bytes of non-ASCII characters; all else parts them.
 _WORDS = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
@@ -208,7 +210,6 @@ def contamination(docs: DataFrame, items: DataFrame, width: int = 10, slop: int
 
 def decontaminated(docs: DataFrame, items: DataFrame, width: int = 10, text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` whose text has no exact passage of an item, whatever their ids."""
-    text_hash = F.xxhash64(text_col)
-    texts = docs.select(text_hash.alias("_bad"), text_col)
-    bad = contamination(texts, items, width, id_col="_bad", text_col=text_col).where("contaminated").select("_bad").distinct()
-    return docs.join(bad, text_hash == F.col("_bad"), "left_anti")
+    texts = docs.select(F.xxhash64(text_col).alias("hash"), F.col(text_col).alias("text"))
+    bad = stored(contamination(texts, items, width, id_col="hash").where("contaminated").select("hash").distinct(), "contaminated")
+    return docs.join(bounded_broadcast(bad), F.xxhash64(docs[text_col]) == bad["hash"], "left_anti")

@@ -4,14 +4,13 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.llm.storage import stored
 from tarmac.llm.training import Network, fold, training_labels
 
 # Words fall into hash buckets, so that the vectors have a fixed size whatever the vocabulary.
@@ -62,49 +61,60 @@ def pooled(text: bytes | None, vectors: np.ndarray) -> np.ndarray:
     return np.append(mean, (np.linalg.norm(mean), np.log1p(len(words))))
 
 
-def quality_scores(docs: DataFrame, labels: DataFrame, folds: int = 3, held_out: int = 1, threshold: float = 0.5,
-                   max_labels: int = 20_000, id_col: str = "doc_id", text_col: str = "text",
-                   label_col: str = "quality", hash_col: str | None = None) -> DataFrame:
-    """Learn from labelled documents how likely a text is good, and score every document.
+def learn_quality(docs: DataFrame, labels: DataFrame, folds: int = 3, held_out: int = 1, max_labels: int = 20_000,
+                  id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality") -> Callable[[pa.Array], pa.Array]:
+    """Learn from labelled documents how likely a text is good.
 
-    Returns per document: ``id_col``, ``held_out`` (its fold gave no labels),
-    ``score`` from 0 to 1 and ``predicted``.  The word vectors come from all
-    documents; the network learns from at most ``max_labels`` labelled ones
-    outside fold ``held_out`` of ``folds``.  Scores depend on the text alone;
-    null counts as empty.  Without labels every score lies near one half.
-    ``hash_col`` names a further column for the text's hash, which tells rows
-    of one id apart.
+    The word vectors come from all documents; the network learns from at most
+    ``max_labels`` labelled ones outside fold ``held_out`` of ``folds``.  Returns
+    a function from an Arrow array of binary texts to their scores, for use in
+    Spark's tasks.
     """
-    spark = docs.sparkSession
-    vectors = spark.sparkContext.broadcast(word_vectors(docs, text_col))
+    vectors = docs.sparkSession.sparkContext.broadcast(word_vectors(docs, text_col))
+
+    def features(texts: pa.Array) -> np.ndarray:
+        return np.array([pooled(text.as_py(), vectors.value) for text in texts]).reshape(len(texts), DIMENSIONS + 2)
 
     def pool(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = [pooled(text.as_py(), vectors.value).astype("<f4").tobytes() for text in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(values, pa.binary()), batch.column(2)], ["id", "features", "hash"])
+            values = [row.astype("<f4").tobytes() for row in features(batch.column(2))]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(values, pa.binary())], ["id", "label", "features"])
 
-    features = stored(docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("binary"), F.xxhash64(text_col))
-                      .mapInArrow(pool, "id bigint, features binary, hash bigint"), "features")
     known = training_labels(labels, label_col, fold("doc_id", folds) == held_out, max_labels)
-    rows = features.join(F.broadcast(known), F.col("id") == F.col("label_id")).groupBy("id").agg(
+    labelled = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("binary").alias("text")).join(
+        F.broadcast(known), F.col("id") == F.col("label_id")).select("id", "label", "text")
+    rows = labelled.mapInArrow(pool, "id bigint, label int, features binary").groupBy("id").agg(
         F.max("features").alias("features"), F.max("label").alias("label")).orderBy("id").collect()
     x = np.array([np.frombuffer(r.features, "<f4") for r in rows], float).reshape(len(rows), DIMENSIONS + 2)
     network = Network(x, np.array([r.label for r in rows]))
+    return lambda texts: pa.array(network.probabilities(features(texts)), pa.float64())
+
+
+def quality_scores(docs: DataFrame, labels: DataFrame, folds: int = 3, held_out: int = 1, threshold: float = 0.5,
+                   id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+    """Score every document by a model of :func:`learn_quality`.
+
+    Returns per document: ``id_col``, ``held_out`` (its fold gave no labels),
+    ``score`` from 0 to 1 and ``predicted``.  Scores depend on the text alone;
+    null counts as empty.  Without labels every score lies near one half.
+    """
+    scores_of = learn_quality(docs, labels, folds, held_out, id_col=id_col, text_col=text_col, **options)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                x = np.stack([np.frombuffer(f.as_py(), "<f4") for f in batch.column(1)]).astype(float)
-                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(network.probabilities(x)), batch.column(2)], ["id", "score", "hash"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), scores_of(batch.column(1))], ["id", "score"])
 
-    scores = features.mapInArrow(score, "id bigint, score double, hash bigint")
+    scores = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("binary")).mapInArrow(score, "id bigint, score double")
     return scores.select(F.col("id").alias(id_col), (fold("id", folds) == held_out).alias("held_out"), "score",
-                         (F.col("score") >= threshold).cast("int").alias("predicted"),
-                         *([F.col("hash").alias(hash_col)] if hash_col else []))
+                         (F.col("score") >= threshold).cast("int").alias("predicted"))
+
+
+def good_documents(docs: DataFrame, labels: DataFrame, threshold: float = 0.5, text_col: str = "text", **options) -> DataFrame:
+    """The rows of ``docs`` that :func:`quality_scores` would not reject, each judged where it lies: no text is shuffled."""
+    scores_of = learn_quality(docs, labels, text_col=text_col, **options)
 
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        return scores_of(texts)
 
-def good_documents(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
-    """The rows of ``docs`` that :func:`quality_scores` does not reject; rows that share an id are judged by their own texts."""
-    scores = quality_scores(docs, labels, id_col=id_col, text_col=text_col, hash_col="_hash", **options)
-    bad = scores.where("predicted = 0").select(F.col(id_col).alias("_bad"), "_hash").distinct()
-    return docs.join(bad, F.col(id_col).eqNullSafe(F.col("_bad")) & (F.xxhash64(text_col) == F.col("_hash")), "left_anti")
+    return docs.where(score(F.col(text_col).cast("binary")) >= threshold)

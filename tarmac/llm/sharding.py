@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from bisect import bisect_right
 
 import numpy as np
@@ -12,12 +11,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tarmac.llm.storage import PLACES, part_starts, placed
+from tarmac.llm.storage import PLACES, free_prefix, part_starts, placed
 from tarmac.session import work_folder
 
 BITS = 4
-# Bytes of text that one task writes, on average.
-SLICE_BYTES = 1 << 25
+# Bytes of text that one task writes, and the most tasks; beyond them, each writes more.
+SLICE_BYTES, MAX_SLICES = 1 << 25, 1 << 16
 
 
 def hilbert_index(cells: np.ndarray, bits: int) -> np.ndarray:
@@ -81,26 +80,30 @@ def on_curve(df: DataFrame, dimensions: tuple[str, ...], name: str = "curve", bi
 
 
 def write_shards(docs: DataFrame, folder: str, shards: int = 24, dimensions: tuple[str, ...] = ("lang", "source", "n_chars"),
-                 id_col: str = "doc_id", text_col: str = "text") -> None:
+                 id_col: str = "doc_id", text_col: str = "text", shard_col: str = "shard") -> None:
     """Write whole rows in the curve's order to a new folder, cut into ``shards`` runs whose row counts differ by one at most.
 
-    Each shard is a folder ``shard=N`` of Parquet files, and the files' order by
-    name is that of their rows.  Rows at one place of the curve follow by text
-    hash, so equal texts stay together, then by id.  With fewer rows than shards
-    some shards are empty.  ``docs`` may have no column ``shard``.
+    Each shard is a folder ``shard=N`` of Parquet files (``shard_col=N``), and the
+    files' order by name is that of their rows.  Rows at one place of the curve
+    follow by text hash, so equal texts stay together, then by id.  With fewer
+    rows than shards some shards are empty.
 
     Ids and hashes are sorted first.  They give the first row of every slice of
-    a shard, so that the texts are shuffled once, to one task per slice.
+    about equal bytes, so that the texts are shuffled once, to one task per
+    slice.  There are at most ``MAX_SLICES``, whose starts go to every task.
     """
+    p = free_prefix(docs)
     text = F.coalesce(F.col(text_col), F.lit(""))
-    order = ["_curve", "_hash", "_id"]
-    rows = on_curve(docs, dimensions, "_curve").withColumns({"_hash": F.xxhash64(text), "_id": F.col(id_col)})
-    keys = placed(rows.select(*order, F.octet_length(text).alias("size")), order, "curve")
-    size = keys.agg(F.sum("size")).first()[0] or 0
-    slices = shards * max(1, math.ceil(size / (shards * SLICE_BYTES)))
-    ranked = keys.join(F.broadcast(part_starts(keys, F.lit(1))), "part").withColumn("rank", F.col("before") + F.col("place"))
-    firsts = ranked.where(f"rank > 0 and rank * {slices} div total > (rank - 1) * {slices} div total").select(*order).collect()
-    starts = sorted((curve, text_hash, name is not None, name) for curve, text_hash, name in firsts)
+    order = [p + "curve", p + "hash", p + "id"]
+    rows = on_curve(docs, dimensions, p + "curve").withColumns({p + "hash": F.xxhash64(text), p + "id": F.col(id_col)})
+    sizes = rows.select(*(F.col(c).alias(c.removeprefix(p)) for c in order), (F.octet_length(text) + F.lit(8)).cast("bigint").alias("size"))
+    keys = placed(sizes, ["curve", "hash", "id"], "curve")
+    earlier = Window.partitionBy("part").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    summed = keys.join(F.broadcast(part_starts(keys, F.col("size"))), "part").withColumn(
+        "at", F.col("before") + F.coalesce(F.sum("size").over(earlier), F.lit(0)))
+    slice_bytes = F.greatest(F.lit(SLICE_BYTES), F.ceil(F.col("total") / MAX_SLICES))
+    firsts = summed.groupBy(F.floor(F.col("at") / slice_bytes).alias("slice")).agg(F.min(F.struct("curve", "hash", "id")).alias("first"))
+    starts = sorted((r["first"].curve, r["first"].hash, r["first"].id is not None, r["first"].id) for r in firsts.collect())[1:]
 
     @F.arrow_udf("int")
     def slice_of(curves: pa.Array, hashes: pa.Array, names: pa.Array) -> pa.Array:
@@ -108,26 +111,27 @@ def write_shards(docs: DataFrame, folder: str, shards: int = 24, dimensions: tup
         return pa.array([bisect_right(starts, (c, h, n is not None, n)) for c, h, n in found], pa.int32())
 
     # Rows that equal the first of a slice all go there, so its rank is counted anew.
-    before = part_starts(keys.select(slice_of(*order).alias("part")), F.lit(1)).select(
-        F.col("part").alias("_part"), F.col("before").alias("_before"), F.col("total").alias("_total"))
-    ordered = rows.withColumn("_part", slice_of(*order)).repartitionById(slices, "_part").sortWithinPartitions(*order).withColumn(
-        "_place", F.monotonically_increasing_id().bitwiseAND(F.lit(PLACES)))
+    before = part_starts(keys.select(slice_of("curve", "hash", "id").alias("part")), F.lit(1)).select(
+        F.col("part").alias(p + "part"), F.col("before").alias(p + "before"), F.col("total").alias(p + "total"))
+    ordered = rows.withColumn(p + "part", slice_of(*order)).repartitionById(len(starts) + 1, p + "part").sortWithinPartitions(
+        *order).withColumn(p + "place", F.monotonically_increasing_id().bitwiseAND(F.lit(PLACES)))
     # Row r of n lies in shard r * shards / n, rounded down.
-    (ordered.join(F.broadcast(before), "_part").withColumn("_rank", F.col("_before") + F.col("_place"))
-     .withColumn("shard", F.expr(f"_rank * {shards} div _total").cast("int")).sortWithinPartitions("shard", "_rank")
-     .select(*docs.columns, "shard").write.partitionBy("shard").parquet(folder))
+    (ordered.join(F.broadcast(before), p + "part").withColumn(p + "rank", F.col(p + "before") + F.col(p + "place"))
+     .withColumn(p + "shard", F.expr(f"{p}rank * {shards} div {p}total").cast("int")).sortWithinPartitions(p + "shard", p + "rank")
+     .select(*docs.columns, F.col(p + "shard").alias(shard_col)).write.partitionBy(shard_col).parquet(folder))
 
 
-def read_shards(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
-    """The rows of :func:`write_shards`, whose input had ``schema``, with ``shard`` from 0 and ``slot``, the gapless position in it."""
-    rows = spark.read.schema(T.StructType([*schema, T.StructField("shard", T.IntegerType())])).parquet(folder).select(
-        "*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+def read_shards(spark: SparkSession, folder: str, schema: T.StructType, shard_col: str = "shard", slot_col: str = "slot") -> DataFrame:
+    """The rows of :func:`write_shards`, whose input had ``schema``, with their shard from 0 and their gapless position in it."""
+    rows = spark.read.schema(T.StructType([*schema, T.StructField(shard_col, T.IntegerType())])).parquet(folder)
+    p = free_prefix(rows)
+    rows = rows.select("*", F.col("_metadata.file_name").alias(p + "file"), F.col("_metadata.row_index").alias(p + "row"))
     # Names grow longer when the numbers in them do.
-    earlier = Window.partitionBy("shard").orderBy(F.length("_file"), "_file").rowsBetween(Window.unboundedPreceding, -1)
-    files = rows.groupBy("shard", "_file").agg(F.count(F.lit(1)).alias("_rows")).select(
-        "shard", "_file", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"))
-    return rows.join(F.broadcast(files), ["shard", "_file"]).select(
-        *schema.names, "shard", (F.col("_before") + F.col("_row")).alias("slot"))
+    earlier = Window.partitionBy("shard").orderBy(F.length("file"), "file").rowsBetween(Window.unboundedPreceding, -1)
+    files = rows.groupBy(F.col(shard_col).alias("shard"), F.col(p + "file").alias("file")).agg(F.count(F.lit(1)).alias("rows")).select(
+        F.col("shard").alias(p + "of"), F.col("file").alias(p + "name"), F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias(p + "before"))
+    return rows.join(F.broadcast(files), (F.col(shard_col) == F.col(p + "of")) & (F.col(p + "file") == F.col(p + "name"))).select(
+        *schema.names, shard_col, (F.col(p + "before") + F.col(p + "row")).alias(slot_col))
 
 
 def curve_shards(docs: DataFrame, shards: int = 24, dimensions: tuple[str, ...] = ("lang", "source", "n_chars"),
@@ -138,9 +142,10 @@ def curve_shards(docs: DataFrame, shards: int = 24, dimensions: tuple[str, ...]
     ``text_crc32``, ``law`` (``rows``), ``shard`` and ``slot``.  Null texts count
     as empty.
     """
-    folder = work_folder(docs.sparkSession, "shards")
-    write_shards(docs, folder, shards, dimensions, id_col, text_col)
+    folder, prefix = work_folder(docs.sparkSession, "shards"), free_prefix(docs)
+    shard_col, slot_col = prefix + "shard", prefix + "slot"
+    write_shards(docs, folder, shards, dimensions, id_col, text_col, shard_col)
     text = F.coalesce(F.col(text_col), F.lit(""))
-    return read_shards(docs.sparkSession, folder, docs.schema).select(
+    return read_shards(docs.sparkSession, folder, docs.schema, shard_col, slot_col).select(
         id_col, (F.octet_length(text) + F.lit(8)).cast("bigint").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
-        F.lit("rows").alias("law"), "shard", "slot")
+        F.lit("rows").alias("law"), F.col(shard_col).alias("shard"), F.col(slot_col).alias("slot"))

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.llm.components import connected_components
-from tarmac.llm.storage import stored
+from tarmac.llm.storage import free_prefix
+from tarmac.sources.tables import stored
 
 HASH_SEED = 42
 _STRIDE = 1 << 16
@@ -94,14 +95,15 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2,
 def without_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2,
                             id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row of each group of :func:`near_duplicates`: that with the smallest id, or one without an id if no other is there."""
-    text_hash = F.xxhash64(text_col)
-    rows = docs.select(text_hash.alias("_hash"), F.col(id_col).alias("_id")).groupBy("_hash", "_id").agg(F.count(F.lit(1)).alias("_rows"))
-    first = F.struct(F.col("_id").isNull().alias("none"), "_id", "_hash", "_rows")
-    groups = near_duplicates(docs.select(text_hash.alias("_hash"), text_col), shingle_words, max_bits, "_hash", text_col).select(
-        "_hash", "component_id").distinct()
-    kept = stored(rows.groupBy("_hash").agg(F.min(first).alias("first")).join(groups, "_hash").groupBy("component_id").agg(
-        F.min("first").alias("first")).select("first._id", "first._hash", "first._rows"), "kept")
-    found = docs.join(kept, F.col(id_col).eqNullSafe(F.col("_id")) & (text_hash == F.col("_hash")))
-    if kept.where("_rows > 1").take(1):  # rows that repeat both id and text
-        found = found.where("_rows = 1").unionByName(found.where("_rows > 1").dropDuplicates(["_id", "_hash"]))
+    prefix = free_prefix(docs)
+    text_hash, (name, print_of, rows_of) = F.xxhash64(text_col), (prefix + n for n in ("id", "hash", "rows"))
+    rows = docs.select(text_hash.alias("hash"), F.col(id_col).alias("id")).groupBy("hash", "id").agg(F.count(F.lit(1)).alias("rows"))
+    first = F.struct(F.col("id").isNull().alias("none"), "id", "hash", "rows")
+    groups = near_duplicates(docs.select(text_hash.alias("hash"), F.col(text_col).alias("text")), shingle_words, max_bits, "hash").select(
+        "hash", "component_id").distinct()
+    kept = stored(rows.groupBy("hash").agg(F.min(first).alias("first")).join(groups, "hash").groupBy("component_id").agg(
+        F.min("first").alias("first")).select(*(F.col(f"first.{n}").alias(prefix + n) for n in ("id", "hash", "rows"))), "kept")
+    found = docs.join(kept, F.col(id_col).eqNullSafe(F.col(name)) & (text_hash == F.col(print_of)))
+    if kept.where(F.col(rows_of) > 1).take(1):  # rows that repeat both id and text
+        found = found.where(F.col(rows_of) == 1).unionByName(found.where(F.col(rows_of) > 1).dropDuplicates([name, print_of]))
     return found.select(*docs.columns)

@@ -1,26 +1,23 @@
-"""Intermediate tables in the shared work folder, and row positions over a whole table."""
+"""Row positions over a whole table, and names for helper columns."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarmac.session import work_folder
+from tarmac.sources.tables import stored
 
 # monotonically_increasing_id() keeps the partition above these bits and the row's place below.
 _PLACE_BITS = 33
 PLACES = (1 << _PLACE_BITS) - 1
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to a new folder on shared storage and return the table read from there.
-
-    Later steps read the files, so they neither repeat the work above nor
-    depend on the executors that did it.
-    """
-    path = work_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+def free_prefix(df: DataFrame) -> str:
+    """A beginning for the names of helper columns that no column of ``df`` has."""
+    prefix = "_"
+    while any(name.startswith(prefix) for name in df.columns):
+        prefix += "_"
+    return prefix
 
 
 def placed(df: DataFrame, order: list[str | Column], name: str) -> DataFrame:

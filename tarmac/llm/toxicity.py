@@ -102,7 +102,8 @@ def learn_lexicon(docs: DataFrame, most: int = 2000, least_documents: int = 4, p
 
     ``docs`` has ``text`` and ``label``.  A term must stand in at least
     ``least_documents`` toxic documents, which make up ``purity`` of all that
-    hold it.  Terms of more documents come first, longer ones among equals;
+    hold it.  Terms of more documents come first, longer ones among equals, up
+    to ``most`` terms, as the lexicon goes to every task;
     a stem that an earlier one covers is left out.  Words stay beside the stems
     that cover them, as only they are also found misspelled.
     """
@@ -132,13 +133,15 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, folds: int = 4, held_out
     Returns per document: ``id_col``, ``held_out`` (its fold gave no labels),
     ``score`` from 0 to 1 and ``predicted``.  A lexicon and the weights of
     its hits are learned from at most ``max_labels`` labelled documents outside
-    fold ``held_out`` of ``folds``.  Scores depend on the whole text alone;
+    fold ``held_out`` of ``folds``; a fifth of them gives no terms and sets how
+    sure the scores are.  Scores depend on the whole text alone;
     null counts as empty.  Without labels every score lies near one half.
     """
     known = training_labels(labels, label_col, fold("doc_id", folds) == held_out, max_labels)
     sample = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(
-        F.broadcast(known), F.col("id") == F.col("label_id")).select("text", "label")
-    lexicon = learn_lexicon(sample)
+        F.broadcast(known), F.col("id") == F.col("label_id")).select(
+        "text", "label", (F.pmod(F.xxhash64("id"), F.lit(5)) == 0).alias("check"))
+    lexicon = learn_lexicon(sample.where("NOT check"))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         matcher = Matcher(list(lexicon))
@@ -146,9 +149,11 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, folds: int = 4, held_out
             values = [features(text.as_py(), matcher, lexicon) for text in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(values, pa.list_(pa.float64()))], ["id", "features"])
 
-    rows = sample.select(F.col("label").cast("bigint"), "text").mapInArrow(measure, "id bigint, features array<double>").collect()
+    marks = 2 * F.col("label") + F.col("check").cast("int")
+    rows = sample.select(marks.cast("bigint"), "text").mapInArrow(measure, "id bigint, features array<double>").collect()
     rows.sort()
-    network = Network(np.array([r.features for r in rows], float).reshape(len(rows), 5), np.array([r.id for r in rows]), hidden=8)
+    marked = np.array([r.id for r in rows], np.int64)
+    network = Network(np.array([r.features for r in rows], float).reshape(len(rows), 5), marked >> 1, hidden=8, check=(marked & 1).astype(bool))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in measure(batches):

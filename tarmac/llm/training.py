@@ -31,7 +31,8 @@ class Network:
     """Two layers: tanh units, then one logit, divided by a temperature that a validation part sets."""
 
     def __init__(self, features: np.ndarray, labels: np.ndarray, hidden: int = 32, epochs: int = 80,
-                 rate: float = 0.01, decay: float = 1e-4, seed: int = 7):
+                 rate: float = 0.01, decay: float = 1e-4, seed: int = 7, check: np.ndarray | None = None):
+        """``check`` marks the rows of the validation part; by default it is a random fifth."""
         rng = np.random.default_rng(seed)
         self.centre = features.mean(0) if len(features) else np.zeros(features.shape[1])
         self.spread = features.std(0) + 1e-6 if len(features) else np.ones(features.shape[1])
@@ -41,7 +42,10 @@ class Network:
         if not len(features):
             return
         order = rng.permutation(len(features))
-        check, train = order[:len(order) // 5], order[len(order) // 5:]
+        if check is None:
+            check, train = order[:len(order) // 5], order[len(order) // 5:]
+        else:
+            check, train = order[check[order]], order[~check[order]]
         x, y = (features - self.centre) / self.spread, labels.astype(float)
         steps = [(np.zeros_like(w), np.zeros_like(w)) for w in self.weights]
         t = 0

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import random
+import zlib
 
 import numpy as np
 from pyspark.sql import functions as F
 
-from tarmac.llm.quality import good_documents, quality_scores
+from tarmac.llm.quality import DIMENSIONS, SIGNS, buckets_of, good_documents, quality_scores, word_vectors
 from tarmac.llm.toxicity import Matcher, features, learn_lexicon, toxicity_scores
 
 DOCS = "doc_id bigint, text string, label string, features string"
@@ -82,3 +83,20 @@ def test_rows_that_share_an_id_are_judged_by_their_own_texts(spark, sf001):
     alike = docs.withColumn("copy", F.col("doc_id")).unionByName(docs.selectExpr("CAST(NULL AS BIGINT) AS doc_id", "* EXCEPT (doc_id)", "doc_id AS copy"))
     got = good_documents(alike, labels).groupBy("copy").count().collect()
     assert 0 < len(got) < docs.count() and {r["count"] for r in got} == {2}
+
+
+def test_word_vectors_sum_the_vectors_of_their_texts(spark):
+    texts = ["a b a", "b c!", None, "", "a b a", "é"]
+    sums = {}
+    for text in texts:
+        data = (text or "").encode()
+        rng = np.random.default_rng(zlib.crc32(data))
+        signature = np.zeros(DIMENSIONS)
+        for place, sign in zip(rng.integers(DIMENSIONS, size=SIGNS), rng.choice((-1.0, 1.0), SIGNS)):
+            signature[place] += sign
+        for bucket in buckets_of(data):
+            sums[bucket] = sums.get(bucket, 0) + signature
+    vectors = word_vectors(spark.createDataFrame([(t,) for t in texts], "text string").repartition(3))
+    assert set(np.flatnonzero(np.abs(vectors).sum(1))) == set(sums) and len(sums) == 5
+    for bucket, total in sums.items():
+        assert np.allclose(vectors[bucket], total / np.linalg.norm(total), atol=1e-6)

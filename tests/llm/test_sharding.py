@@ -71,3 +71,13 @@ def test_shards_hold_whole_rows_and_filters_skip_files(spark, scratch, monkeypat
     for column, value in ((2, "b"), (4, 2500)):
         ranges = [f.metadata.row_group(0).column(column).statistics for f in files]
         assert sum(r.min <= value <= r.max for r in ranges) < len(files) / 2
+
+
+def test_columns_named_like_the_result_and_slices_of_even_bytes(spark, monkeypatch):
+    monkeypatch.setattr("tarmac.llm.sharding.SLICE_BYTES", 5000)
+    monkeypatch.setattr("tarmac.llm.sharding.MAX_SLICES", 40)
+    rows = [(i, "x" * (2000 if i % 9 == 0 else 5), "a", i) for i in range(900)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, _curve string, shard int")
+    got = curve_shards(docs, 7, ("doc_id",)).collect()
+    assert sorted(Counter(r.shard for r in got).values()) == [128] * 3 + [129] * 4
+    assert {r.doc_id for r in got} == set(range(900))
