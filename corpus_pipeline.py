@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tarmac.llm import decontamination, mixing, quality, simhash
 from tarmac.llm.jobs import tokenized
-from tarmac.llm.storage import stored
-from tarmac.sources.tables import read_table
+from tarmac.sources.tables import read_table, stored
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
