@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -112,9 +113,10 @@ def quality_scores(docs: DataFrame, labels: DataFrame, folds: int = 3, held_out:
 def good_documents(docs: DataFrame, labels: DataFrame, threshold: float = 0.5, text_col: str = "text", **options) -> DataFrame:
     """The rows of ``docs`` that :func:`quality_scores` would not reject, each judged where it lies: no text is shuffled."""
     scores_of = learn_quality(docs, labels, text_col=text_col, **options)
+    place = docs.columns.index(text_col)
 
-    @F.arrow_udf("double")
-    def score(texts: pa.Array) -> pa.Array:
-        return scores_of(texts)
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pc.greater_equal(scores_of(batch.column(place).cast(pa.binary())), threshold))
 
-    return docs.where(score(F.col(text_col).cast("binary")) >= threshold)
+    return docs.mapInArrow(keep, docs.schema)
