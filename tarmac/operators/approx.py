@@ -42,15 +42,22 @@ def approx_distinct_words(lines: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
     return per_file.unionByName(total)
 
 
+# The largest frequent-items sketch that Spark makes.
+MAX_TRACKED = 1_000_000
+
+
 def approx_top_words(lines: DataFrame, k: int = 100, error: float = 0.0005) -> DataFrame:
     """Up to k frequent words with estimates ``est_n`` that miss by at most ``error * N``.
 
     Any word whose exact count exceeds the k-th largest exact count by more
     than ``2 * error * N`` is returned.  Each task keeps a frequent-items
-    sketch of a fixed number of words.
+    sketch of a fixed number of words.  Raises ValueError for an ``error`` too
+    small for any sketch.
     """
     # A sketch that tracks m words misses a count by at most 3.5 * N / m.
-    tracked = min(1_000_000, max(k, math.ceil(3.5 / error)))
+    tracked = max(k, math.ceil(3.5 / error))
+    if tracked > MAX_TRACKED:
+        raise ValueError(f"error must be at least {3.5 / MAX_TRACKED} and k at most {MAX_TRACKED}")
     top = word_occurrences(lines).agg(F.expr(f"approx_top_k(word, {k}, {tracked})").alias("top"))
     return top.select(F.inline("top")).toDF("word", "est_n")
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarmac.functions import is_int_text, strict_int
+from tarmac.functions import day_number, is_int_text, strict_int
 from tarmac.operators.flights import with_punctuality_flags
 from tarmac.operators.punctuality import RATE_COLUMNS, punctuality_counts, rates_from_counts
 from tarmac.sources.flight_lines import BLANK, HEADER, RECORD, SHORT, line_kinds
@@ -84,6 +84,9 @@ def flight_field_quality(records: DataFrame) -> DataFrame:
     return totals.select(F.inline(rows))
 
 
+DAY_MICROS = 86_400_000_000
+
+
 def late_flight_files(typed: DataFrame, late_days: float = 31) -> DataFrame:
     """Files that landed more than ``late_days`` after the end of their latest flight month.
 
@@ -97,11 +100,15 @@ def late_flight_files(typed: DataFrame, late_days: float = 31) -> DataFrame:
         F.min("loaded_at").alias("loaded_at"),
     )
     y, m = F.floor(F.col("_ym") / 12), F.pmod("_ym", F.lit(12)) + 1
+    next_month = day_number(F.when(m == 12, y + 1).otherwise(y), m % 12 + 1, F.lit(1))
+    # Whole days and the rest apart, so that no year overflows.
+    micros, rest = F.unix_micros("loaded_at"), F.pmod(F.unix_micros("loaded_at"), F.lit(DAY_MICROS))
+    lateness = (micros - rest) / DAY_MICROS - next_month + rest / DAY_MICROS
     out = per_file.select(
         "src_file",
         F.format_string("%04d-%02d", y, m).alias("flight_month"),
         "loaded_at",
-        days_after_month(F.col("loaded_at"), y, m).alias("lateness_days"),
+        lateness.alias("lateness_days"),
     )
     return out.filter(F.col("lateness_days") > late_days)
 

@@ -67,17 +67,16 @@ FLIGHT_FIELD_QUALITY_SQL = records_cte(24) + "\nUNION ALL\n".join(
         ("cancelled", 0, 1), ("diverted", 0, 1)))
 
 LATE_FLIGHT_FILES_SQL = records_cte(24) + """, per AS (
-  SELECT src_file, min(loaded_at) AS loaded_at, max(CAST(year_n AS BIGINT) * 100 + month_n) AS ym
+  SELECT src_file, min(loaded_at) AS loaded_at, max({'y': CAST(year_n AS BIGINT), 'm': month_n}) AS ym
   FROM tw WHERE year_n IS NOT NULL AND month_n BETWEEN 1 AND 12 GROUP BY src_file
 ), e AS (
-  SELECT *, ym // 100 AS y, ym % 100 AS m FROM per
+  SELECT *, ym.y AS y, ym.m AS m FROM per
 ), d AS (
   SELECT src_file, printf('%04d-%02d', y, m) AS flight_month, loaded_at,
-         (epoch_us(loaded_at) - epoch_us(make_timestamp(ny, nm, 1, 0, 0, 0))) / 86400000000.0
-           AS lateness_days
-  FROM (SELECT *, CASE WHEN m = 12 THEN y + 1 ELSE y END AS ny,
-               CASE WHEN m = 12 THEN 1 ELSE m + 1 END AS nm FROM e)
-  WHERE ny BETWEEN 1 AND 9999
+         -- Days from 1970 to the next month, with years that start in March.
+         epoch_us(loaded_at) / 86400000000.0 - (365 * ny + floor(ny / 4) - floor(ny / 100) + floor(ny / 400)
+           + floor((nm * 153 + 2) / 5) - 719468) AS lateness_days
+  FROM (SELECT *, CASE WHEN m = 1 THEN y - 1 ELSE y END AS ny, (m + 10) % 12 AS nm FROM e)
 )
 SELECT src_file, flight_month, loaded_at, CAST(lateness_days AS DOUBLE) AS lateness_days
 FROM d WHERE lateness_days > 31"""

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tarmac.operators import carriers, durations, flights, punctuality, reports
 from tarmac.plans import inputs
 from tarmac.plans.inputs import PROJECTION_FIELDS, REPORT_FIELDS
+from tarmac.session import work_folder
 from tarmac.sources import flight_lines as fl
 from tarmac.sources import sinks
 from tarmac.sources.carrier_lines import carrier_directory as parse_directory
@@ -82,9 +84,16 @@ def monthly_punctuality_report(spark: SparkSession, root: str, ranges: int = 2)
     return reports.punctuality_report(monthly_punctuality(spark, root), ranges)
 
 
-def monthly_report_ranges(spark: SparkSession, root: str, ranges: int = 2) -> DataFrame:
-    """The formatted monthly report split into ``ranges`` contiguous month ranges."""
-    return reports.punctuality_report(monthly_punctuality(spark, root), ranges)
+def monthly_report_ranges(spark: SparkSession, root: str, ranges: int = 2, out: str | None = None) -> DataFrame:
+    """Write the formatted monthly report in ``ranges`` contiguous month ranges, and read it back.
+
+    Without ``out`` the files go to a new folder under the session's
+    checkpoint root.
+    """
+    out = out or work_folder(spark, "month-ranges")
+    sinks.write_ranges(reports.punctuality_report(monthly_punctuality(spark, root), ranges), out, "month_range", "month")
+    return sinks.read_ranges(spark, out, "month_range").select(
+        "month_range", F.substring_index("line", ",", 1).cast("int").alias("month"), "line")
 
 
 def year_month_punctuality(spark: SparkSession, root: str, late_at: int = 5) -> DataFrame:

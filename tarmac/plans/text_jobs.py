@@ -41,9 +41,15 @@ def initial_counts(spark: SparkSession, root: str) -> DataFrame:
     return text.initial_counts(inputs.text_lines(spark, root))
 
 
-def token_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Occurrences of each case-sensitive token."""
-    return text.token_counts(inputs.text_lines(spark, root))
+def token_counts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the occurrences of each case-sensitive token as ``(token,n)`` lines, and read them back.
+
+    Without ``out`` the files go to a new folder under the session's
+    checkpoint root.
+    """
+    out = out or work_folder(spark, "token-counts")
+    sinks.write_pairs(text.token_counts(inputs.text_lines(spark, root)), out, "token")
+    return sinks.read_pairs(spark, out, "token")
 
 
 def word_count_shards(spark: SparkSession, root: str, shards: int = 3, out: str | None = None) -> DataFrame:

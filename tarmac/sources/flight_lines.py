@@ -111,23 +111,22 @@ def flight_fields(lines: DataFrame, min_fields: int = 24) -> DataFrame:
     return split_records(lines, min_fields)
 
 
-class MalformedLinesError(ValueError):
-    """Raised when flight input holds blank or short lines and they were not to be dropped."""
-
-
 def read_flights(spark, path: str, min_fields: int = 24, on_malformed: str = "fail") -> DataFrame:
     """Read delivered flight text files into the 29 named string fields.
 
     Header lines are skipped wherever they occur.  ``on_malformed`` decides
-    what happens to blank and short lines: ``"fail"`` checks the input
-    once and raises :class:`MalformedLinesError` if there is any,
-    ``"drop"`` leaves them out (:func:`malformed_lines` lists them).
+    what happens to blank and short lines: ``"fail"`` stops the query that
+    reads the first of them, ``"drop"`` leaves them out
+    (:func:`malformed_lines` lists them).  Either way the files are read once.
     """
     from tarmac.sources.tables import read_text_files
 
     if on_malformed not in ("fail", "drop"):
         raise ValueError("on_malformed must be 'fail' or 'drop'")
     lines = read_text_files(spark, path)
-    if on_malformed == "fail" and not malformed_lines(lines, min_fields).isEmpty():
-        raise MalformedLinesError(f"{path} holds blank or short lines (fewer than {min_fields} fields)")
+    if on_malformed == "fail":
+        text = strip_cr(F.col("line"))
+        message = F.concat(F.col("src_file"), F.lit(f" holds a blank or short line (fewer than {min_fields} fields)"))
+        lines = lines.where(F.when(text.rlike(HEADER_PATTERN), False).when(is_record(text, min_fields), True).otherwise(
+            F.raise_error(message).cast("boolean")))
     return split_records(lines, min_fields, keep=("src_file",))

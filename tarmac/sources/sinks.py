@@ -79,6 +79,15 @@ def write_pairs(counts: DataFrame, path: str, key: str, value: str = "n") -> Non
     _write_text(counts.select(line.alias("value")), path)
 
 
+def read_pairs(spark: SparkSession, path: str, key: str, value: str = "n") -> DataFrame:
+    """Read the files of :func:`write_pairs`: the key as text, and its count."""
+    rows = spark.read.option("lineSep", "\n").text(path)
+    count = F.substring_index("value", ",", -1)
+    return rows.select(
+        F.substring(F.col("value"), F.lit(2), F.length("value") - F.length(count) - 2).alias(key),
+        F.rtrim(count, F.lit(")")).cast("bigint").alias(value))
+
+
 def write_ranges(report: DataFrame, path: str, range_col: str, order_col: str,
                  line_col: str = "line") -> None:
     """Write one folder per value of ``range_col`` (``range_col=N``), lines in ``order_col`` order.
@@ -89,3 +98,9 @@ def write_ranges(report: DataFrame, path: str, range_col: str, order_col: str,
     ordered = report.repartition(F.col(range_col)).sortWithinPartitions(range_col, order_col)
     (ordered.select(range_col, F.col(line_col).alias("value"))
      .write.mode("errorifexists").partitionBy(range_col).text(path))
+
+
+def read_ranges(spark: SparkSession, path: str, range_col: str) -> DataFrame:
+    """Read the folders of :func:`write_ranges`: the number of each line's range, and ``line``."""
+    rows = spark.read.schema(f"value string, {range_col} int").option("lineSep", "\n").text(path)
+    return rows.select(range_col, F.col("value").alias("line"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 from collections import Counter
 
 import duckdb
@@ -14,7 +15,7 @@ LINE_TABLES = ("flight_lines", "carrier_lines", "text_lines", "daily_flight_line
 def duckdb_rows(root: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in LINE_TABLES:
+    for name in filter(lambda n: os.path.exists(f"{root}/{n}.parquet"), LINE_TABLES):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{root}/{name}.parquet')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]

@@ -143,7 +143,7 @@ def test_landing_delay_statements_agree_on_garbled_years(spark, tmp_path):
     rows = [("f.csv", 0, at, "year,month,dayofmonth")]
     for i, (y, m) in enumerate(years, start=1):
         rows.append(("f.csv", i * 100, at, f"{y},{m},2,{tail}"))
-    rows.append(("g.csv", 0, at, f"2147483647,12,2,{tail}"))
+    rows += [("g.csv", 0, at, f"2147483647,12,2,{tail}"), ("h.csv", 0, at, f"-5,6,2,{tail}"), ("i.csv", 0, at, f"-2147483648,1,2,{tail}")]
     root = str(tmp_path)
     _write_line_tables(root, rows)
     for name in ["late_flight_share_by_landing_delay", "late_flight_files"]:
@@ -152,6 +152,7 @@ def test_landing_delay_statements_agree_on_garbled_years(spark, tmp_path):
         cols, expected = oracle.duckdb_rows(root, getattr(file_sql, name.upper() + "_SQL"))
         assert cols == df.columns
         assert oracle.same(got, expected), oracle.diff(got, expected)
+    assert {r[0] for r in got} == {"h.csv", "i.csv"}
 
 
 def test_lateness_does_not_follow_the_session_time_zone(spark):

@@ -213,3 +213,8 @@ def test_no_flight_is_on_both_sides_of_the_split(spark, sf001):
     rows = model.model_rows(inputs.records(spark, sf001))
     sides = rows.groupBy("flight").agg(F.count_distinct("held_out").alias("n"))
     assert sides.where("n > 1").count() == 0 and rows.where("held_out").count() > 0
+
+
+def test_an_error_below_any_sketch_is_refused(spark):
+    with pytest.raises(ValueError, match="error must be at least"):
+        approx.approx_top_words(spark.range(0), error=1e-6)

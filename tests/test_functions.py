@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tarmac.functions import (
+    day_number,
     decimal_format,
     double_text,
     field_count,
@@ -68,3 +69,18 @@ def test_decimal_format_rounds_half_even_on_the_binary_value(spark):
     assert rates[:4] == ["00.7812", "66.6667", "100.0000", "00.0000"]
     means = _eval(spark, values, lambda c: decimal_format(c, "0000.00"), "double")
     assert means[4:] == ["0085.33", "-0003.50", "0000.12", "0002.67"]
+
+
+def test_day_numbers_follow_the_calendar(spark):
+    import datetime as dt
+
+    dates = [(y, m, d) for y in (1, 4, 100, 1600, 1900, 1970, 2000, 2007, 2008, 9999) for m in range(0, 14) for d in (0, 1, 28, 29, 30, 31, 32)]
+    rows = spark.createDataFrame(dates, "y int, m int, d int").select("*", day_number(F.col("y"), F.col("m"), F.col("d")).alias("n")).collect()
+    for r in rows:
+        try:
+            want = (dt.date(r.y, r.m, r.d) - dt.date(1970, 1, 1)).days
+        except ValueError:
+            want = None
+        assert r.n == want, r
+    far = spark.range(1).select(day_number(F.lit(2147483647), F.lit(1), F.lit(1)) - day_number(F.lit(2147483247), F.lit(1), F.lit(1)))
+    assert far.first()[0] == 146_097

@@ -6,7 +6,7 @@ import pytest
 
 from tarmac.plans import flight_jobs
 from tarmac.sources.carrier_lines import read_carriers
-from tarmac.sources.flight_lines import MalformedLinesError, read_flights
+from tarmac.sources.flight_lines import read_flights
 from tarmac.sources.tables import read_line_table, read_lines, write_line_table
 
 # Made-up flight records and directory rows for the test.
@@ -28,8 +28,9 @@ def test_read_lines_keeps_blank_lines_and_carriage_returns(spark, tmp_path):
 def test_read_flights_fails_or_drops_malformed_lines(spark, tmp_path):
     _write(tmp_path, "m.csv", ["Year,Month,DayofMonth", REC.format(m=1, d=7), "",
                                "2005,1,short", REC.format(m=2, d=-3)])
-    with pytest.raises(MalformedLinesError):
-        read_flights(spark, str(tmp_path))
+    for action in (lambda df: df.count(), lambda df: df.select("month").collect()):
+        with pytest.raises(Exception, match="m.csv holds a blank or short line"):
+            action(read_flights(spark, str(tmp_path)))
     got = sorted((r.month, r.arr_delay) for r in
                  read_flights(spark, str(tmp_path), on_malformed="drop").collect())
     assert got == [("1", "7"), ("2", "-3")]

@@ -185,3 +185,20 @@ def test_word_counts_by_landing_month_match_brute_force(spark, sf001, corpus):
     got = {(r.landing_month, r.word): r.n
            for r in text_jobs.word_counts_by_landing_month(spark, sf001).collect()}
     assert got == per_month
+
+
+def test_jobs_write_what_the_operators_count(spark, scratch):
+    path, plain = f"{scratch}/prose.parquet", f"{scratch}/prose.txt"
+    line_table(spark, [*PROSE, "a,(b),,c) d"], "prose.txt").write.parquet(path)
+    with open(plain, "w", encoding="utf-8") as file:
+        file.writelines(f"{line}\n" for line in WORDS)
+    lines = spark.read.parquet(path)
+    text_jobs.word_length_counts_job(spark, path, f"{scratch}/lengths", 2)
+    text_jobs.initial_counts_job(spark, path, f"{scratch}/initials", 2)
+    text_jobs.token_counts_job(spark, path, f"{scratch}/tokens")
+    text_jobs.text_files_line_counts_job(spark, plain, f"{scratch}/lines")
+    lengths = {str(k): n for k, n in _counts(text.word_length_counts(lines), "length").items()}
+    assert _counts(sinks.read_counts(spark, f"{scratch}/lengths", "length"), "length") == lengths
+    assert _counts(sinks.read_counts(spark, f"{scratch}/initials", "initial"), "initial") == _counts(text.initial_counts(lines), "initial")
+    assert _counts(sinks.read_pairs(spark, f"{scratch}/tokens", "token"), "token") == _counts(text.token_counts(lines), "token")
+    assert _counts(sinks.read_counts(spark, f"{scratch}/lines", "line"), "line") == collections.Counter(w.strip() for w in WORDS)
