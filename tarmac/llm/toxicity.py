@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -133,7 +133,8 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, folds: int = 4, held_out
     Returns per document: ``id_col``, ``held_out`` (its fold gave no labels),
     ``score`` from 0 to 1 and ``predicted``.  A lexicon and the weights of
     its hits are learned from at most ``max_labels`` labelled documents outside
-    fold ``held_out`` of ``folds``; a fifth of them gives no terms and sets how
+    fold ``held_out`` of ``folds``.  The weights come from a lexicon of four
+    fifths of them, and the last fifth, whose terms it has not seen, sets how
     sure the scores are.  Scores depend on the whole text alone;
     null counts as empty.  Without labels every score lies near one half.
     """
@@ -141,22 +142,26 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, folds: int = 4, held_out
     sample = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(
         F.broadcast(known), F.col("id") == F.col("label_id")).select(
         "text", "label", (F.pmod(F.xxhash64("id"), F.lit(5)) == 0).alias("check"))
-    lexicon = learn_lexicon(sample.where("NOT check"))
 
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        matcher = Matcher(list(lexicon))
-        for batch in batches:
-            values = [features(text.as_py(), matcher, lexicon) for text in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(values, pa.list_(pa.float64()))], ["id", "features"])
+    def measure(lexicon: dict[str, float]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            matcher = Matcher(list(lexicon))
+            for batch in batches:
+                values = [features(text.as_py(), matcher, lexicon) for text in batch.column(1)]
+                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(values, pa.list_(pa.float64()))], ["id", "features"])
+        return measured
 
     marks = 2 * F.col("label") + F.col("check").cast("int")
-    rows = sample.select(marks.cast("bigint"), "text").mapInArrow(measure, "id bigint, features array<double>").collect()
+    rows = sample.select(marks.cast("bigint"), "text").mapInArrow(
+        measure(learn_lexicon(sample.where("NOT check"))), "id bigint, features array<double>").collect()
     rows.sort()
     marked = np.array([r.id for r in rows], np.int64)
     network = Network(np.array([r.features for r in rows], float).reshape(len(rows), 5), marked >> 1, hidden=8, check=(marked & 1).astype(bool))
 
+    measure_all = measure(learn_lexicon(sample))
+
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in measure(batches):
+        for batch in measure_all(batches):
             if batch.num_rows:
                 x = np.array(batch.column(1).to_pylist())
                 yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(network.probabilities(x))], ["id", "score"])
