@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tarmac.operators import connections, corrections, punctuality, rotations
+from tarmac.functions import field_count, strip_cr
+from tarmac.operators import connections, corrections, history, punctuality, rotations
 from tarmac.operators.flights import typed_wide
-from tarmac.operators.upserts import current_flights
+from tarmac.operators.upserts import current_flights, undated_flights
 from tarmac.plans import inputs
-from tarmac.sources.flight_lines import split_records
+from tarmac.session import work_folder
+from tarmac.sources.flight_lines import malformed_lines, split_records
+from tarmac.sources.tables import table_path
 
 DELIVERY = ("src_file", "byte_offset", "loaded_at")
 
@@ -55,3 +59,29 @@ def earliest_arrivals(spark: SparkSession, root: str) -> DataFrame:
 def peak_aircraft_on_ground(spark: SparkSession, root: str) -> DataFrame:
     """Per airport, the most aircraft that stood there at once between two legs."""
     return connections.peak_aircraft_on_ground(_daily_records(spark, root))
+
+
+def monthly_report_history(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the monthly report as it stood after each landing date, and read it back.
+
+    Without ``out`` the files go to a new folder under the session's
+    checkpoint root.
+    """
+    out = out or work_folder(spark, "report-history")
+    monthly_report_history_job(spark, table_path(root, inputs.DAILY_FLIGHT_LINES), out)
+    return spark.read.parquet(f"{out}/history")
+
+
+def monthly_report_history_job(spark: SparkSession, flight_path: str, out: str) -> None:
+    """Write the report history of a flight line table to ``out/history``.
+
+    Blank lines, short ones and records without a full date go to
+    ``out/quarantine`` with the reason.
+    """
+    lines = inputs.lines_at(spark, flight_path)
+    typed = typed_wide(split_records(lines, inputs.REPORT_FIELDS, keep=(*DELIVERY, "line")))
+    undated = undated_flights(typed).select(
+        "src_file", "byte_offset", F.lit("undated").alias("reason"), field_count(strip_cr("line")).alias("fields"), "line")
+    unusable = malformed_lines(lines, inputs.REPORT_FIELDS).unionByName(undated)
+    unusable.write.mode("errorifexists").parquet(f"{out}/quarantine")
+    history.monthly_report_history(typed).write.mode("errorifexists").parquet(f"{out}/history")

@@ -119,3 +119,25 @@ PEAK_AIRCRAFT_ON_GROUND_SQL = _current_cte("daily_flight_lines") + """, legs AS
 SELECT airport, (SELECT count(*) FROM stays WHERE stays.airport = standing.airport) AS stays, max(n) AS peak,
        strftime(TIMESTAMP '1970-01-01' + to_minutes(arg_max(arrives, (n, -arrives))), '%Y-%m-%d %H:%M') AS peak_at
 FROM standing GROUP BY airport"""
+
+MONTHLY_REPORT_HISTORY_SQL = records_cte(24).replace("FROM flight_lines", "FROM daily_flight_lines") + """, r AS (
+  SELECT *, DATE '1970-01-01' + CAST(epoch_us(loaded_at) // 86400000000 AS INTEGER) AS landed
+  FROM tw WHERE year_n IS NOT NULL AND month_n BETWEEN 1 AND 12 AND day_n IS NOT NULL
+), days AS (
+  SELECT DISTINCT year_n, month_n, landed AS as_of FROM r
+), known AS (
+  SELECT *, min(landed) OVER flight < as_of AND max(landed) OVER flight = as_of AS again
+  FROM days JOIN r USING (year_n, month_n) WHERE landed <= as_of
+  WINDOW flight AS (PARTITION BY as_of, year_n, month_n, day_n, carrier, flight_num, origin)
+  QUALIFY row_number() OVER (PARTITION BY as_of, year_n, month_n, day_n, carrier, flight_num, origin
+                             ORDER BY loaded_at DESC, src_file DESC, byte_offset DESC) = 1
+)
+SELECT year_n AS year, month_n AS month, as_of, count(*) AS flights,
+       count(*) FILTER (arr_delay_n < 5) / count(*) * 100.0 AS pct_arr_on_time,
+       count(*) FILTER (dep_delay_n < 5) / count(*) * 100.0 AS pct_dep_on_time,
+       count(*) FILTER (arr_delay_n >= 5) / count(*) * 100.0 AS pct_arr_late,
+       count(*) FILTER (dep_delay_n >= 5) / count(*) * 100.0 AS pct_dep_late,
+       count(*) FILTER (cancelled_b) / count(*) * 100.0 AS pct_cancelled,
+       count(*) FILTER (diverted_b) / count(*) * 100.0 AS pct_diverted,
+       count(*) FILTER (again) AS redelivered
+FROM known GROUP BY ALL"""

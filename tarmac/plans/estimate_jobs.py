@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tarmac.operators import approx, model, reach
+from tarmac.operators import approx, effects, model, reach
 from tarmac.plans import inputs
 from tarmac.plans.inputs import PROJECTION_FIELDS, REPORT_FIELDS
 
@@ -53,3 +53,9 @@ def airport_reachability(spark: SparkSession, root: str) -> DataFrame:
 def late_arrival_model(spark: SparkSession, root: str) -> DataFrame:
     """Held-out flights scored by a late-arrival model trained on the others."""
     return model.late_arrival_model(inputs.records(spark, root, REPORT_FIELDS))
+
+
+def carrier_and_airport_effects(spark: SparkSession, root: str, penalty: float = 10.0) -> DataFrame:
+    """The late arrivals that each carrier, origin and destination adds by itself."""
+    typed = inputs.typed(spark, root, keep=("src_file", "byte_offset", "loaded_at"))
+    return effects.carrier_and_airport_effects(typed, penalty)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.operators import keywords, similar_files, text
+from tarmac.operators import collocations, keywords, similar_files, text
 from tarmac.plans import inputs
 from tarmac.session import work_folder
 from tarmac.sources import sinks
@@ -98,6 +98,11 @@ def text_count_totals(spark: SparkSession, root: str) -> DataFrame:
     return text.text_count_totals(inputs.text_lines(spark, root))
 
 
+def word_collocations(spark: SparkSession, root: str, min_count: int = 5, min_score: float = 10.83) -> DataFrame:
+    """Neighbouring words that occur together more often than chance explains."""
+    return collocations.word_collocations(inputs.text_lines(spark, root), min_count, min_score)
+
+
 # Jobs that write text -----------------------------------------------------
 
 def line_counts_job(spark: SparkSession, text_path: str, out: str) -> None:
