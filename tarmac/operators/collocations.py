@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tarmac.functions import strip_cr
 from tarmac.operators.files import ORDINAL_SLICE_BYTES
 from tarmac.operators.text import word_array
+from tarmac.session import checkpoint_root
 
 
 def neighbouring_words(lines: DataFrame, slice_bytes: int = ORDINAL_SLICE_BYTES) -> DataFrame:
@@ -43,8 +44,12 @@ def word_collocations(lines: DataFrame, min_count: int = 5, min_score: float = 1
     often it would if words followed each other at random; 10.83 is exceeded by
     chance once in a thousand pairs.  Kept are pairs that occur at least
     ``min_count`` times, more often than expected, and score at least ``min_score``.
+
+    The counted pairs are checkpointed: all totals derive from them, and the
+    text is split into words only once.
     """
-    pairs = neighbouring_words(lines).groupBy("first_word", "second_word").agg(F.count(F.lit(1)).alias("n"))
+    checkpoint_root(lines.sparkSession)
+    pairs = neighbouring_words(lines).groupBy("first_word", "second_word").agg(F.count(F.lit(1)).alias("n")).checkpoint()
     begins = pairs.groupBy("first_word").agg(F.sum("n").cast("double").alias("f"))
     ends = pairs.groupBy("second_word").agg(F.sum("n").cast("double").alias("s"))
     total = begins.agg(F.sum("f").alias("total")).scalar()
