@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tarmac.operators.flights import with_punctuality_flags
 from tarmac.operators.punctuality import COUNT_COLUMNS, punctuality_counts, rates_from_counts
+from tarmac.session import checkpoint_root
 
 FLIGHT_KEY = ("year", "month", "day", "carrier", "flight_num", "origin")
 FLIGHT_VALUES = ("dest", "src_file", "byte_offset", "arr_delay", "dep_delay", "elapsed",
@@ -79,9 +80,11 @@ def refresh_year_month_report(partials: DataFrame | None, report: DataFrame | No
 
     Counts of the batch's files replace any stored counts of the same files,
     so re-applying a batch changes nothing.  Only the (year, month) groups
-    present in the batch are recomputed and upserted into the report.
+    present in the batch are recomputed and upserted into the report.  The
+    batch's counts are checkpointed, so that its lines are parsed once.
     """
-    fresh = file_month_counts(batch, late_at)
+    checkpoint_root(batch.sparkSession)
+    fresh = file_month_counts(batch, late_at).checkpoint()
     if partials is None:
         all_partials = fresh
     else:

@@ -8,18 +8,21 @@ previous version readable and a repeated apply gives the same table.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.operators import carriers, upserts
-from tarmac.operators.flights import TYPED_COLUMNS, typed_flights
+from tarmac.operators.flights import TYPED_COLUMNS, typed_flights, typed_wide
 from tarmac.plans import inputs
 from tarmac.plans.inputs import REPORT_FIELDS
+from tarmac.session import work_folder
 from tarmac.sources import snapshots
 from tarmac.sources.carrier_lines import carrier_directory
 from tarmac.sources.flight_lines import malformed_lines, split_records
-from tarmac.operators.flights import typed_wide
-from tarmac.session import work_folder
+from tarmac.sources.tables import LINE_SCHEMA
 
 YEAR_MONTH_COLUMNS = ("year", "month", "flights", "pct_arr_on_time", "pct_dep_on_time",
                       "pct_arr_late", "pct_dep_late", "pct_cancelled", "pct_diverted")
@@ -62,38 +65,71 @@ def _typed_with_load(lines: DataFrame) -> DataFrame:
     return typed_wide(recs)
 
 
+def _stored_months(spark: SparkSession, root: str, only: set[tuple[int, int]] | None = None) -> DataFrame | None:
+    """The current rows of the keyed table, or of the months in ``only``; None if there are none.
+
+    Each (year, month) is read from the version that last wrote it.
+    """
+    folders = dict(snapshots.committed(spark, root))
+    held: dict[int, list[tuple[int, int]]] = {}
+    for year, month, version in snapshots.read_part(spark, folders[max(folders)], "months").collect():
+        if only is None or (year, month) in only:
+            held.setdefault(version, []).append((year, month))
+    parts = []
+    for version, months in sorted(held.items()):
+        years: dict[int, list[int]] = {}
+        for year, month in months:
+            years.setdefault(year, []).append(month)
+        wanted = reduce(or_, [(F.col("year") == year) & F.col("month").isin(found) for year, found in years.items()])
+        parts.append(snapshots.read_part(spark, folders[version], "flights").where(wanted)
+                     .withColumns({name: F.col(name).cast("int") for name in ("year", "month")}))
+    return reduce(DataFrame.unionByName, parts) if parts else None
+
+
 def apply_flight_batch(spark: SparkSession, lines: DataFrame, root: str) -> str:
     """Merge a batch of flight lines into the keyed flight table stored under ``root``.
 
     Records with a null date part are kept in the version's ``undated``
     quarantine.  Files applied before are skipped, so re-applying a file
     changes nothing.
+
+    Only the months that the batch has records of are read and written again.
+    The part ``months`` of each version names the version that holds each
+    month, so older versions must be kept for as long as it names them.
     """
     typed = _typed_with_load(lines)
     files = lines.select("src_file").distinct()
     current = snapshots.latest(spark, root)
-    if current is None:
-        merged = upserts.merge_flights(None, typed, None)
-        undated = upserts.undated_flights(typed)
-        number = 1
-    else:
-        applied = snapshots.read_part(spark, current[1], "files")
-        table = snapshots.read_part(spark, current[1], "flights")
-        merged = upserts.merge_flights(table, typed, applied)
-        fresh = upserts.undated_flights(typed).join(applied, "src_file", "left_anti")
-        undated = snapshots.read_part(spark, current[1], "undated").unionByName(fresh)
-        files = applied.unionByName(files).distinct()
+    number, applied, table, months = 1, None, None, None
+    if current is not None:
         number = current[0] + 1
+        applied, months = (snapshots.read_part(spark, current[1], name) for name in ("files", "months"))
+        typed = typed.join(applied, "src_file", "left_anti")
+    dated = typed.where("year is not null and month is not null and day is not null")
+    touched = dated.select("year", "month").distinct().withColumn("version", F.lit(number).cast("bigint"))
+    rows = touched.collect()  # one per month
+    touched = spark.createDataFrame(rows, touched.schema)
+    undated = upserts.undated_flights(typed)
+    if current is not None:
+        table = _stored_months(spark, root, {(r.year, r.month) for r in rows})
+        undated = snapshots.read_part(spark, current[1], "undated").unionByName(undated)
+        files = applied.unionByName(files).distinct()
+        months = months.join(touched, ["year", "month"], "left_anti").unionByName(touched)
+    merged = upserts.merge_flights(table, typed, None).hint("rebalance", F.col("year"), F.col("month"))
     return snapshots.write_version(
-        spark, root, number, {"flights": merged, "files": files, "undated": undated})
+        spark, root, number,
+        {"flights": merged, "files": files, "undated": undated, "months": touched if months is None else months},
+        {"flights": ["year", "month"]})
 
 
 def read_keyed_flights(spark: SparkSession, root: str) -> DataFrame:
     """The latest committed keyed flight table."""
-    current = snapshots.latest(spark, root)
-    if current is None:
+    if snapshots.latest(spark, root) is None:
         raise FileNotFoundError(f"no committed flight table under {root}")
-    return snapshots.read_part(spark, current[1], "flights")
+    table = _stored_months(spark, root)
+    if table is None:  # no batch held a dated record
+        return upserts.current_flights(_typed_with_load(spark.createDataFrame([], LINE_SCHEMA)))
+    return table
 
 
 UPSERT_COLUMNS = ("year", "month", "day", "carrier", "flight_num", "origin", "dest", "src_file",

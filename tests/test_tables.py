@@ -43,6 +43,26 @@ def test_keyed_flights_do_not_depend_on_batches(spark, sf0001, scratch):
     assert _rows(table_jobs.read_keyed_flights(spark, root).select(*cols)) == whole
 
 
+def test_months_without_new_records_keep_their_files(spark, scratch):
+    row = "2005,{m},4,5,900,900,1100,1100,AA,77,N1,120,120,100,{d},0,JFK,BOS,500,5,5,0,,0"
+    root = f"{scratch}/keyed"
+
+    def apply(name, at, months, delay):
+        lines = multi_file_table(spark, {name: (at, [row.format(m=m, d=delay) for m in months])})
+        return table_jobs.apply_flight_batch(spark, lines, root)
+
+    def table():
+        return {r.month: (r.arr_delay, r.versions) for r in table_jobs.read_keyed_flights(spark, root).collect()}
+
+    apply("undated", "2005-04-01 00:00:00", ["NA"], 1)
+    assert table() == {}
+    apply("first", "2005-05-01 00:00:00", [2, 3, 13], 5)
+    second = apply("second", "2005-06-01 00:00:00", [3], 40)
+    assert {p.split("/")[-1] for p in glob.glob(f"{second}/flights/year=*/*")} == {"month=3"}
+    apply("second", "2005-06-01 00:00:00", [3], 40)
+    assert table() == {2: (5, 1), 3: (40, 2), 13: (5, 1)}
+
+
 def test_later_delivery_replaces_the_earlier(spark):
     row = "2005,3,4,5,900,900,1100,1100,AA,77,N1,120,120,100,{d},0,JFK,BOS,500,5,5,0,,0"
     lines = multi_file_table(spark, {
