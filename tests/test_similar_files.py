@@ -7,7 +7,7 @@ from itertools import combinations
 
 import pytest
 
-from tarmac.operators.similar_files import similar_files
+from tarmac.operators.similar_files import similar_files, similar_sets
 from tests.conftest import multi_file_table
 
 
@@ -31,3 +31,23 @@ def test_pairs_match_brute_force(spark, scratch, least):
             want[a, b] = (shared, round(shared / everything, 9))
     got = {(r.file_a, r.file_b): (r.shared_words, round(r.similarity, 9)) for r in similar_files(table, least).collect()}
     assert got == want and want
+
+
+def test_pairs_are_compared_without_a_join_by_word(spark, scratch):
+    """Frequent words would join most files with each other."""
+    texts = {f"f{i}": ("2008-01-01 00:00:00", ["the same few words", f"and {i}"]) for i in range(3)}
+    multi_file_table(spark, texts).write.parquet(f"{scratch}/lines")
+    pairs = similar_files(spark.read.parquet(f"{scratch}/lines"))
+    assert "word#" not in pairs._jdf.queryExecution().toString()
+    assert sorted(map(tuple, pairs.collect())) == [(a, b, 5, 5 / 7) for a, b in (("f0", "f1"), ("f0", "f2"), ("f1", "f2"))]
+
+
+def test_blocks_do_not_change_the_pairs(spark, monkeypatch):
+    rng = random.Random(3)
+    sets = {f"f{i:02}": rng.sample(range(40), rng.randrange(1, 40)) for i in range(40)}
+    files = spark.createDataFrame([(f, [str(w) for w in words], len(words)) for f, words in sets.items()], "src_file string, words array<string>, size bigint")
+    want = sum(len({*a} & {*b}) >= 0.4 * len({*a} | {*b}) for a, b in combinations(sets.values(), 2))
+    for block in (1 << 22, 300):
+        monkeypatch.setattr("tarmac.operators.similar_files.BLOCK_WORDS", block)
+        pairs = [frozenset(r[:2]) for r in similar_sets(files, 0.4).collect()]
+        assert len(pairs) == len({*pairs}) == want > 0
