@@ -5,6 +5,10 @@ All times are minutes since 1970-01-01 in local time.  A flight counts with its
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,9 +16,10 @@ from tarmac.functions import clock_minutes, day_number, strict_int
 from tarmac.operators.flights import typed_wide
 from tarmac.operators.rotations import UNKNOWN_TAILS
 from tarmac.operators.upserts import current_flights
-from tarmac.sources.tables import stored
 
 DAY = 24 * 60
+# Pairs of airports whose trips are searched at a time.
+_PAIRS = 1 << 22
 TIMED_VALUES = ("dest", "tail_num", "sched_dep_time", "sched_arr_time", "dep_delay", "arr_delay", "cancelled", "diverted")
 
 
@@ -87,6 +92,47 @@ def cancelled_flight_alternatives(records: DataFrame, chunk_days: int = 32) -> D
         found.flight_num.alias("alt_flight_num"), (found.leaves - F.col("leaves")).alias("wait_minutes"))
 
 
+def _trips(transfer: int) -> Callable[[pa.Table], pa.Table]:
+    never = np.iinfo(np.int64).max // 2
+
+    def trips(hops: pa.Table) -> pa.Table:
+        """All earliest arrivals of one date; each pass adds one flight to the trips that the last pass improved."""
+        airports = pa.chunked_array(hops["via"].chunks + hops["dest"].chunks).combine_chunks().dictionary_encode()
+        via, dest = np.split(airports.indices.to_numpy(), 2)
+        names, left, arrives = airports.dictionary, hops["left"].to_numpy(), hops["arrival_minute"].to_numpy()
+        onward = []  # per airport: when flights leave, where they go, and the earliest arrivals there from each of those times on
+        for at in np.split(np.argsort(via, kind="stable"), np.cumsum(np.bincount(via, minlength=len(names)))[:-1]):
+            (times, row), (ends, column) = (np.unique(values[at], return_inverse=True) for values in (left, dest))
+            earliest = np.full((len(times) + 1, len(ends)), never)
+            np.minimum.at(earliest, (row, column), arrives[at])
+            onward.append((times, ends, np.minimum.accumulate(earliest[::-1])[::-1]))
+        found = []
+        for origins in np.array_split(np.arange(len(names)), -(-len(names) ** 2 // _PAIRS)):
+            own = np.arange(len(origins)), origins
+            best, legs = np.full((len(origins), len(names)), never), np.zeros((len(origins), len(names)), np.int32)
+            for i, origin in enumerate(origins):
+                _, ends, earliest = onward[origin]
+                best[i, ends] = earliest[0]
+            improved, flights = best < never, 1
+            while improved.any():
+                legs[improved] = flights
+                longer, flights = best.copy(), flights + 1
+                for stop in np.flatnonzero(improved.any(0)):
+                    times, ends, earliest = onward[stop]
+                    some = np.flatnonzero(improved[:, stop])
+                    arrivals = earliest[np.searchsorted(times, best[some, stop] + transfer)]
+                    longer[np.ix_(some, ends)] = np.minimum(longer[np.ix_(some, ends)], arrivals)
+                longer[own] = never
+                improved, best = longer < best, longer
+            i, end = np.nonzero(legs)
+            found.append((origins[i], end, best[i, end], legs[i, end]))
+        origin, end, arrival, legs = map(np.concatenate, zip(*found, strict=True))
+        date = {name: pa.repeat(hops[name][0], len(origin)) for name in ("year", "month", "day")}
+        return pa.table({**date, "origin": names.take(pa.array(origin)), "dest": names.take(pa.array(end)),
+                         "arrival_minute": arrival, "legs": legs})
+    return trips
+
+
 def earliest_arrivals(records: DataFrame, transfer: int = 20) -> DataFrame:
     """Per date and pair of airports, the earliest arrival of any trip of that date's flights, and its fewest ``legs``.
 
@@ -95,32 +141,15 @@ def earliest_arrivals(records: DataFrame, transfer: int = 20) -> DataFrame:
     Actual times count, so flights that did not operate as planned are left
     out.  ``arrival_minute`` is in minutes after the date's midnight.
 
-    Each pass adds one flight to the trips whose arrival the last pass
-    improved, and keeps the best arrival per date, origin and airport.  So a
-    pass never holds more than one trip per pair, and the search ends when no
-    arrival gets earlier.
+    No trip leaves its date, so each date is searched on its own, where its
+    flights lie: the trips on the way to the result are never shuffled.
     """
-    flights = timed_flights(records).where("leaves IS NOT NULL AND due IS NOT NULL AND NOT cancelled AND NOT diverted")
+    flights = timed_flights(records).where("leaves IS NOT NULL AND due IS NOT NULL AND NOT cancelled AND NOT diverted AND origin != dest")
     date = ["year", "month", "day"]
-    hops = flights.groupBy(*date, F.col("origin").alias("via"), "dest", (F.col("leaves") + F.col("dep_delay")).alias("left")).agg(
-        F.min(F.col("due") + F.col("arr_delay") - F.col("midnight")).alias("arrival_minute"), F.min("midnight").alias("midnight"))
-    hops = stored(hops.withColumn("left", F.col("left") - F.col("midnight")).where("via != dest").drop("midnight"), "hops")
-
-    def best(trips: DataFrame) -> DataFrame:
-        return stored(trips.groupBy(*date, "origin", "dest").agg(F.min(F.struct("arrival_minute", "legs")).alias("trip")).select(
-            *date, "origin", "dest", "trip.arrival_minute", "trip.legs"), "trips")
-
-    legs = 1
-    trips = best(hops.withColumn("legs", F.lit(legs)).withColumnRenamed("via", "origin"))
-    while True:
-        improved = trips.where(F.col("legs") == legs).select(
-            *date, "origin", F.col("dest").alias("via"), (F.col("arrival_minute") + transfer).alias("ready"))
-        if improved.isEmpty():
-            return trips
-        legs += 1
-        longer = improved.join(hops, [*date, "via"]).where("left >= ready AND dest != origin").select(
-            *date, "origin", "dest", "arrival_minute", F.lit(legs).alias("legs"))
-        trips = best(trips.unionByName(longer))
+    hops = flights.groupBy(*date, F.col("origin").alias("via"), "dest", (F.col("leaves") + F.col("dep_delay") - F.col("midnight")).alias("left")).agg(
+        F.min(F.col("due") + F.col("arr_delay") - F.col("midnight")).alias("arrival_minute"))
+    return hops.groupBy(*date).applyInArrow(
+        _trips(transfer), "year int, month int, day int, origin string, dest string, arrival_minute bigint, legs int")
 
 
 def peak_aircraft_on_ground(records: DataFrame, chunk_days: int = 8) -> DataFrame:
