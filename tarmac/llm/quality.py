@@ -9,7 +9,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tarmac.llm.training import Network, fold, training_labels
@@ -27,17 +27,16 @@ def buckets_of(text: bytes | None) -> np.ndarray:
     return np.fromiter(map(zlib.crc32, pieces), np.uint32, len(pieces)).astype(np.int64) % BUCKETS
 
 
-def _context_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _context_sums(rows: Iterator[Row]) -> Iterator[np.ndarray]:
     """Give each text a sparse random vector, and add it to each of its words once per occurrence."""
     sums = np.zeros(BUCKETS * DIMENSIONS, np.float64)
-    for batch in batches:
-        for text in batch.column(0):
-            text = text.as_py() or b""
-            words = buckets_of(text) * DIMENSIONS
-            rng = np.random.default_rng(zlib.crc32(text))
-            for place, sign in zip(rng.integers(DIMENSIONS, size=SIGNS), rng.choice((-1.0, 1.0), SIGNS), strict=True):
-                np.add.at(sums, words + place, sign)
-    yield pa.RecordBatch.from_arrays([pa.array([sums.astype("<f4").tobytes()], pa.binary())], ["sums"])
+    for row in rows:
+        text = bytes(row[0] or b"")
+        words = buckets_of(text) * DIMENSIONS
+        rng = np.random.default_rng(zlib.crc32(text))
+        for place, sign in zip(rng.integers(DIMENSIONS, size=SIGNS), rng.choice((-1.0, 1.0), SIGNS), strict=True):
+            np.add.at(sums, words + place, sign)
+    yield sums.astype(np.float32)
 
 
 def word_vectors(docs: DataFrame, text_col: str = "text") -> np.ndarray:
@@ -45,11 +44,12 @@ def word_vectors(docs: DataFrame, text_col: str = "text") -> np.ndarray:
 
     Words of the same texts get similar vectors.  All documents count.  Each
     task sends one array of fixed size, and tasks are summed in a tree, so
-    neither the driver nor any task holds more than a few of them.
+    neither the driver nor any task holds more than a few of them.  Texts come
+    to one Python worker per task, some at a time.
     """
     size = BUCKETS * DIMENSIONS
-    sums = (docs.select(F.col(text_col).cast("binary")).mapInArrow(_context_sums, "sums binary").rdd
-            .treeAggregate(np.zeros(size, np.float32), lambda a, row: a + np.frombuffer(row.sums, "<f4"), np.add, depth=3))
+    sums = (docs.select(F.col(text_col).cast("binary")).rdd.mapPartitions(_context_sums)
+            .treeAggregate(np.zeros(size, np.float32), np.add, np.add, depth=3))
     vectors = sums.reshape(BUCKETS, DIMENSIONS)
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
 
