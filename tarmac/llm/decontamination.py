@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tarmac.llm.storage import releasing
 from tarmac.operators.joins import bounded_broadcast
 from tarmac.sources.tables import stored
 
@@ -70,7 +71,7 @@ def positional_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     where it stands.  One index serves any number of benchmarks.
     """
     rows = docs.select(F.col(id_col).cast("bigint"), F.col(text_col).cast("binary"))
-    return stored(rows.mapInArrow(_segments, _SEGMENT_DDL).withColumn("segment", F.monotonically_increasing_id()), "index")
+    return stored(rows.mapInArrow(releasing(_segments), _SEGMENT_DDL).withColumn("segment", F.monotonically_increasing_id()), "index")
 
 
 class Windows:
@@ -170,7 +171,7 @@ def passages(index: DataFrame, items: DataFrame, width: int = 10, slop: int = 2,
         rows = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(slices)) == i).collect()
         windows = Windows([(r.id, bytes(r.text)) for r in rows], width)
         part = index.select("segment", "starts", "terms", "counts", "positions").mapInArrow(
-            _search(windows, slop), "segment bigint, document bigint, item string, start bigint, width bigint, exact boolean")
+            releasing(_search(windows, slop)), "segment bigint, document bigint, item string, start bigint, width bigint, exact boolean")
         found = part if found is None else found.union(part)
     return found
 

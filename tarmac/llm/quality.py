@@ -12,6 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from tarmac.llm.storage import releasing
 from tarmac.llm.training import Network, fold, training_labels
 
 # Words fall into hash buckets, so that the vectors have a fixed size whatever the vocabulary.
@@ -84,7 +85,7 @@ def learn_quality(docs: DataFrame, labels: DataFrame, folds: int = 3, held_out:
     known = training_labels(labels, label_col, fold("doc_id", folds) == held_out, max_labels)
     labelled = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("binary").alias("text")).join(
         F.broadcast(known), F.col("id") == F.col("label_id")).select("id", "label", "text")
-    rows = labelled.mapInArrow(pool, "id bigint, label int, features binary").groupBy("id").agg(
+    rows = labelled.mapInArrow(releasing(pool), "id bigint, label int, features binary").groupBy("id").agg(
         F.max("features").alias("features"), F.max("label").alias("label")).orderBy("id").collect()
     x = np.array([np.frombuffer(r.features, "<f4") for r in rows], float).reshape(len(rows), DIMENSIONS + 2)
     network = Network(x, np.array([r.label for r in rows]))
@@ -105,7 +106,7 @@ def quality_scores(docs: DataFrame, labels: DataFrame, folds: int = 3, held_out:
         for batch in batches:
             yield pa.RecordBatch.from_arrays([batch.column(0), scores_of(batch.column(1))], ["id", "score"])
 
-    scores = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("binary")).mapInArrow(score, "id bigint, score double")
+    scores = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("binary")).mapInArrow(releasing(score), "id bigint, score double")
     return scores.select(F.col("id").alias(id_col), (fold("id", folds) == held_out).alias("held_out"), "score",
                          (F.col("score") >= threshold).cast("int").alias("predicted"))
 
@@ -119,4 +120,4 @@ def good_documents(docs: DataFrame, labels: DataFrame, threshold: float = 0.5, t
         for batch in batches:
             yield batch.filter(pc.greater_equal(scores_of(batch.column(place).cast(pa.binary())), threshold))
 
-    return docs.mapInArrow(keep, docs.schema)
+    return docs.mapInArrow(releasing(keep), docs.schema)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.llm.components import connected_components
-from tarmac.llm.storage import free_prefix
+from tarmac.llm.storage import free_prefix, releasing
 from tarmac.sources.tables import stored
 
 HASH_SEED = 42
@@ -48,7 +48,7 @@ def fingerprints(docs: DataFrame, shingle_words: int, id_col: str = "doc_id", te
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints, pa.int64())], ["id", "print"])
 
     rows = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("binary").alias("text"))
-    return rows.mapInArrow(of_batches, "id bigint, print bigint").withColumnRenamed("id", id_col)
+    return rows.mapInArrow(releasing(of_batches), "id bigint, print bigint").withColumnRenamed("id", id_col)
 
 
 def close_prints(prints: DataFrame, max_bits: int) -> DataFrame:

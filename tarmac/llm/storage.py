@@ -1,7 +1,10 @@
-"""Row positions over a whole table, and names for helper columns."""
+"""Row positions over a whole table, names for helper columns, and the memory of Python workers."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +15,17 @@ _PLACE_BITS = 33
 PLACES = (1 << _PLACE_BITS) - 1
 
 
+def releasing(function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]):
+    """``function`` for ``mapInArrow``, giving memory that Arrow no longer uses back to the system after each task.
+
+    Python workers outlive their tasks, so what they keep is missing in every later job.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        pa.default_memory_pool().release_unused()
+    return run
+
+
 def free_prefix(df: DataFrame) -> str:
     """A beginning for the names of helper columns that no column of ``df`` has."""
     prefix = "_"

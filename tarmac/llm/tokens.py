@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
-from tarmac.llm.storage import part_starts
+from tarmac.llm.storage import part_starts, releasing
 
 # Selector s > 0 packs COUNTS[s] ids of 60 // COUNTS[s] bits each; selector 0 stands for one id of more than 60 bits,
 # which follows behind the block's words.
@@ -23,7 +23,7 @@ COUNTS = np.array([1, 60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1])
 _SELECTOR = {int(count): s for s, count in enumerate(COUNTS) if s}
 _HEADER, _RUN = 4, 1020
 # Words in a block, and bytes of text whose words are looked up together.
-BLOCK_WORDS, LOOKUP_BYTES = 1 << 16, 1 << 23
+BLOCK_WORDS, LOOKUP_BYTES = 1 << 16, 1 << 21
 
 
 def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -156,8 +156,9 @@ class WordIds(dict):
         return ids[np.repeat(upto - np.cumsum(sizes), sizes) + np.arange(sizes.sum())], sizes
 
 
-# What a worker has looked up serves its later tasks, up to so many words.
-REMEMBERED = 1_000_000
+# A task remembers up to so many words that it has looked up.  None outlive it: its worker also serves other jobs, whose
+# memory they would take.
+REMEMBERED = 500_000
 _words: dict[tuple[int, int], WordIds] = {}
 
 
@@ -173,9 +174,10 @@ def _encoder(tokenizer: str, end_id: int):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         before = 0
         for batch in batches:
-            texts = known().lowered(pc.fill_null(batch.column(1), ""))
+            texts = pc.fill_null(batch.column(1), "")
             for rows in runs(pc.binary_length(texts).to_numpy(), LOOKUP_BYTES):
-                words, split = known(), pc.ascii_split_whitespace(texts[rows])
+                words = known()
+                split = pc.ascii_split_whitespace(words.lowered(texts[rows]))
                 sizes = pc.list_value_length(split).to_numpy()
                 numbers = np.insert(words.numbers(split.flatten()), np.cumsum(sizes), 0)
                 sizes = sizes + 1
@@ -189,6 +191,7 @@ def _encoder(tokenizer: str, end_id: int):
                         [pa.array([names], pa.list_(pa.int64())), pa.array([before]), pa.array([len(ids)]),
                          pa.array([data], pa.binary())], ["documents", "before", "ids", "block"])
                     before += len(ids)
+        known().forget()
     return encode
 
 
@@ -206,7 +209,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 1,
     rows = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"),
                        F.xxhash64(text_col).alias("hash"))
     (rows.repartitionByRange(*order).sortWithinPartitions(*order).select("id", "text")
-     .mapInArrow(_encoder(tokenizer, end_id), "documents array<bigint>, before bigint, ids bigint, block binary")
+     .mapInArrow(releasing(_encoder(tokenizer, end_id)), "documents array<bigint>, before bigint, ids bigint, block binary")
      .withColumn("part", F.spark_partition_id()).write.parquet(folder))
 
 
@@ -232,4 +235,4 @@ def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def token_index(blocks: DataFrame) -> DataFrame:
     """Per document of :func:`read_tokens`: ``doc_id``, ``start``, ``n_tokens`` and the CRC-32 of its ids as 32-bit numbers."""
     return blocks.select("documents", "start", "block").mapInArrow(
-        _digests, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")
+        releasing(_digests), "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")

@@ -6,6 +6,7 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from tarmac.llm import tokens
@@ -47,6 +48,18 @@ def test_ids_are_those_of_whole_texts(spark, sf0001, monkeypatch):
     assert tokenized(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_workers_keep_no_words_after_a_task(monkeypatch):
+    monkeypatch.setattr(tokens, "_words", {})
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), encoding="utf-8") as file:
+        tokenizer = file.read()
+    text = " ".join(f"word{i}" for i in range(5000))
+    batch = pa.RecordBatch.from_arrays([pa.array([1]), pa.array([text])], ["id", "text"])
+    found = [d for out in tokens._encoder(tokenizer, 1)(iter([batch])) for data in out.column("block").to_pylist()
+             for d in tokens.documents_of(data)]
+    assert [d.tolist() for d in found] == [[*Tokenizer.from_str(tokenizer).encode(text, add_special_tokens=False).ids, 1]]
+    assert [list(words) for words in tokens._words.values()] == [[""]]
+
+
 def test_control_strings_count_only_in_their_own_case(spark):
     whole = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
     # Made-up texts.
